@@ -1,0 +1,25 @@
+"""Streaming jobs: routing and hourly monitors over arriving files."""
+
+from cardpulse.streaming.streams import (
+    delta_margin_stream_job,
+    hourly_alerts,
+    hourly_alerts_stream_job,
+    rate_refresh,
+    rate_refresh_stream_job,
+    read_stream,
+    route_stream,
+    route_stream_job,
+    run_stream,
+)
+
+__all__ = [
+    "delta_margin_stream_job",
+    "hourly_alerts",
+    "hourly_alerts_stream_job",
+    "rate_refresh",
+    "rate_refresh_stream_job",
+    "read_stream",
+    "route_stream",
+    "route_stream_job",
+    "run_stream",
+]
