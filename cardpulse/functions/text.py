@@ -21,6 +21,14 @@ WHITESPACE_CLASS = (
 )
 STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
+# The same characters as a plain set, for Spark's character-set trim, which
+# is about twice as fast as the equivalent regular expression.
+WHITESPACE_CHARS = "".join(
+    chr(c)
+    for c in [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)]
+    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -28,7 +36,7 @@ def _as_col(c: Column | str) -> Column:
 
 def strip_text(c: Column | str) -> Column:
     """Remove outer whitespace; inner characters stay."""
-    return F.regexp_replace(_as_col(c), STRIP_PATTERN, "")
+    return F.btrim(_as_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_text(c: Column | str) -> Column:

@@ -31,7 +31,11 @@ def time_text(c: Column | str) -> Column:
 
 def parse_utc_time(c: Column | str) -> Column:
     """UTC instant of an accepted time text; null for anything else."""
-    text = time_text(c)
+    return parse_time_text(time_text(c))
+
+
+def parse_time_text(text: Column) -> Column:
+    """Like ``parse_utc_time`` for text already stripped by ``time_text``."""
     canonical = F.regexp_replace(F.regexp_replace(text, "T", " "), "Z$", "")
     parsed = F.try_to_timestamp(
         F.concat(canonical, F.lit(" +0000")),

@@ -26,6 +26,7 @@ from cardpulse.functions import (
     utc_date,
     utc_hour,
 )
+from cardpulse.functions.timeparse import parse_time_text
 
 # The free-text columns of the attempt log that cleaning normalizes.
 TEXT_COLUMNS = [
@@ -68,16 +69,17 @@ def clean_strings(events: DataFrame, cols: list[str] | None = None) -> DataFrame
 
 
 def parse_event_time(events: DataFrame, source: str = "event_timestamp") -> DataFrame:
-    """Add ``event_time`` (UTC), ``hour_utc`` and ``event_date``."""
-    text = time_text(F.col(source))
-    parsed = parse_utc_time(F.col(source))
-    return events.withColumns(
-        {
-            "event_time": parsed,
-            "hour_utc": utc_hour(text, parsed),
-            "event_date": utc_date(text, parsed),
-        }
-    )
+    """Add ``event_time`` (UTC), ``hour_utc`` and ``event_date``.
+
+    The stripped text and the parsed time are separate projections, so each
+    is computed once per row and then reused by hour and date.
+    """
+    staged = events.withColumn("_time_text", time_text(F.col(source)))
+    staged = staged.withColumn("event_time", parse_time_text(F.col("_time_text")))
+    text, parsed = F.col("_time_text"), F.col("event_time")
+    return staged.withColumns(
+        {"hour_utc": utc_hour(text, parsed), "event_date": utc_date(text, parsed)}
+    ).drop("_time_text")
 
 
 def clean_events(raw: DataFrame) -> DataFrame:

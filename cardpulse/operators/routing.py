@@ -13,6 +13,7 @@ stay in the JVM. A hot issuer therefore costs nothing extra.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -457,6 +458,25 @@ def decision_reasons(tx: DataFrame, policy: Policy) -> DataFrame:
     return out.select("tx_id", (F.col("pos") + 1).cast("int").alias("position"), "reason")
 
 
+SCENARIO_TYPE = (
+    "array<struct<scenario_id:int,s_knob:double,s_guardrail:double,s_fee_psp:string,"
+    "s_fee_delta:double,s_outage:string>>"
+)
+
+
+def _scenario_terms(r) -> dict:
+    """One scenario as the knob, guardrail, fee change and outage it applies."""
+    fee_change = r["scenario_kind"] == "fee_change"
+    return {
+        "scenario_id": int(r["scenario_id"]),
+        "s_knob": float(r["knob"]),
+        "s_guardrail": float(r["guardrail"]),
+        "s_fee_psp": r["fee_psp"] if fee_change else None,
+        "s_fee_delta": float(r["fee_delta"]) if fee_change and r["fee_delta"] is not None else 0.0,
+        "s_outage": r["outage_psp"] if r["scenario_kind"] == "outage" else None,
+    }
+
+
 def _scenario_rows(scenarios: DataFrame) -> list:
     rows = scenarios.limit(MAX_SCENARIOS + 1).collect()
     if len(rows) > MAX_SCENARIOS:
@@ -473,7 +493,9 @@ def policy_sweep(tx: DataFrame, policy: Policy, scenarios: DataFrame) -> DataFra
     the stop gates, none of which a scenario changes. So transactions are
     first aggregated (map-side) to one row per routing key, and only those
     rows -- bounded by the size of the fixed matrix, not by the data -- are
-    expanded over the scenarios and routed.
+    expanded over the scenarios and routed. The scenario table is a fixed,
+    size-checked input; it enters the plan as one JSON literal that the
+    optimizer folds into a single constant array.
     """
     rows = _scenario_rows(scenarios)
     norm = normalize_transactions(tx)
@@ -490,21 +512,7 @@ def policy_sweep(tx: DataFrame, policy: Policy, scenarios: DataFrame) -> DataFra
     groups = groups.join(F.broadcast(folded), "issuer_key", "left").withColumn(
         "_low", F.coalesce(F.col("_low"), F.lit(False))
     )
-    scen = F.array(
-        *[
-            F.struct(
-                F.lit(int(r["scenario_id"])).alias("scenario_id"),
-                F.lit(float(r["knob"])).alias("s_knob"),
-                F.lit(float(r["guardrail"])).alias("s_guardrail"),
-                F.lit(r["fee_psp"] if r["scenario_kind"] == "fee_change" else None).cast("string").alias("s_fee_psp"),
-                F.lit(float(r["fee_delta"]) if r["scenario_kind"] == "fee_change" and r["fee_delta"] is not None else 0.0)
-                .cast("double")
-                .alias("s_fee_delta"),
-                F.lit(r["outage_psp"] if r["scenario_kind"] == "outage" else None).cast("string").alias("s_outage"),
-            )
-            for r in rows
-        ]
-    )
+    scen = F.from_json(F.lit(json.dumps([_scenario_terms(r) for r in rows])), SCENARIO_TYPE)
     expanded = groups.select("*", F.inline(scen))
     base = policy.candidates()
     cands = F.filter(

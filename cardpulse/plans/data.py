@@ -31,6 +31,7 @@ from cardpulse.sources import (
     read_routing_scenarios,
     read_transactions,
 )
+from cardpulse.sources.readers import spread_small_input
 
 
 class PaymentData:
@@ -47,7 +48,7 @@ class PaymentData:
 
     @cached_property
     def raw_events(self) -> DataFrame:
-        return read_payment_events(self.spark, self.path("payment_events"), self.fmt)
+        return spread_small_input(read_payment_events(self.spark, self.path("payment_events"), self.fmt))
 
     @cached_property
     def raw_bins(self) -> DataFrame:
@@ -59,7 +60,7 @@ class PaymentData:
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return read_transactions(self.spark, self.path("transactions"), self.fmt)
+        return spread_small_input(read_transactions(self.spark, self.path("transactions"), self.fmt))
 
     @cached_property
     def processor_policy(self) -> DataFrame:
