@@ -48,7 +48,12 @@ class PaymentData:
 
     @cached_property
     def raw_events(self) -> DataFrame:
-        return spread_small_input(read_payment_events(self.spark, self.path("payment_events"), self.fmt))
+        return spread_small_input(self.unspread_events)
+
+    @cached_property
+    def unspread_events(self) -> DataFrame:
+        """The attempt log as scanned, before any repartitioning."""
+        return read_payment_events(self.spark, self.path("payment_events"), self.fmt)
 
     @cached_property
     def raw_bins(self) -> DataFrame:

@@ -8,6 +8,7 @@ of Parquet rather than a recomputation of the cleaning.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +20,11 @@ from cardpulse.operators.prepare import (
     CLEAN_EVENT_COLUMNS,
     enrich_with_bins,
     high_volume_issuer_attempts,
+    clean_strings,
+    parse_event_time,
     terminal_attempts,
-    unparseable_time_rows,
 )
+from cardpulse.functions import normalize_bin
 from cardpulse.plans.data import PaymentData
 from cardpulse.sources import output_path, source_row_counts, write_and_reload, write_table
 
@@ -37,12 +40,36 @@ def ingest_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     output, so a rerun over the same input gives the same tables.
     """
     d = PaymentData(spark, data_dir)
-    write_table(unparseable_time_rows(d.raw_events), output_path(spark, data_dir, QUARANTINE_TABLE))
-    path = output_path(spark, data_dir, CLEAN_EVENTS_TABLE)
-    written = write_and_reload(spark, d.clean, path, partition_by=["event_date"])
+    # Both outputs come from one parse of the log: the raw rows with their
+    # parsed time are kept (memory, spilling to disk) for the two writes.
+    # A lost block is recomputed from the scan, so no write depends on it.
+    timed = parse_event_time(cluster_by_event_date(d.unspread_events)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = timed.where(F.col("event_timestamp").isNotNull() & F.col("event_time").isNull())
+        write_table(bad.select(*d.raw_events.columns), output_path(spark, data_dir, QUARANTINE_TABLE))
+        clean = clean_strings(timed).withColumn("bin", normalize_bin("bin")).select(*CLEAN_EVENT_COLUMNS, "event_date")
+        path = output_path(spark, data_dir, CLEAN_EVENTS_TABLE)
+        written = write_and_reload(spark, clean, path, partition_by=["event_date"])
+    finally:
+        timed.unpersist()
     return written.select(*CLEAN_EVENT_COLUMNS, "event_date")
 
 
+def cluster_by_event_date(raw: DataFrame) -> DataFrame:
+    """Range-partition the raw log by event day, then attempt id.
+
+    One shuffle that both spreads the work over at least every core and
+    gives each task a contiguous slice of days, so the date-partitioned
+    write produces a few large files per day instead of one small file per
+    task and day. The attempt id splits a busy day over several tasks, so no
+    day lands in a single task.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, raw.rdd.getNumPartitions())
+    day_text = F.substring(F.col("event_timestamp"), 1, 10)
+    return raw.repartitionByRange(parts, day_text, F.col("event_id"))
+
+
 def ingest_card_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     d = PaymentData(spark, data_dir)
     return write_and_reload(spark, d.bins, output_path(spark, data_dir, "card_bins"))
