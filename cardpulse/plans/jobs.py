@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from cardpulse.operators import approval as A
 from cardpulse.operators import routing as R
 from cardpulse.operators import sequences as S
-from cardpulse.operators.learning import learn_policy
+from cardpulse.operators.learning import learn_policy, processor_priors
 from cardpulse.operators.prepare import (
     CLEAN_EVENT_COLUMNS,
     enrich_with_bins,
     high_volume_issuer_attempts,
+    normalized_issuer,
     clean_strings,
     parse_event_time,
     terminal_attempts,
@@ -99,6 +100,64 @@ def learn_and_store_policy(spark: SparkSession, data_dir: str, min_attempts: int
     return write_and_reload(spark, learned, output_path(spark, data_dir, "learned_policy")).orderBy("issuer", "psp")
 
 
+def learned_policy(d: PaymentData, min_attempts: int = 1000, knob: float = R.DEFAULT_KNOB,
+                   guardrail: float = R.DEFAULT_GUARDRAIL) -> R.Policy:
+    """A routing policy whose rates, priors and shares come from the history.
+
+    Fees, tie order and cron order stay those of the processor table; the
+    prior rate and traffic share of each processor and the issuer-by-processor
+    rates are measured. Low-approval flags are kept from the given matrix.
+    """
+    given = d.policy(knob, guardrail)
+    learned = learn_policy(d.enriched_term, d.term, min_attempts)
+    priors = {
+        r["psp"]: (r["prior_rate"], r["traffic_share"])
+        for r in processor_priors(d.term).limit(R.MAX_PROCESSORS + 1).collect()
+    }
+    procs = tuple(
+        R.ProcessorTerms(
+            p.psp,
+            p.fee,
+            round(priors[p.psp][0], 3) if p.psp in priors else p.prior_rate,
+            p.tie_order,
+            p.cron_order,
+            round(priors[p.psp][1], 3) if p.psp in priors else 0.0,
+        )
+        for p in given.processors
+    )
+    low = (
+        d.issuer_matrix.select(normalized_issuer("issuer").alias("issuer"), "low_approval")
+        .groupBy("issuer")
+        .agg(F.bool_or("low_approval").alias("low_approval"))
+    )
+    matrix = learned.select("issuer", "psp", "rate").join(F.broadcast(low), "issuer", "left").select(
+        "issuer", "psp", "rate", F.coalesce("low_approval", F.lit(False)).alias("low_approval")
+    )
+    return R.Policy(procs, matrix, knob, guardrail)
+
+
+def route_with_learned_policy(spark: SparkSession, data_dir: str, min_attempts: int = 1000) -> DataFrame:
+    """Route the transactions with the given and with the learned policy.
+
+    One row per policy ('given', 'learned') and chosen processor:
+    transactions, amount, fee if approved and the mean expected approval
+    rate of the choices that have a matrix rate.
+    """
+    d = PaymentData(spark, data_dir)
+    parts = []
+    for name, policy in (("given", d.policy()), ("learned", learned_policy(d, min_attempts))):
+        decisions = R.routed_frame(d.transactions, policy)
+        parts.append(
+            decisions.groupBy("recommended_psp").agg(
+                F.count(F.lit(1)).alias("transactions"),
+                F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("total_amount"),
+                F.sum(F.col("amount").cast("double") * F.col("expected_cost_pct")).alias("fee_if_approved"),
+                F.avg("expected_ar").alias("mean_expected_ar"),
+            ).select(F.lit(name).alias("policy"), "*")
+        )
+    return parts[0].unionByName(parts[1]).orderBy("policy", "recommended_psp")
+
+
 def cleaned_card_rows(spark: SparkSession, data_dir: str) -> tuple[PaymentData, DataFrame]:
     """Write the cleaned table and return card rows read back from it."""
     d = PaymentData(spark, data_dir)

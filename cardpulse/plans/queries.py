@@ -346,6 +346,10 @@ def learn_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.learn_and_store_policy(spark, data_dir, DEFAULT_MIN_ATTEMPTS)
 
 
+def route_with_learned_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.route_with_learned_policy(spark, data_dir, DEFAULT_MIN_ATTEMPTS)
+
+
 def replay_routing_on_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.replay_routing_on_events(spark, data_dir)
 
