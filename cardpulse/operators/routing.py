@@ -27,7 +27,7 @@ from cardpulse.operators.prepare import is_small, lookup_join
 # Largest processor table folded into the plan as a literal.
 MAX_PROCESSORS = 64
 # Largest scenario table expanded by a policy sweep.
-MAX_SCENARIOS = 100_000
+MAX_SCENARIOS = 10_000
 # Largest issuer matrix broadcast to the transactions.
 MATRIX_BROADCAST_ROW_LIMIT = 2_000_000
 

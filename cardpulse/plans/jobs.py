@@ -225,25 +225,32 @@ BASELINE_CUTS = [
 ]
 
 
-def cuts_in_one_pass(term: DataFrame, cuts: list[tuple[str, list[str]]]) -> DataFrame:
-    """Several cuts of the same rows with one scan and one exchange.
+def cut_counts_in_one_pass(rows: DataFrame, cuts: list[tuple[str, list[str]]]) -> dict[str, DataFrame]:
+    """Attempts and approvals of several cuts with one scan and one exchange.
 
     Grouping sets expand each row once per cut before the partial
-    aggregation, so the shuffle carries partial counts, not rows.
+    aggregation, so the shuffle carries partial counts, not rows. Returns
+    one small DataFrame of (keys, attempts, approvals) per cut.
     """
     cols = sorted({c for _, keys in cuts for c in keys})
     sets = [[F.col(c) for c in keys] for _, keys in cuts]
-    agg = term.groupingSets(sets, *cols).agg(
+    agg = rows.groupingSets(sets, *cols).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.sum("is_approved").cast("bigint").alias("approvals"),
         F.grouping_id().alias("_gid"),
     )
-    parts = []
+    out = {}
     for name, keys in cuts:
         gid = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys)
-        rows = agg.where(F.col("_gid") == gid).withColumn(
-            "approval_rate", A.ratio(F.col("approvals"), F.col("attempts"))
-        )
+        out[name] = agg.where(F.col("_gid") == gid).select(*keys, "attempts", "approvals")
+    return out
+
+
+def cuts_in_one_pass(term: DataFrame, cuts: list[tuple[str, list[str]]]) -> DataFrame:
+    """Several approval cuts in one pass, in long form."""
+    parts = []
+    for (name, keys), counts in zip(cuts, cut_counts_in_one_pass(term, cuts).values()):
+        rows = counts.withColumn("approval_rate", A.ratio(F.col("approvals"), F.col("attempts")))
         parts.append(melt(name, rows, keys, CUT_METRICS))
     return _stack(parts)
 
@@ -289,13 +296,37 @@ def baseline_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stack(parts).select(*REPORT_COLUMNS)
 
 
-# Cuts of the deep dive over credit and debit attempts, in one pass.
+# Cuts of the deep dive over enriched terminal attempts, in one pass.
 DEEP_DIVE_CUTS = [
+    ("approval_by_processor_funding", ["payment_processor", "card_funding_type"]),
     ("approval_by_processor_funding_tier", ["payment_processor", "card_funding_type", "coarse_tier"]),
     ("approval_by_processor_cron_funding", ["payment_processor", "is_cron_gateway", "card_funding_type"]),
+    ("issuer_processor_cells", ["issuer", "payment_processor"]),
 ]
 
 
+def _with_ar(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("ar", A.rounded_pct(F.col("approvals"), F.col("attempts")))
+
+
+def matrix_from_cells(cells: DataFrame, min_attempts: int) -> DataFrame:
+    """The issuer-by-processor matrix from per-(issuer, processor) counts.
+
+    Issuer totals include rows without a processor, so the volume threshold
+    is applied to the aggregated cells rather than to the attempts.
+    """
+    psp = F.col("payment_processor")
+    aggs = [F.sum("attempts").alias("total_attempts")]
+    for p in A.MATRIX_PROCESSORS:
+        name = p.replace("-", "_")
+        aggs.append(
+            F.max(F.when(psp == p, A.rounded_pct(F.col("approvals"), F.col("attempts")))).alias(f"ar_{name}")
+        )
+    per = cells.where(F.col("issuer").isNotNull()).groupBy("issuer").agg(*aggs)
+    cols = ["issuer"] + [f"ar_{p.replace('-', '_')}" for p in A.MATRIX_PROCESSORS] + ["total_attempts"]
+    return per.where(F.col("total_attempts") >= min_attempts).select(*cols)
+
+
 def deep_dive_analysis_report(spark: SparkSession, data_dir: str, min_attempts: int = 1000) -> DataFrame:
     """The deep-dive analysis as one job, in long form.
 
@@ -303,18 +334,21 @@ def deep_dive_analysis_report(spark: SparkSession, data_dir: str, min_attempts:
     volume concentration, tier and cron cuts of credit and debit attempts,
     agent-dashboard failure reasons, the issuer-by-processor matrix and the
     processor switch effect. Columns: section, group_key, metric, value.
+    The four cuts of enriched attempts share one scan (grouping sets); the
+    credit/debit restriction is a filter on the funding key of the groups.
     """
     d, card = cleaned_card_rows(spark, data_dir)
     term = terminal_attempts(card)
     enriched_card = enrich_with_bins(card, d.bins)
     enriched = terminal_attempts(enriched_card)
-    proc_funding = A.approval_pct_by(enriched, ["payment_processor", "card_funding_type"])
+    counts = cut_counts_in_one_pass(enriched, DEEP_DIVE_CUTS)
+    proc_funding = _with_ar(counts["approval_by_processor_funding"])
     pivot = A.funding_pivot(proc_funding)
-    high = high_volume_issuer_attempts(enriched, min_attempts)
-    credit_debit = A.credit_debit_only(enriched)
+    credit_debit = F.col("card_funding_type").isin("credit", "debit")
     tier_cron = []
-    for name, keys in DEEP_DIVE_CUTS:
-        tier_cron.append(melt(name, A.approval_pct_by(credit_debit, keys), keys, AR_METRICS))
+    for name, keys in DEEP_DIVE_CUTS[1:3]:
+        tier_cron.append(melt(name, _with_ar(counts[name].where(credit_debit)), keys, AR_METRICS))
+    matrix = matrix_from_cells(counts["issuer_processor_cells"], min_attempts)
     parts = [
         melt("bin_match_rate", A.bin_match_rate(enriched_card), [], ["enriched_rows", "with_funding", "match_pct"]),
         melt("approval_by_processor_funding", proc_funding, ["payment_processor", "card_funding_type"], AR_METRICS),
@@ -329,7 +363,7 @@ def deep_dive_analysis_report(spark: SparkSession, data_dir: str, min_attempts:
         melt("top_failure_reasons", A.top_failure_reasons(term), ["error_message"], ["occurrences"]),
         melt(
             "issuer_processor_matrix",
-            A.issuer_processor_matrix(high),
+            matrix,
             ["issuer"],
             [f"ar_{p.replace('-', '_')}" for p in A.MATRIX_PROCESSORS] + ["total_attempts"],
         ),
