@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpulse.functions import money_sum, pct, ratio, rounded_pct
-from cardpulse.operators.prepare import high_volume_issuer_attempts
+from cardpulse.operators.prepare import high_volume_issuer_attempts, lookup_join
 
 # Processors of the issuer-by-processor matrix, one rate column each.
 MATRIX_PROCESSORS = ["psp-c", "psp-o", "psp-e", "psp-d"]
@@ -188,11 +188,8 @@ def best_processor_by_issuer(high_volume: DataFrame, tie_order: DataFrame) -> Da
     ``tie_order`` maps ``psp`` to its rank on equal rates (lower wins);
     processors missing from it rank last.
     """
-    cells = issuer_processor_cells(high_volume).join(
-        F.broadcast(tie_order.select(F.col("psp").alias("payment_processor"), "tie_order")),
-        "payment_processor",
-        "left",
-    )
+    ranks = tie_order.select(F.col("psp").alias("_tie_psp"), "tie_order")
+    cells = lookup_join(issuer_processor_cells(high_volume), ranks, "payment_processor", "_tie_psp").drop("_tie_psp")
     rank = F.struct(
         (-F.col("rate")).alias("r"),
         F.coalesce(F.col("tie_order"), F.lit(2**31 - 1)).alias("t"),

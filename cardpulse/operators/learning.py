@@ -45,7 +45,9 @@ def learn_policy(enriched_term: DataFrame, term: DataFrame, min_attempts: int =
         .groupBy("issuer", F.col("payment_processor").alias("psp"))
         .agg(ratio(F.sum("is_approved"), F.count(F.lit(1))).alias("rate"))
     )
-    out = cells.join(F.broadcast(processor_priors(term)), "psp", "left")
+    # One row per processor on the right; adaptive execution broadcasts it
+    # once its size is known at run time.
+    out = cells.join(processor_priors(term), "psp", "left")
     return out.select(
         "issuer",
         "psp",

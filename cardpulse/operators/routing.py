@@ -509,7 +509,8 @@ def policy_sweep(tx: DataFrame, policy: Policy, scenarios: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("transactions"),
         F.sum("amount").alias("amount_sum"),
     )
-    groups = groups.join(F.broadcast(folded), "issuer_key", "left").withColumn(
+    groups = lookup_join(groups, folded.withColumnRenamed("issuer_key", "_mk"), "issuer_key", "_mk",
+                         row_limit=MATRIX_BROADCAST_ROW_LIMIT).drop("_mk").withColumn(
         "_low", F.coalesce(F.col("_low"), F.lit(False))
     )
     scen = F.from_json(F.lit(json.dumps([_scenario_terms(r) for r in rows])), SCENARIO_TYPE)

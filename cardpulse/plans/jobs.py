@@ -130,7 +130,8 @@ def learned_policy(d: PaymentData, min_attempts: int = 1000, knob: float = R.DEF
         .groupBy("issuer")
         .agg(F.bool_or("low_approval").alias("low_approval"))
     )
-    matrix = learned.select("issuer", "psp", "rate").join(F.broadcast(low), "issuer", "left").select(
+    # Both sides are one row per issuer (and processor); the planner picks the join.
+    matrix = learned.select("issuer", "psp", "rate").join(low, "issuer", "left").select(
         "issuer", "psp", "rate", F.coalesce("low_approval", F.lit(False)).alias("low_approval")
     )
     return R.Policy(procs, matrix, knob, guardrail)
