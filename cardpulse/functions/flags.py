@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardpulse.functions.text import clean_text
-
 # Gateway substrings that mark unattended batch collection.
 BATCH_GATEWAY_SUBSTRINGS = ["cron", "auto", "batch", "schedule"]
 
@@ -98,7 +96,6 @@ __all__ = [
     "HOUR_BUCKETS",
     "TERMINAL_STATUSES",
     "amount_tier",
-    "clean_text",
     "coarse_tier",
     "hour_bucket",
     "is_approved",

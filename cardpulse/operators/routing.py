@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions import HARD_DECLINE_PATTERNS, is_hard_decline, transaction_is_cron
 from cardpulse.functions.text import clean_text
-from cardpulse.operators.prepare import is_small, lookup_join
+from cardpulse.operators.prepare import lookup_join
 
 # Largest processor table folded into the plan as a literal.
 MAX_PROCESSORS = 64

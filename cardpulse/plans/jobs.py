@@ -19,7 +19,6 @@ from cardpulse.operators.learning import learn_policy, processor_priors
 from cardpulse.operators.prepare import (
     CLEAN_EVENT_COLUMNS,
     enrich_with_bins,
-    high_volume_issuer_attempts,
     normalized_issuer,
     clean_strings,
     parse_event_time,
