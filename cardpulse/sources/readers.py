@@ -87,14 +87,21 @@ def schema_ddl(schema: Sequence[tuple[str, str]]) -> str:
     return ", ".join(f"`{name}` {typ}" for name, typ in schema)
 
 
-def conform(df: DataFrame, schema: Sequence[tuple[str, str]]) -> DataFrame:
-    """Select the declared columns by name, casting each to its type."""
+def conform(df: DataFrame, schema: Sequence[tuple[str, str]], lenient: bool = False) -> DataFrame:
+    """Select the declared columns by name, casting each to its type.
+
+    With ``lenient`` (text sources) a value that does not parse as its type
+    becomes null instead of failing the job.
+    """
     present = set(df.columns)
+    types = dict(df.dtypes)
     cols = []
     for name, typ in schema:
         if name in present:
             src = df[name]
-            cols.append((src if dict(df.dtypes)[name] == typ else src.cast(typ)).alias(name))
+            if types[name] != typ:
+                src = src.try_cast(typ) if lenient else src.cast(typ)
+            cols.append(src.alias(name))
         else:
             cols.append(F.lit(None).cast(typ).alias(name))
     return df.select(*cols)
@@ -121,12 +128,26 @@ def read_table(
     schema: Sequence[tuple[str, str]],
     fmt: str = "parquet",
     null_tokens: Sequence[str] | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read one source table in Parquet or CSV and conform it to its schema."""
+    """Read one source table in Parquet or CSV and conform it to its schema.
+
+    ``multi_line`` lets a quoted CSV field span lines; a file is then read by
+    one task, so exports known to hold no line breaks can pass False to let
+    Spark split large files.
+    """
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        # Quotes are escaped by doubling and a quoted field may span lines,
+        # as in the exports; long processor responses contain both.
+        raw = (
+            spark.read.option("header", True)
+            .option("inferSchema", False)
+            .option("escape", '"')
+            .option("multiLine", multi_line)
+            .csv(path)
+        )
         tokens = list(DEFAULT_NULL_TOKENS if null_tokens is None else null_tokens)
         if tokens:
             raw = raw.select(
@@ -135,7 +156,7 @@ def read_table(
         raw = raw.select(*[F.col(f"`{c}`").alias(c.strip()) for c in raw.columns])
     else:
         raise ValueError(f"unsupported format: {fmt}")
-    return conform(raw, schema)
+    return conform(raw, schema, lenient=fmt == "csv")
 
 
 def read_payment_events(spark: SparkSession, path: str, fmt: str = "parquet", **kw) -> DataFrame:
