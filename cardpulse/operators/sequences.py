@@ -1,14 +1,24 @@
 """Retry sequences: an installment's terminal attempts in time order.
 
 Sequence order inside an installment is event time ascending with nulls
-last, then event id. All windows here share one partitioning and one order,
-so Spark plans a single exchange on the installment and a single sort for
-every ordinal and offset computed together.
-
-Rows without an installment form no sequence. Partitioning on the
-installment alone would gather all of them into one window partition (one
-task); instead the window key adds the event id for those rows only, which
-spreads them across tasks, and their window values are set to null.
+last, then event id. ``sequenced`` adds every per-attempt sequence value in
+one pass: the attempt number, the previous attempt's processor and error,
+the outcome of the next attempt and of the next failure.
+
+An installment normally has a handful of attempts, so the window is
+partitioned by the installment: one exchange and one sort serve all values.
+Two kinds of group would not fit one task and are handled apart:
+
+* Rows without an installment form no sequence. Partitioning on the
+  installment alone would gather all of them into one window partition;
+  the window key adds the event id for those rows only, which spreads them
+  across tasks, and their sequence values are null.
+* An installment with more than ``hot_rows`` attempts (a replayed batch, a
+  flood of copies) is sequenced across tasks: its rows are range-partitioned
+  on (installment, time, event id), numbered inside each slice, and the
+  slices are stitched with per-slice offsets and boundary values. The set of
+  such installments is bounded by (rows / hot_rows), which is what makes it
+  safe to broadcast.
 """
 
 from __future__ import annotations
@@ -19,16 +29,32 @@ from pyspark.sql import functions as F
 from cardpulse.functions import is_hard_decline, rounded_pct
 from cardpulse.operators.prepare import enrich_with_bins
 
+# Installments with more terminal attempts than this are split over tasks.
+HOT_INSTALLMENT_ROWS = 5_000_000
+
+SEQUENCE_COLUMNS = ["attempt_n", "prev_psp", "prev_error", "true_next_status", "next_status"]
+
 
 def _has_installment() -> Column:
     return F.col("installment_id").isNotNull()
 
 
+def _order() -> list[Column]:
+    return [F.col("event_time").asc_nulls_last(), F.col("event_id").asc()]
+
+
+def _order_key() -> Column:
+    """Sequence order as one comparable value (nulls last, then event id)."""
+    return F.struct(F.col("event_time").isNull(), F.col("event_time"), F.col("event_id"))
+
+
+def _failed() -> Column:
+    return F.col("payment_status") == "failed"
+
+
 def sequence_window() -> Window:
     spread = F.when(F.col("installment_id").isNull(), F.col("event_id"))
-    return Window.partitionBy(F.col("installment_id"), spread).orderBy(
-        F.col("event_time").asc_nulls_last(), F.col("event_id").asc()
-    )
+    return Window.partitionBy(F.col("installment_id"), spread).orderBy(*_order())
 
 
 def in_sequence(expr: Column) -> Column:
@@ -36,9 +62,97 @@ def in_sequence(expr: Column) -> Column:
     return F.when(_has_installment(), expr)
 
 
-def number_attempts(term: DataFrame) -> DataFrame:
+def _window_values(rows: DataFrame) -> DataFrame:
+    w = sequence_window()
+    after = w.rowsBetween(1, Window.unboundedFollowing)
+    return rows.withColumns(
+        {
+            "attempt_n": in_sequence(F.row_number().over(w)).cast("int"),
+            "prev_psp": in_sequence(F.lag("payment_processor").over(w)),
+            "prev_error": in_sequence(F.lag("error_message").over(w)),
+            "true_next_status": in_sequence(F.lead("is_approved").over(w)),
+            "next_status": in_sequence(F.first(F.when(_failed(), F.col("is_approved")), ignorenulls=True).over(after)),
+        }
+    )
+
+
+def _split_values(rows: DataFrame) -> DataFrame:
+    """Sequence values of large installments, computed slice by slice."""
+    spark = rows.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = rows.repartitionByRange(parts, F.col("installment_id"), *_order()).withColumn(
+        "_slice", F.spark_partition_id()
+    )
+    local = Window.partitionBy("installment_id", "_slice").orderBy(*_order())
+    sliced = ranged.withColumns(
+        {
+            "_rn": F.row_number().over(local),
+            "_lag_psp": F.lag("payment_processor").over(local),
+            "_lag_err": F.lag("error_message").over(local),
+            "_lead_ok": F.lead("is_approved").over(local),
+            "_next_failed": F.first(F.when(_failed(), F.col("is_approved")), ignorenulls=True).over(
+                local.rowsBetween(1, Window.unboundedFollowing)
+            ),
+        }
+    )
+    key = _order_key()
+    bounds = ranged.groupBy("installment_id", "_slice").agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        F.max_by("payment_processor", key).alias("_last_psp"),
+        F.max_by("error_message", key).alias("_last_err"),
+        F.min_by("is_approved", key).alias("_first_ok"),
+        F.min_by("is_approved", F.when(_failed(), key)).alias("_first_failed_ok"),
+    )
+    # One row per installment and slice: windows over this small table.
+    bw = Window.partitionBy("installment_id").orderBy("_slice")
+    bounds = bounds.select(
+        F.col("installment_id").alias("_b_inst"),
+        F.col("_slice").alias("_b_slice"),
+        F.coalesce(F.sum("_cnt").over(bw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lag("_last_psp").over(bw).alias("_prev_last_psp"),
+        F.lag("_last_err").over(bw).alias("_prev_last_err"),
+        F.lead("_first_ok").over(bw).alias("_next_first_ok"),
+        F.first("_first_failed_ok", ignorenulls=True).over(bw.rowsBetween(1, Window.unboundedFollowing)).alias(
+            "_next_slices_failed_ok"
+        ),
+    )
+    # A slice is one installment inside one range partition, and a partition
+    # boundary splits at most one installment, so there are at most
+    # (large installments + partitions) rows here: bounded, hence broadcast.
+    cond = (F.col("installment_id") == F.col("_b_inst")) & (F.col("_slice") == F.col("_b_slice"))
+    joined = sliced.join(F.broadcast(bounds), cond, "left")
+    first_in_slice = F.col("_rn") == 1
+    after_first_slice = F.col("_offset") > 0
+    out = joined.withColumns(
+        {
+            "attempt_n": (F.col("_offset") + F.col("_rn")).cast("int"),
+            "prev_psp": F.when(first_in_slice, F.when(after_first_slice, F.col("_prev_last_psp"))).otherwise(
+                F.col("_lag_psp")
+            ),
+            "prev_error": F.when(first_in_slice, F.when(after_first_slice, F.col("_prev_last_err"))).otherwise(
+                F.col("_lag_err")
+            ),
+            # is_approved is never null, so a null lead means the slice ended.
+            "true_next_status": F.coalesce(F.col("_lead_ok"), F.col("_next_first_ok")),
+            "next_status": F.coalesce(F.col("_next_failed"), F.col("_next_slices_failed_ok")),
+        }
+    )
+    return out.select(*rows.columns, *SEQUENCE_COLUMNS)
+
+
+def sequenced(term: DataFrame, hot_rows: int = HOT_INSTALLMENT_ROWS) -> DataFrame:
+    """Terminal attempts with their sequence values; null without installment."""
+    sizes = term.where(_has_installment()).groupBy("installment_id").agg(F.count(F.lit(1)).alias("_n"))
+    # Every id here accounts for more than hot_rows rows: at most rows / hot_rows ids.
+    hot = F.broadcast(sizes.where(F.col("_n") > hot_rows).select("installment_id"))
+    regular = _window_values(term.join(hot, "installment_id", "left_anti").select(*term.columns))
+    large = _split_values(term.join(hot, "installment_id", "left_semi").select(*term.columns))
+    return regular.unionByName(large)
+
+
+def number_attempts(term: DataFrame, hot_rows: int = HOT_INSTALLMENT_ROWS) -> DataFrame:
     """Add ``attempt_n``, the 1-based position in sequence order."""
-    return term.withColumn("attempt_n", in_sequence(F.row_number().over(sequence_window())).cast("int"))
+    return sequenced(term, hot_rows).select(*term.columns, "attempt_n")
 
 
 def approval_by_attempt(numbered: DataFrame, n: int = 10) -> DataFrame:
@@ -55,23 +169,15 @@ def approval_by_attempt(numbered: DataFrame, n: int = 10) -> DataFrame:
     return out.orderBy("attempt_n").limit(n)
 
 
-def next_attempt_outcome(term: DataFrame) -> DataFrame:
+def next_attempt_outcome(term: DataFrame, hot_rows: int = HOT_INSTALLMENT_ROWS) -> DataFrame:
     """Per failed attempt: outcome of the next failure and of the next attempt.
 
     ``next_status`` looks only at later failures of the installment (the
     published measure, 0 or null by construction); ``true_next_status`` is
     the outcome of the very next terminal attempt.
     """
-    w = sequence_window()
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    failed = F.col("payment_status") == "failed"
-    out = term.withColumns(
-        {
-            "next_status": in_sequence(F.first(F.when(failed, F.col("is_approved")), ignorenulls=True).over(after)),
-            "true_next_status": in_sequence(F.lead("is_approved").over(w)),
-        }
-    )
-    return out.where(failed)
+    out = sequenced(term, hot_rows).select(*term.columns, "next_status", "true_next_status")
+    return out.where(_failed())
 
 
 def error_recovery(outcomes: DataFrame, n: int = 30) -> DataFrame:
@@ -84,25 +190,20 @@ def error_recovery(outcomes: DataFrame, n: int = 30) -> DataFrame:
     return per.orderBy(F.col("occurrences").desc(), F.col("error_message").asc_nulls_last()).limit(n)
 
 
-def flag_processor_switch(term: DataFrame) -> DataFrame:
+def _switched() -> Column:
+    return F.col("prev_psp").isNotNull() & ~F.col("payment_processor").eqNullSafe(F.col("prev_psp"))
+
+
+def flag_processor_switch(term: DataFrame, hot_rows: int = HOT_INSTALLMENT_ROWS) -> DataFrame:
     """Add ``prev_psp`` and ``psp_switched``."""
-    prev = in_sequence(F.lag("payment_processor").over(sequence_window()))
-    out = term.withColumn("prev_psp", prev)
-    switched = F.col("prev_psp").isNotNull() & ~F.col("payment_processor").eqNullSafe(F.col("prev_psp"))
-    return out.withColumn("psp_switched", switched)
+    out = sequenced(term, hot_rows).select(*term.columns, "prev_psp")
+    return out.withColumn("psp_switched", _switched())
 
 
-def number_and_flag_switch(term: DataFrame) -> DataFrame:
-    """``attempt_n``, ``prev_psp`` and ``psp_switched`` in one window pass."""
-    w = sequence_window()
-    out = term.withColumns(
-        {
-            "attempt_n": in_sequence(F.row_number().over(w)).cast("int"),
-            "prev_psp": in_sequence(F.lag("payment_processor").over(w)),
-        }
-    )
-    switched = F.col("prev_psp").isNotNull() & ~F.col("payment_processor").eqNullSafe(F.col("prev_psp"))
-    return out.withColumn("psp_switched", switched)
+def number_and_flag_switch(term: DataFrame, hot_rows: int = HOT_INSTALLMENT_ROWS) -> DataFrame:
+    """``attempt_n``, ``prev_psp`` and ``psp_switched`` in one pass."""
+    out = sequenced(term, hot_rows).select(*term.columns, "attempt_n", "prev_psp")
+    return out.withColumn("psp_switched", _switched())
 
 
 def processor_switch_effect(flagged: DataFrame) -> DataFrame:
@@ -118,20 +219,14 @@ def processor_switch_effect(flagged: DataFrame) -> DataFrame:
     return out.withColumn("ar", rounded_pct(F.col("approvals"), F.col("attempts"))).orderBy("switch_group")
 
 
-def with_previous_error(term: DataFrame) -> DataFrame:
-    """``attempt_n`` and the previous attempt's cleaned error, one window pass."""
-    w = sequence_window()
-    return term.withColumns(
-        {
-            "attempt_n": in_sequence(F.row_number().over(w)).cast("int"),
-            "prev_error": in_sequence(F.lag("error_message").over(w)),
-        }
-    )
+def with_previous_error(term: DataFrame, hot_rows: int = HOT_INSTALLMENT_ROWS) -> DataFrame:
+    """``attempt_n`` and the previous attempt's cleaned error, in one pass."""
+    return sequenced(term, hot_rows).select(*term.columns, "attempt_n", "prev_error")
 
 
-def transactions_from_events(term: DataFrame, bins: DataFrame) -> DataFrame:
+def transactions_from_events(term: DataFrame, bins: DataFrame, hot_rows: int = HOT_INSTALLMENT_ROWS) -> DataFrame:
     """Each numbered terminal card attempt as a routing transaction."""
-    numbered = with_previous_error(term.where(_has_installment()))
+    numbered = with_previous_error(term.where(_has_installment()), hot_rows)
     enriched = enrich_with_bins(numbered, bins)
     return enriched.select(
         F.col("event_id").alias("tx_id"),
@@ -145,20 +240,18 @@ def transactions_from_events(term: DataFrame, bins: DataFrame) -> DataFrame:
     )
 
 
-def after_hard_decline(term: DataFrame) -> DataFrame:
+def after_hard_decline(term: DataFrame, hot_rows: int = HOT_INSTALLMENT_ROWS) -> DataFrame:
     """Attempts of an installment made right after a hard-declined attempt."""
-    w = sequence_window()
-    seqd = term.where(_has_installment()).withColumn("_prev_error", F.lag("error_message").over(w))
-    return seqd.where(is_hard_decline(F.col("_prev_error"))).drop("_prev_error")
+    seqd = sequenced(term.where(_has_installment()), hot_rows).select(*term.columns, "prev_error")
+    return seqd.where(is_hard_decline(F.col("prev_error"))).drop("prev_error")
 
 
-def nth_failure(term: DataFrame, gateway: str, failures: int = 2) -> DataFrame:
+def nth_failure(term: DataFrame, gateway: str, failures: int = 2, hot_rows: int = HOT_INSTALLMENT_ROWS) -> DataFrame:
     """The ``failures``-th failure on ``gateway`` of each installment."""
     rows = term.where(
         _has_installment()
         & (F.col("payment_status") == "failed")
         & (F.col("collection_gateway") == gateway)
     )
-    w = Window.partitionBy("installment_id").orderBy(F.col("event_time").asc_nulls_last(), F.col("event_id").asc())
-    ranked = rows.withColumn("_k", F.row_number().over(w))
-    return ranked.where(F.col("_k") == failures).select("installment_id", "event_id", "event_time")
+    numbered = sequenced(rows, hot_rows)
+    return numbered.where(F.col("attempt_n") == failures).select("installment_id", "event_id", "event_time")
