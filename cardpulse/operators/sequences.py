@@ -9,10 +9,9 @@ An installment normally has a handful of attempts, so the window is
 partitioned by the installment: one exchange and one sort serve all values.
 Two kinds of group would not fit one task and are handled apart:
 
-* Rows without an installment form no sequence. Partitioning on the
-  installment alone would gather all of them into one window partition;
-  the window key adds the event id for those rows only, which spreads them
-  across tasks, and their sequence values are null.
+* Rows without an installment form no sequence. They skip the window
+  altogether (their sequence values are null), so they never gather in
+  one window partition, copies of one event included.
 * An installment with more than ``hot_rows`` attempts (a replayed batch, a
   flood of copies) is sequenced across tasks: its rows are range-partitioned
   on (installment, time, event id), numbered inside each slice, and the
@@ -53,13 +52,7 @@ def _failed() -> Column:
 
 
 def sequence_window() -> Window:
-    spread = F.when(F.col("installment_id").isNull(), F.col("event_id"))
-    return Window.partitionBy(F.col("installment_id"), spread).orderBy(*_order())
-
-
-def in_sequence(expr: Column) -> Column:
-    """A window value that is null for rows without an installment."""
-    return F.when(_has_installment(), expr)
+    return Window.partitionBy(F.col("installment_id")).orderBy(*_order())
 
 
 def _window_values(rows: DataFrame) -> DataFrame:
@@ -67,15 +60,21 @@ def _window_values(rows: DataFrame) -> DataFrame:
     after = w.rowsBetween(1, Window.unboundedFollowing)
     return rows.withColumns(
         {
-            "attempt_n": in_sequence(F.row_number().over(w)).cast("int"),
-            "prev_psp": in_sequence(F.lag("payment_processor").over(w)),
-            "prev_error": in_sequence(F.lag("error_message").over(w)),
-            "true_next_status": in_sequence(F.lead("is_approved").over(w)),
-            "next_status": in_sequence(F.first(F.when(_failed(), F.col("is_approved")), ignorenulls=True).over(after)),
+            "attempt_n": F.row_number().over(w).cast("int"),
+            "prev_psp": F.lag("payment_processor").over(w),
+            "prev_error": F.lag("error_message").over(w),
+            "true_next_status": F.lead("is_approved").over(w),
+            "next_status": F.first(F.when(_failed(), F.col("is_approved")), ignorenulls=True).over(after),
         }
     )
 
 
+def _no_sequence(rows: DataFrame) -> DataFrame:
+    types = {"attempt_n": "int", "prev_psp": "string", "prev_error": "string",
+             "true_next_status": "int", "next_status": "int"}
+    return rows.withColumns({c: F.lit(None).cast(types[c]) for c in SEQUENCE_COLUMNS})
+
+
 def _split_values(rows: DataFrame) -> DataFrame:
     """Sequence values of large installments, computed slice by slice."""
     spark = rows.sparkSession
@@ -142,12 +141,14 @@ def _split_values(rows: DataFrame) -> DataFrame:
 
 def sequenced(term: DataFrame, hot_rows: int = HOT_INSTALLMENT_ROWS) -> DataFrame:
     """Terminal attempts with their sequence values; null without installment."""
-    sizes = term.where(_has_installment()).groupBy("installment_id").agg(F.count(F.lit(1)).alias("_n"))
+    keyed = term.where(_has_installment())
+    sizes = keyed.groupBy("installment_id").agg(F.count(F.lit(1)).alias("_n"))
     # Every id here accounts for more than hot_rows rows: at most rows / hot_rows ids.
     hot = F.broadcast(sizes.where(F.col("_n") > hot_rows).select("installment_id"))
-    regular = _window_values(term.join(hot, "installment_id", "left_anti").select(*term.columns))
-    large = _split_values(term.join(hot, "installment_id", "left_semi").select(*term.columns))
-    return regular.unionByName(large)
+    regular = _window_values(keyed.join(hot, "installment_id", "left_anti").select(*term.columns))
+    large = _split_values(keyed.join(hot, "installment_id", "left_semi").select(*term.columns))
+    unkeyed = _no_sequence(term.where(~_has_installment()))
+    return regular.unionByName(large).unionByName(unkeyed)
 
 
 def number_attempts(term: DataFrame, hot_rows: int = HOT_INSTALLMENT_ROWS) -> DataFrame:
