@@ -18,6 +18,14 @@ Two kinds of group would not fit one task and are handled apart:
   slices are stitched with per-slice offsets and boundary values. The set of
   such installments is bounded by (rows / hot_rows), which is what makes it
   safe to broadcast.
+
+Large installments are found from a sample of the installment column, so
+finding them costs one pruned scan and no shuffle of the table. The split
+path gives exact values for any installment, so the sample only decides
+where an installment is computed, never what it gets; an installment the
+sample misses is as exact on the single-window path. The candidates are
+fixed on the driver before the plan is built, so a recomputed task cannot
+move a row from one path to the other.
 """
 
 from __future__ import annotations
@@ -30,6 +38,12 @@ from cardpulse.operators.prepare import enrich_with_bins
 
 # Installments with more terminal attempts than this are split over tasks.
 HOT_INSTALLMENT_ROWS = 5_000_000
+# Sampled rows expected from an installment of exactly HOT_INSTALLMENT_ROWS
+# rows; sets the sampling fraction (2,000 / 5,000,000 by default).
+HOT_SAMPLE_HITS = 2_000
+# Most candidate installments kept as a literal set; beyond it the exact
+# per-installment counts are broadcast instead.
+MAX_LISTED_HOT = 10_000
 
 SEQUENCE_COLUMNS = ["attempt_n", "prev_psp", "prev_error", "true_next_status", "next_status"]
 
@@ -139,16 +153,45 @@ def _split_values(rows: DataFrame) -> DataFrame:
     return out.select(*rows.columns, *SEQUENCE_COLUMNS)
 
 
+def large_installment_candidates(keyed: DataFrame, hot_rows: int) -> list | None:
+    """Installments that may hold more than ``hot_rows`` rows, as a list.
+
+    Counts installment ids in a sample of ``HOT_SAMPLE_HITS / hot_rows`` of
+    the rows (all rows when that is 1 or more) and keeps those sampled at
+    least half as often as an installment of ``hot_rows`` rows would be.
+    Returns None when there are more than ``MAX_LISTED_HOT`` candidates.
+    """
+    fraction = HOT_SAMPLE_HITS / hot_rows
+    ids = keyed.select("installment_id")
+    if fraction >= 1.0:
+        threshold = hot_rows
+    else:
+        ids = ids.sample(fraction=fraction, seed=17)
+        threshold = hot_rows * fraction / 2
+    counts = ids.groupBy("installment_id").agg(F.count(F.lit(1)).alias("_n"))
+    rows = counts.where(F.col("_n") > threshold).select("installment_id").limit(MAX_LISTED_HOT + 1).collect()
+    if len(rows) > MAX_LISTED_HOT:
+        return None
+    return [r["installment_id"] for r in rows]
+
+
 def sequenced(term: DataFrame, hot_rows: int = HOT_INSTALLMENT_ROWS) -> DataFrame:
     """Terminal attempts with their sequence values; null without installment."""
     keyed = term.where(_has_installment())
-    sizes = keyed.groupBy("installment_id").agg(F.count(F.lit(1)).alias("_n"))
-    # Every id here accounts for more than hot_rows rows: at most rows / hot_rows ids.
-    hot = F.broadcast(sizes.where(F.col("_n") > hot_rows).select("installment_id"))
-    regular = _window_values(keyed.join(hot, "installment_id", "left_anti").select(*term.columns))
-    large = _split_values(keyed.join(hot, "installment_id", "left_semi").select(*term.columns))
     unkeyed = _no_sequence(term.where(~_has_installment()))
-    return regular.unionByName(large).unionByName(unkeyed)
+    candidates = large_installment_candidates(keyed, hot_rows)
+    if candidates == []:
+        return _window_values(keyed).unionByName(unkeyed)
+    if candidates is None:
+        sizes = keyed.groupBy("installment_id").agg(F.count(F.lit(1)).alias("_n"))
+        # Every id here accounts for more than hot_rows rows: at most rows / hot_rows ids.
+        hot = F.broadcast(sizes.where(F.col("_n") > hot_rows).select("installment_id"))
+        regular_rows = keyed.join(hot, "installment_id", "left_anti").select(*term.columns)
+        large_rows = keyed.join(hot, "installment_id", "left_semi").select(*term.columns)
+    else:
+        listed = F.col("installment_id").isin(candidates)
+        regular_rows, large_rows = keyed.where(~listed), keyed.where(listed)
+    return _window_values(regular_rows).unionByName(_split_values(large_rows)).unionByName(unkeyed)
 
 
 def number_attempts(term: DataFrame, hot_rows: int = HOT_INSTALLMENT_ROWS) -> DataFrame:
@@ -178,7 +221,12 @@ def next_attempt_outcome(term: DataFrame, hot_rows: int = HOT_INSTALLMENT_ROWS)
     the outcome of the very next terminal attempt.
     """
     out = sequenced(term, hot_rows).select(*term.columns, "next_status", "true_next_status")
-    return out.where(_failed())
+    return failed_with_next_outcomes(out)
+
+
+def failed_with_next_outcomes(seq: DataFrame) -> DataFrame:
+    """Failed attempts of an already sequenced table."""
+    return seq.where(_failed())
 
 
 def error_recovery(outcomes: DataFrame, n: int = 30) -> DataFrame:

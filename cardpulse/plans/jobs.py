@@ -4,6 +4,11 @@ The cleaned event table is the hub: it is written once, partitioned by event
 date, and every analysis reads it back with column pruning. A report or a
 replay therefore scans the raw log once, and a lost executor costs a re-read
 of Parquet rather than a recomputation of the cleaning.
+
+The ingest job records which raw files (names, sizes, modification times)
+and which cleaning rules the table was built from. Reports reuse the table
+while that record still matches the raw log and clean it again otherwise, so
+a new export, a changed file or a change of rules always triggers a rebuild.
 """
 
 from __future__ import annotations
@@ -26,10 +31,22 @@ from cardpulse.operators.prepare import (
 )
 from cardpulse.functions import normalize_bin
 from cardpulse.plans.data import PaymentData
-from cardpulse.sources import output_path, source_row_counts, write_and_reload, write_table
+from cardpulse.sources import (
+    file_fingerprint,
+    marker_matches,
+    output_path,
+    source_row_counts,
+    write_and_reload,
+    write_marker,
+    write_table,
+)
 
 CLEAN_EVENTS_TABLE = "payment_events_clean"
 QUARANTINE_TABLE = "payment_events_quarantine"
+# Record of the raw files and rules the cleaned table was built from.
+CLEAN_SOURCE_MARKER = "payment_events_clean_source"
+# Raise when the cleaning rules change, so tables built by older rules are rebuilt.
+CLEANING_RULES_VERSION = 1
 
 
 def ingest_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +57,11 @@ def ingest_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     output, so a rerun over the same input gives the same tables.
     """
     d = PaymentData(spark, data_dir)
+    marker = output_path(spark, data_dir, CLEAN_SOURCE_MARKER)
+    # Taken before the scan: if the log changes during the run, the record
+    # describes the older files and the next report cleans again.
+    source = file_fingerprint(spark, d.path("payment_events"))
+    write_marker(spark, marker, CLEANING_RULES_VERSION, None)
     # Both outputs come from one parse of the log: the raw rows with their
     # parsed time are kept (memory, spilling to disk) for the two writes.
     # A lost block is recomputed from the scan, so no write depends on it.
@@ -52,9 +74,25 @@ def ingest_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
         written = write_and_reload(spark, clean, path, partition_by=["event_date"])
     finally:
         timed.unpersist()
+    write_marker(spark, marker, CLEANING_RULES_VERSION, source)
     return written.select(*CLEAN_EVENT_COLUMNS, "event_date")
 
 
+def cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned event table, cleaned again only when the raw log changed.
+
+    Compares the raw files with the record the last ingest left; on a match
+    the stored table is read, otherwise the ingest job runs first.
+    """
+    d = PaymentData(spark, data_dir)
+    marker = output_path(spark, data_dir, CLEAN_SOURCE_MARKER)
+    source = file_fingerprint(spark, d.path("payment_events"))
+    if marker_matches(spark, marker, CLEANING_RULES_VERSION, source):
+        stored = spark.read.parquet(output_path(spark, data_dir, CLEAN_EVENTS_TABLE))
+        return stored.select(*CLEAN_EVENT_COLUMNS, "event_date")
+    return ingest_payment_events(spark, data_dir)
+
+
 def cluster_by_event_date(raw: DataFrame) -> DataFrame:
     """Range-partition the raw log by event day, then attempt id.
 
@@ -159,9 +197,9 @@ def route_with_learned_policy(spark: SparkSession, data_dir: str, min_attempts:
 
 
 def cleaned_card_rows(spark: SparkSession, data_dir: str) -> tuple[PaymentData, DataFrame]:
-    """Write the cleaned table and return card rows read back from it."""
+    """Card rows of the cleaned table (built first if missing or stale)."""
     d = PaymentData(spark, data_dir)
-    clean = ingest_payment_events(spark, data_dir)
+    clean = cleaned_events(spark, data_dir)
     return d, d.card_from(clean)
 
 
@@ -225,12 +263,11 @@ BASELINE_CUTS = [
 ]
 
 
-def cut_counts_in_one_pass(rows: DataFrame, cuts: list[tuple[str, list[str]]]) -> dict[str, DataFrame]:
-    """Attempts and approvals of several cuts with one scan and one exchange.
+def _grouping_sets(rows: DataFrame, cuts: list[tuple[str, list[str]]]) -> tuple[DataFrame, list[int]]:
+    """Attempts and approvals of every cut in one aggregation, and each cut's grouping id.
 
     Grouping sets expand each row once per cut before the partial
-    aggregation, so the shuffle carries partial counts, not rows. Returns
-    one small DataFrame of (keys, attempts, approvals) per cut.
+    aggregation, so the shuffle carries partial counts, not rows.
     """
     cols = sorted({c for _, keys in cuts for c in keys})
     sets = [[F.col(c) for c in keys] for _, keys in cuts]
@@ -239,20 +276,49 @@ def cut_counts_in_one_pass(rows: DataFrame, cuts: list[tuple[str, list[str]]]) -
         F.sum("is_approved").cast("bigint").alias("approvals"),
         F.grouping_id().alias("_gid"),
     )
-    out = {}
-    for name, keys in cuts:
-        gid = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys)
-        out[name] = agg.where(F.col("_gid") == gid).select(*keys, "attempts", "approvals")
-    return out
+    gids = [sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys) for _, keys in cuts]
+    return agg, gids
+
+
+def cut_counts_in_one_pass(
+    rows: DataFrame, cuts: list[tuple[str, list[str]]], store_at: str
+) -> dict[str, DataFrame]:
+    """Attempts and approvals of several cuts with one scan and one exchange.
+
+    The aggregated counts (one row per group of each cut, a small table) are
+    written to ``store_at`` and every cut reads them back, so a report with
+    several sections over the cuts aggregates the events once. Returns one
+    DataFrame of (keys, attempts, approvals) per cut.
+    """
+    agg, gids = _grouping_sets(rows, cuts)
+    spark = rows.sparkSession
+    stored = write_and_reload(spark, agg, store_at)
+    return {
+        name: stored.where(F.col("_gid") == gid).select(*keys, "attempts", "approvals")
+        for (name, keys), gid in zip(cuts, gids)
+    }
 
 
 def cuts_in_one_pass(term: DataFrame, cuts: list[tuple[str, list[str]]]) -> DataFrame:
-    """Several approval cuts in one pass, in long form."""
-    parts = []
-    for (name, keys), counts in zip(cuts, cut_counts_in_one_pass(term, cuts).values()):
-        rows = counts.withColumn("approval_rate", A.ratio(F.col("approvals"), F.col("attempts")))
-        parts.append(melt(name, rows, keys, CUT_METRICS))
-    return _stack(parts)
+    """Several approval cuts in one pass, in long form.
+
+    Section and group key are read from each aggregated row's grouping id,
+    so the whole result comes from one aggregation without splitting it.
+    """
+    agg, gids = _grouping_sets(term, cuts)
+    gid = F.col("_gid")
+    (first_name, first_keys), rest = cuts[0], list(zip(cuts[1:], gids[1:]))
+    section = F.when(gid == gids[0], F.lit(first_name))
+    group_key = F.when(gid == gids[0], _key(first_keys))
+    for (name, keys), g in rest:
+        section = section.when(gid == g, F.lit(name))
+        group_key = group_key.when(gid == g, _key(keys))
+    rate = A.ratio(F.col("approvals"), F.col("attempts"))
+    cells = F.array(
+        *[F.struct(F.lit(m).alias("metric"), v.cast("double").alias("value"))
+          for m, v in zip(CUT_METRICS, [F.col("attempts"), F.col("approvals"), rate])]
+    )
+    return agg.select(section.alias("section"), group_key.alias("group_key"), F.inline(cells))
 
 
 def baseline_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,11 +328,14 @@ def baseline_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     installment rates, single-key cuts, approval by attempt number and error
     recovery. Columns: section, group_key, metric, value.
     """
-    d, card = cleaned_card_rows(spark, data_dir)
+    d = PaymentData(spark, data_dir)
+    clean = cleaned_events(spark, data_dir)
+    card = d.card_from(clean)
     term = terminal_attempts(card)
     enriched = enrich_with_bins(term, d.bins)
-    clean = spark.read.parquet(output_path(spark, data_dir, CLEAN_EVENTS_TABLE))
     outcomes = A.installment_outcomes(term)
+    # One window pass gives both the attempt numbers and the next outcomes.
+    seq = S.sequenced(term)
     parts = [
         melt("source_rows", source_row_counts(d.raw_events, d.loans, d.raw_bins), ["source"], ["n"]),
         melt("card_share", A.card_share(clean), [], ["total_rows", "card_rows", "card_pct"]),
@@ -285,10 +354,10 @@ def baseline_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         cuts_in_one_pass(term, BASELINE_CUTS),
         melt("approval_by_issuer", A.approval_by(enriched, ["issuer"]), ["issuer"], CUT_METRICS),
-        melt("approval_by_attempt", S.approval_by_attempt(S.number_attempts(term), 10), ["attempt_n"], CUT_METRICS),
+        melt("approval_by_attempt", S.approval_by_attempt(seq, 10), ["attempt_n"], CUT_METRICS),
         melt(
             "error_recovery",
-            S.error_recovery(S.next_attempt_outcome(term), 30),
+            S.error_recovery(S.failed_with_next_outcomes(seq), 30),
             ["error_message"],
             ["occurrences", "next_attempt_ar", "recovery_rate"],
         ),
@@ -341,7 +410,7 @@ def deep_dive_analysis_report(spark: SparkSession, data_dir: str, min_attempts:
     term = terminal_attempts(card)
     enriched_card = enrich_with_bins(card, d.bins)
     enriched = terminal_attempts(enriched_card)
-    counts = cut_counts_in_one_pass(enriched, DEEP_DIVE_CUTS)
+    counts = cut_counts_in_one_pass(enriched, DEEP_DIVE_CUTS, output_path(spark, data_dir, "deep_dive_cut_counts"))
     proc_funding = _with_ar(counts["approval_by_processor_funding"])
     pivot = A.funding_pivot(proc_funding)
     credit_debit = F.col("card_funding_type").isin("credit", "debit")

@@ -22,9 +22,12 @@ from cardpulse.sources.readers import (
 )
 from cardpulse.sources.tables import (
     dataset_key,
+    file_fingerprint,
+    marker_matches,
     output_path,
     shared_work_dir,
     write_and_reload,
+    write_marker,
     write_table,
 )
 
@@ -38,6 +41,8 @@ __all__ = [
     "TRANSACTIONS_SCHEMA",
     "conform",
     "dataset_key",
+    "file_fingerprint",
+    "marker_matches",
     "output_path",
     "read_card_bins",
     "read_issuer_matrix",
@@ -51,5 +56,6 @@ __all__ = [
     "shared_work_dir",
     "source_row_counts",
     "write_and_reload",
+    "write_marker",
     "write_table",
 ]

@@ -14,6 +14,8 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def shared_work_dir(spark: SparkSession) -> str:
@@ -54,3 +56,53 @@ def write_and_reload(
     """Write a table and return it as read back from storage."""
     write_table(df, path, partition_by)
     return spark.read.parquet(path)
+
+
+# Columns of a file fingerprint, in order.
+FINGERPRINT_COLUMNS = ["files", "bytes", "latest_change", "checksum"]
+
+
+def file_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Identity of the files under ``path``: count, bytes, latest change, checksum.
+
+    The listing reads file metadata only (the binary-file source skips the
+    content column when it is not selected) and is aggregated on the
+    executors, so one small row reaches the driver however many files there
+    are. The checksum is an XOR of per-file hashes of path, size and
+    modification time, so it does not depend on listing order.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", "length", "modificationTime")
+    )
+    row = files.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"),
+        F.max("modificationTime").cast("long").alias("latest_change"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("checksum"),
+    ).first()
+    return tuple(row[c] for c in FINGERPRINT_COLUMNS)
+
+
+def write_marker(spark: SparkSession, path: str, version: int, fingerprint: tuple | None) -> None:
+    """Record which input (and rules version) a table was built from.
+
+    ``None`` writes an invalid marker, used before a table is rewritten so an
+    interrupted write is never mistaken for a finished one.
+    """
+    values = (version, *(fingerprint or (None,) * len(FINGERPRINT_COLUMNS)), fingerprint is not None)
+    schema = "version int, files bigint, bytes bigint, latest_change bigint, checksum bigint, complete boolean"
+    spark.createDataFrame([values], schema).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def marker_matches(spark: SparkSession, path: str, version: int, fingerprint: tuple) -> bool:
+    """True when the marker at ``path`` records this rules version and input."""
+    try:
+        rows = spark.read.parquet(path).limit(2).collect()
+    except AnalysisException:
+        return False
+    if len(rows) != 1 or not rows[0]["complete"] or rows[0]["version"] != version:
+        return False
+    return tuple(rows[0][c] for c in FINGERPRINT_COLUMNS) == tuple(fingerprint)
