@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardpulse.functions import money_sum, pct, ratio, rounded_pct
+from cardpulse.functions import clean_text, money_sum, pct, ratio, rounded_pct
 from cardpulse.operators.prepare import high_volume_issuer_attempts, lookup_join
 
 # Processors of the issuer-by-processor matrix, one rate column each.
@@ -242,3 +242,15 @@ __all__ = [
     "top_failure_reasons",
     "volume_concentration",
 ]
+
+
+def issuer_cron_hour_cut(enriched_term: DataFrame) -> DataFrame:
+    """Approval by issuer, gateway cron flag and six-hour UTC bucket.
+
+    Issuer names are trimmed and lower-cased so one bank's spellings form one
+    group; attempts without a known issuer form the null issuer. Shows
+    whether batch collection at a given time of day fails for particular
+    issuers rather than for all of them.
+    """
+    rows = enriched_term.withColumn("issuer", clean_text("issuer"))
+    return approval_pct_by(rows, ["issuer", "is_cron_gateway", "hour_bucket"])

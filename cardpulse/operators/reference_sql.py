@@ -272,6 +272,10 @@ BEST_PROCESSOR_BY_ISSUER_SQL = _with(
     f"FROM ({_high_volume()}) WHERE payment_processor IS NOT NULL GROUP BY issuer, payment_processor) c "
     "LEFT JOIN processor_policy p ON p.psp = c.payment_processor GROUP BY issuer"
 )
+ISSUER_CRON_HOUR_CUT_SQL = _ar_cut(
+    f"(SELECT {_clean('issuer')} AS issuer, is_cron_gateway, hour_bucket, is_approved FROM eterm) AS rows",
+    ["issuer", "is_cron_gateway", "hour_bucket"],
+)
 TOP_ISSUERS_SQL = _cut("eterm", ["issuer"]) + " ORDER BY approval_rate DESC, issuer ASC NULLS LAST LIMIT 20"
 TOP_FAILURE_REASONS_SQL = _with(
     "SELECT error_message, CAST(count(*) AS BIGINT) AS occurrences FROM term "
@@ -284,6 +288,18 @@ APPROVAL_BY_ATTEMPT_SQL = _with(
     f"{_ratio('sum(is_approved)', 'count(*)')} AS approval_rate FROM seq WHERE attempt_n IS NOT NULL "
     "GROUP BY attempt_n ORDER BY attempt_n LIMIT 10"
 )
+_HOUR_US = 3_600_000_000
+RETRY_INTERVAL_APPROVAL_SQL = _with(
+    "SELECT interval_bucket, CAST(count(*) AS BIGINT) AS attempts, CAST(sum(is_approved) AS BIGINT) AS approvals, "
+    + _ratio("sum(is_approved)", "count(*)")
+    + " AS approval_rate FROM (SELECT is_approved, CASE WHEN gap IS NULL THEN NULL "
+    f"WHEN gap < {_HOUR_US} THEN '0-1h' WHEN gap < {6 * _HOUR_US} THEN '1-6h' WHEN gap < {24 * _HOUR_US} THEN '6-24h' "
+    f"WHEN gap < {72 * _HOUR_US} THEN '1-3d' ELSE '3d+' END AS interval_bucket FROM ("
+    "SELECT is_approved, row_number() OVER w AS n, epoch_us(event_time) - epoch_us(lag(event_time) OVER w) AS gap "
+    "FROM term WHERE installment_id IS NOT NULL "
+    "WINDOW w AS (PARTITION BY installment_id ORDER BY event_time ASC NULLS LAST, event_id ASC)) WHERE n >= 2) "
+    "GROUP BY interval_bucket"
+)
 _NEXT = (
     "SELECT event_id, installment_id, error_message, "
     "CASE WHEN installment_id IS NOT NULL THEN lead(is_approved) OVER (PARTITION BY installment_id "
@@ -629,10 +645,12 @@ ORACLE_SQL = {
     "approval_by_processor_cron_funding": APPROVAL_BY_PROCESSOR_CRON_FUNDING_SQL,
     "issuer_processor_matrix": ISSUER_PROCESSOR_MATRIX_SQL,
     "best_processor_by_issuer": BEST_PROCESSOR_BY_ISSUER_SQL,
+    "issuer_cron_hour_cut": ISSUER_CRON_HOUR_CUT_SQL,
     "top_issuers": TOP_ISSUERS_SQL,
     "top_failure_reasons": TOP_FAILURE_REASONS_SQL,
     "number_attempts": NUMBER_ATTEMPTS_SQL,
     "approval_by_attempt": APPROVAL_BY_ATTEMPT_SQL,
+    "retry_interval_approval": RETRY_INTERVAL_APPROVAL_SQL,
     "next_attempt_outcome": NEXT_ATTEMPT_OUTCOME_SQL,
     "error_recovery": ERROR_RECOVERY_SQL,
     "flag_processor_switch": FLAG_PROCESSOR_SWITCH_SQL,

@@ -45,7 +45,11 @@ HOT_SAMPLE_HITS = 2_000
 # per-installment counts are broadcast instead.
 MAX_LISTED_HOT = 10_000
 
-SEQUENCE_COLUMNS = ["attempt_n", "prev_psp", "prev_error", "true_next_status", "next_status"]
+SEQUENCE_COLUMNS = ["attempt_n", "prev_psp", "prev_error", "prev_time", "true_next_status", "next_status"]
+
+# Time since the installment's previous attempt, as left-closed buckets:
+# (upper bound in hours, label); the last bucket is open-ended.
+RETRY_INTERVAL_BUCKETS = [(1, "0-1h"), (6, "1-6h"), (24, "6-24h"), (72, "1-3d"), (None, "3d+")]
 
 
 def _has_installment() -> Column:
@@ -77,6 +81,7 @@ def _window_values(rows: DataFrame) -> DataFrame:
             "attempt_n": F.row_number().over(w).cast("int"),
             "prev_psp": F.lag("payment_processor").over(w),
             "prev_error": F.lag("error_message").over(w),
+            "prev_time": F.lag("event_time").over(w),
             "true_next_status": F.lead("is_approved").over(w),
             "next_status": F.first(F.when(_failed(), F.col("is_approved")), ignorenulls=True).over(after),
         }
@@ -84,7 +89,7 @@ def _window_values(rows: DataFrame) -> DataFrame:
 
 
 def _no_sequence(rows: DataFrame) -> DataFrame:
-    types = {"attempt_n": "int", "prev_psp": "string", "prev_error": "string",
+    types = {"attempt_n": "int", "prev_psp": "string", "prev_error": "string", "prev_time": "timestamp",
              "true_next_status": "int", "next_status": "int"}
     return rows.withColumns({c: F.lit(None).cast(types[c]) for c in SEQUENCE_COLUMNS})
 
@@ -102,6 +107,7 @@ def _split_values(rows: DataFrame) -> DataFrame:
             "_rn": F.row_number().over(local),
             "_lag_psp": F.lag("payment_processor").over(local),
             "_lag_err": F.lag("error_message").over(local),
+            "_lag_time": F.lag("event_time").over(local),
             "_lead_ok": F.lead("is_approved").over(local),
             "_next_failed": F.first(F.when(_failed(), F.col("is_approved")), ignorenulls=True).over(
                 local.rowsBetween(1, Window.unboundedFollowing)
@@ -113,6 +119,7 @@ def _split_values(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_cnt"),
         F.max_by("payment_processor", key).alias("_last_psp"),
         F.max_by("error_message", key).alias("_last_err"),
+        F.max_by("event_time", key).alias("_last_time"),
         F.min_by("is_approved", key).alias("_first_ok"),
         F.min_by("is_approved", F.when(_failed(), key)).alias("_first_failed_ok"),
     )
@@ -124,6 +131,7 @@ def _split_values(rows: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_cnt").over(bw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.lag("_last_psp").over(bw).alias("_prev_last_psp"),
         F.lag("_last_err").over(bw).alias("_prev_last_err"),
+        F.lag("_last_time").over(bw).alias("_prev_last_time"),
         F.lead("_first_ok").over(bw).alias("_next_first_ok"),
         F.first("_first_failed_ok", ignorenulls=True).over(bw.rowsBetween(1, Window.unboundedFollowing)).alias(
             "_next_slices_failed_ok"
@@ -145,6 +153,9 @@ def _split_values(rows: DataFrame) -> DataFrame:
             "prev_error": F.when(first_in_slice, F.when(after_first_slice, F.col("_prev_last_err"))).otherwise(
                 F.col("_lag_err")
             ),
+            "prev_time": F.when(first_in_slice, F.when(after_first_slice, F.col("_prev_last_time"))).otherwise(
+                F.col("_lag_time")
+            ),
             # is_approved is never null, so a null lead means the slice ended.
             "true_next_status": F.coalesce(F.col("_lead_ok"), F.col("_next_first_ok")),
             "next_status": F.coalesce(F.col("_next_failed"), F.col("_next_slices_failed_ok")),
@@ -239,6 +250,36 @@ def error_recovery(outcomes: DataFrame, n: int = 30) -> DataFrame:
     return per.orderBy(F.col("occurrences").desc(), F.col("error_message").asc_nulls_last()).limit(n)
 
 
+def retry_interval_bucket(time: Column, prev_time: Column) -> Column:
+    """Bucket of the time since the previous attempt; null if either is unknown."""
+    gap = F.unix_micros(time) - F.unix_micros(prev_time)
+    out = None
+    for upper, label in RETRY_INTERVAL_BUCKETS:
+        cond = F.lit(True) if upper is None else gap < F.lit(upper * 3_600_000_000)
+        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
+    return F.when(gap.isNotNull(), out)
+
+
+def retry_interval_approval(seq: DataFrame) -> DataFrame:
+    """Approval of retries by the time since the installment's previous attempt.
+
+    Retries are attempts numbered 2 or more; a retry whose own or previous
+    time is unknown forms the null bucket. Buckets come out shortest first.
+    """
+    retries = seq.where(F.col("attempt_n") >= 2)
+    bucket = retry_interval_bucket(F.col("event_time"), F.col("prev_time"))
+    out = (
+        retries.groupBy(bucket.alias("interval_bucket"))
+        .agg(
+            F.count(F.lit(1)).alias("attempts"),
+            F.coalesce(F.sum("is_approved"), F.lit(0)).cast("bigint").alias("approvals"),
+        )
+        .withColumn("approval_rate", F.col("approvals") / F.col("attempts"))
+    )
+    rank = F.array_position(F.array(*[F.lit(label) for _, label in RETRY_INTERVAL_BUCKETS]), F.col("interval_bucket"))
+    return out.orderBy(rank.asc_nulls_last())
+
+
 def _switched() -> Column:
     return F.col("prev_psp").isNotNull() & ~F.col("payment_processor").eqNullSafe(F.col("prev_psp"))
 

@@ -230,6 +230,10 @@ def best_processor_by_issuer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def issuer_cron_hour_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.issuer_cron_hour_cut(_data(spark, data_dir).enriched_term)
+
+
 def top_issuers(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     return A.top_by_rate(A.approval_by(d.enriched_term, ["issuer"]), "issuer", 20)
@@ -252,6 +256,10 @@ def approval_by_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.approval_by_attempt(S.number_attempts(_data(spark, data_dir).term), 10)
 
 
+def retry_interval_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.retry_interval_approval(S.sequenced(_data(spark, data_dir).term))
+
+
 def next_attempt_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.next_attempt_outcome(_data(spark, data_dir).term).select(
         "event_id", "installment_id", "error_message", "next_status", "true_next_status"
