@@ -322,6 +322,13 @@ PROCESSOR_SWITCH_EFFECT_SQL = _with(
     "SELECT *, CASE WHEN prev_psp IS NOT NULL AND payment_processor IS DISTINCT FROM prev_psp "
     "THEN 'Switched PSP' ELSE 'Same PSP' END AS switch_group FROM seq WHERE attempt_n >= 2) GROUP BY switch_group"
 )
+PROCESSOR_SWITCH_BY_ERROR_SQL = _with(
+    "SELECT prev_error, switch_group, CAST(count(*) AS BIGINT) AS attempts, CAST(sum(is_approved) AS BIGINT) AS approvals, "
+    f"{_rpct('sum(is_approved)', 'count(*)')} AS ar FROM ("
+    "SELECT prev_error, is_approved, CASE WHEN prev_psp IS NOT NULL AND payment_processor IS DISTINCT FROM prev_psp "
+    "THEN 'Switched PSP' ELSE 'Same PSP' END AS switch_group FROM seq WHERE attempt_n >= 2) "
+    "GROUP BY prev_error, switch_group"
+)
 TRANSACTIONS_FROM_EVENTS_SQL = _with(
     "SELECT s.event_id AS tx_id, s.installment_amount AS amount, b.issuer, b.card_funding_type AS funding_type, "
     "s.collection_gateway AS gateway, false AS is_cron, s.prev_error AS error_message, s.attempt_n AS attempt_number "
@@ -655,6 +662,7 @@ ORACLE_SQL = {
     "error_recovery": ERROR_RECOVERY_SQL,
     "flag_processor_switch": FLAG_PROCESSOR_SWITCH_SQL,
     "processor_switch_effect": PROCESSOR_SWITCH_EFFECT_SQL,
+    "processor_switch_by_error": PROCESSOR_SWITCH_BY_ERROR_SQL,
     "transactions_from_events": TRANSACTIONS_FROM_EVENTS_SQL,
     "normalize_transactions": NORMALIZE_TRANSACTIONS_SQL,
     "flag_hard_declines": FLAG_HARD_DECLINES_SQL,

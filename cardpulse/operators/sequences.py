@@ -309,6 +309,26 @@ def processor_switch_effect(flagged: DataFrame) -> DataFrame:
     return out.withColumn("ar", rounded_pct(F.col("approvals"), F.col("attempts"))).orderBy("switch_group")
 
 
+def processor_switch_by_error(seq: DataFrame) -> DataFrame:
+    """Same-versus-switched retry approval, per the previous attempt's error.
+
+    Splits ``processor_switch_effect`` by the cleaned error message of the
+    attempt before each retry (null when it had none), to show which
+    declines another processor recovers and which no processor does.
+    Busiest groups first.
+    """
+    retries = seq.where(F.col("attempt_n") >= 2)
+    grouped = retries.withColumn(
+        "switch_group", F.when(_switched(), "Switched PSP").otherwise("Same PSP")
+    )
+    out = grouped.groupBy("prev_error", "switch_group").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.coalesce(F.sum("is_approved"), F.lit(0)).cast("bigint").alias("approvals"),
+    )
+    out = out.withColumn("ar", rounded_pct(F.col("approvals"), F.col("attempts")))
+    return out.orderBy(F.col("attempts").desc(), F.col("prev_error").asc_nulls_last(), "switch_group")
+
+
 def with_previous_error(term: DataFrame, hot_rows: int = HOT_INSTALLMENT_ROWS) -> DataFrame:
     """``attempt_n`` and the previous attempt's cleaned error, in one pass."""
     return sequenced(term, hot_rows).select(*term.columns, "attempt_n", "prev_error")

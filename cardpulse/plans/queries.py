@@ -280,6 +280,10 @@ def processor_switch_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.processor_switch_effect(S.number_and_flag_switch(_data(spark, data_dir).term))
 
 
+def processor_switch_by_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.processor_switch_by_error(S.sequenced(_data(spark, data_dir).term))
+
+
 def transactions_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     return S.transactions_from_events(d.term, d.bins)
