@@ -300,6 +300,21 @@ RETRY_INTERVAL_APPROVAL_SQL = _with(
     "WINDOW w AS (PARTITION BY installment_id ORDER BY event_time ASC NULLS LAST, event_id ASC)) WHERE n >= 2) "
     "GROUP BY interval_bucket"
 )
+INSTALLMENT_TIME_TO_COLLECT_SQL = _with(
+    "SELECT gateway, time_bucket, CAST(count(*) AS BIGINT) AS installments, "
+    "count(*) / CAST(sum(count(*)) OVER (PARTITION BY gateway) AS DOUBLE) AS share FROM ("
+    "SELECT gateway, CASE WHEN gap IS NULL THEN NULL "
+    f"WHEN gap < {_HOUR_US} THEN '0-1h' WHEN gap < {6 * _HOUR_US} THEN '1-6h' WHEN gap < {24 * _HOUR_US} THEN '6-24h' "
+    f"WHEN gap < {72 * _HOUR_US} THEN '1-3d' ELSE '3d+' END AS time_bucket FROM ("
+    "SELECT gateway, epoch_us(collect_time) - epoch_us(first_time) AS gap FROM ("
+    "SELECT installment_id, "
+    "first(event_time ORDER BY event_time ASC NULLS LAST, event_id ASC) AS first_time, "
+    "first(event_time ORDER BY event_time ASC NULLS LAST, event_id ASC) FILTER (WHERE is_approved = 1) AS collect_time, "
+    "first(collection_gateway ORDER BY event_time ASC NULLS LAST, event_id ASC) FILTER (WHERE is_approved = 1) AS gateway, "
+    "max(is_approved) AS collected "
+    "FROM term WHERE installment_id IS NOT NULL GROUP BY installment_id) WHERE collected = 1)) "
+    "GROUP BY gateway, time_bucket"
+)
 _NEXT = (
     "SELECT event_id, installment_id, error_message, "
     "CASE WHEN installment_id IS NOT NULL THEN lead(is_approved) OVER (PARTITION BY installment_id "
@@ -658,6 +673,7 @@ ORACLE_SQL = {
     "number_attempts": NUMBER_ATTEMPTS_SQL,
     "approval_by_attempt": APPROVAL_BY_ATTEMPT_SQL,
     "retry_interval_approval": RETRY_INTERVAL_APPROVAL_SQL,
+    "installment_time_to_collect": INSTALLMENT_TIME_TO_COLLECT_SQL,
     "next_attempt_outcome": NEXT_ATTEMPT_OUTCOME_SQL,
     "error_recovery": ERROR_RECOVERY_SQL,
     "flag_processor_switch": FLAG_PROCESSOR_SWITCH_SQL,

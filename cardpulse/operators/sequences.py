@@ -280,6 +280,38 @@ def retry_interval_approval(seq: DataFrame) -> DataFrame:
     return out.orderBy(rank.asc_nulls_last())
 
 
+def installment_time_to_collect(term: DataFrame) -> DataFrame:
+    """How long collected installments took, by the gateway that collected them.
+
+    Per installment (an aggregate, so an installment of any size is combined
+    map-side): the time of its first terminal attempt and of its first
+    approved attempt, both in sequence order, and the gateway of the latter.
+    The elapsed time uses the retry-interval buckets; collection on the
+    first attempt falls in '0-1h', and an unknown time gives the null bucket.
+    One row per gateway and bucket with the installment count and its share
+    of the gateway's collected installments.
+    """
+    key = _order_key()
+    approved = F.col("is_approved") == 1
+    per = (
+        term.where(_has_installment())
+        .groupBy("installment_id")
+        .agg(
+            F.min_by("event_time", key).alias("first_time"),
+            F.min_by(F.struct("event_time", "collection_gateway"), F.when(approved, key)).alias("_collect"),
+        )
+        .where(F.col("_collect").isNotNull())
+    )
+    bucket = retry_interval_bucket(F.col("_collect.event_time"), F.col("first_time"))
+    out = per.groupBy(F.col("_collect.collection_gateway").alias("gateway"), bucket.alias("time_bucket")).agg(
+        F.count(F.lit(1)).alias("installments")
+    )
+    # Windows here run over the aggregated (gateway, bucket) rows only.
+    share = F.col("installments") / F.sum("installments").over(Window.partitionBy("gateway"))
+    rank = F.array_position(F.array(*[F.lit(label) for _, label in RETRY_INTERVAL_BUCKETS]), F.col("time_bucket"))
+    return out.withColumn("share", share).orderBy(F.col("gateway").asc_nulls_last(), rank.asc_nulls_last())
+
+
 def _switched() -> Column:
     return F.col("prev_psp").isNotNull() & ~F.col("payment_processor").eqNullSafe(F.col("prev_psp"))
 

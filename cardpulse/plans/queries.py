@@ -260,6 +260,10 @@ def retry_interval_approval(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.retry_interval_approval(S.sequenced(_data(spark, data_dir).term))
 
 
+def installment_time_to_collect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.installment_time_to_collect(_data(spark, data_dir).term)
+
+
 def next_attempt_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.next_attempt_outcome(_data(spark, data_dir).term).select(
         "event_id", "installment_id", "error_message", "next_status", "true_next_status"
