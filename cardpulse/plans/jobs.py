@@ -13,7 +13,6 @@ a new export, a changed file or a change of rules always triggers a rebuild.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ from cardpulse.operators.prepare import (
     clean_strings,
     parse_event_time,
     terminal_attempts,
+    unparseable_time_rows,
 )
 from cardpulse.functions import normalize_bin
 from cardpulse.plans.data import PaymentData
@@ -62,18 +62,15 @@ def ingest_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     # describes the older files and the next report cleans again.
     source = file_fingerprint(spark, d.path("payment_events"))
     write_marker(spark, marker, CLEANING_RULES_VERSION, None)
-    # Both outputs come from one parse of the log: the raw rows with their
-    # parsed time are kept (memory, spilling to disk) for the two writes.
-    # A lost block is recomputed from the scan, so no write depends on it.
-    timed = parse_event_time(cluster_by_event_date(d.unspread_events)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bad = timed.where(F.col("event_timestamp").isNotNull() & F.col("event_time").isNull())
-        write_table(bad.select(*d.raw_events.columns), output_path(spark, data_dir, QUARANTINE_TABLE))
-        clean = clean_strings(timed).withColumn("bin", normalize_bin("bin")).select(*CLEAN_EVENT_COLUMNS, "event_date")
-        path = output_path(spark, data_dir, CLEAN_EVENTS_TABLE)
-        written = write_and_reload(spark, clean, path, partition_by=["event_date"])
-    finally:
-        timed.unpersist()
+    # The quarantine holds a small fraction of rows, so it is written from
+    # its own scan of the log (a filter, no shuffle) rather than by keeping
+    # the whole parsed log in executor memory and disk for both writes.
+    bad = unparseable_time_rows(d.unspread_events)
+    write_table(bad, output_path(spark, data_dir, QUARANTINE_TABLE))
+    timed = parse_event_time(cluster_by_event_date(d.unspread_events))
+    clean = clean_strings(timed).withColumn("bin", normalize_bin("bin")).select(*CLEAN_EVENT_COLUMNS, "event_date")
+    path = output_path(spark, data_dir, CLEAN_EVENTS_TABLE)
+    written = write_and_reload(spark, clean, path, partition_by=["event_date"])
     write_marker(spark, marker, CLEANING_RULES_VERSION, source)
     return written.select(*CLEAN_EVENT_COLUMNS, "event_date")
 
