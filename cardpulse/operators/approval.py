@@ -254,3 +254,36 @@ def issuer_cron_hour_cut(enriched_term: DataFrame) -> DataFrame:
     """
     rows = enriched_term.withColumn("issuer", clean_text("issuer"))
     return approval_pct_by(rows, ["issuer", "is_cron_gateway", "hour_bucket"])
+
+
+def cron_gap_by_issuer_processor(enriched_term: DataFrame) -> DataFrame:
+    """Batch against user-present approval per issuer and processor.
+
+    For each trimmed lower-case issuer and processor (both known): attempts,
+    approvals and ``ar`` of cron-gateway attempts and of all others, and
+    ``gap_pts``, cron minus other in points (null when either side has no
+    attempts). A processor that fails an issuer only in batch runs shows a
+    large negative gap there, which is the evidence for leaving it out of
+    that issuer's batch collection. One aggregation; no join.
+    """
+    cron = F.col("is_cron_gateway")
+    rows = enriched_term.withColumn("issuer", clean_text("issuer")).where(
+        F.col("issuer").isNotNull() & F.col("payment_processor").isNotNull()
+    )
+    out = rows.groupBy("issuer", F.col("payment_processor").alias("psp")).agg(
+        F.count_if(cron).alias("cron_attempts"),
+        F.coalesce(F.sum(F.when(cron, F.col("is_approved"))), F.lit(0)).cast("bigint").alias("cron_approvals"),
+        F.count_if(~cron).alias("other_attempts"),
+        F.coalesce(F.sum(F.when(~cron, F.col("is_approved"))), F.lit(0)).cast("bigint").alias("other_approvals"),
+    )
+    out = out.withColumns(
+        {
+            "cron_ar": rounded_pct(F.col("cron_approvals"), F.col("cron_attempts")),
+            "other_ar": rounded_pct(F.col("other_approvals"), F.col("other_attempts")),
+        }
+    )
+    out = out.withColumn("gap_pts", F.col("cron_ar") - F.col("other_ar"))
+    return out.select(
+        "issuer", "psp", "cron_attempts", "cron_approvals", "cron_ar",
+        "other_attempts", "other_approvals", "other_ar", "gap_pts",
+    ).orderBy("issuer", "psp")

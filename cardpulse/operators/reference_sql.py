@@ -276,6 +276,19 @@ ISSUER_CRON_HOUR_CUT_SQL = _ar_cut(
     f"(SELECT {_clean('issuer')} AS issuer, is_cron_gateway, hour_bucket, is_approved FROM eterm) AS rows",
     ["issuer", "is_cron_gateway", "hour_bucket"],
 )
+CRON_GAP_BY_ISSUER_PROCESSOR_SQL = _with(
+    "SELECT issuer, psp, cron_attempts, cron_approvals, "
+    f"{_rpct('cron_approvals', 'nullif(cron_attempts, 0)')} AS cron_ar, other_attempts, other_approvals, "
+    f"{_rpct('other_approvals', 'nullif(other_attempts, 0)')} AS other_ar, "
+    f"{_rpct('cron_approvals', 'nullif(cron_attempts, 0)')} - {_rpct('other_approvals', 'nullif(other_attempts, 0)')} "
+    "AS gap_pts FROM ("
+    "SELECT issuer, payment_processor AS psp, CAST(count(*) FILTER (WHERE is_cron_gateway) AS BIGINT) AS cron_attempts, "
+    "CAST(coalesce(sum(is_approved) FILTER (WHERE is_cron_gateway), 0) AS BIGINT) AS cron_approvals, "
+    "CAST(count(*) FILTER (WHERE NOT is_cron_gateway) AS BIGINT) AS other_attempts, "
+    "CAST(coalesce(sum(is_approved) FILTER (WHERE NOT is_cron_gateway), 0) AS BIGINT) AS other_approvals "
+    f"FROM (SELECT {_clean('issuer')} AS issuer, payment_processor, is_cron_gateway, is_approved FROM eterm) AS rows "
+    "WHERE issuer IS NOT NULL AND payment_processor IS NOT NULL GROUP BY issuer, payment_processor)"
+)
 TOP_ISSUERS_SQL = _cut("eterm", ["issuer"]) + " ORDER BY approval_rate DESC, issuer ASC NULLS LAST LIMIT 20"
 TOP_FAILURE_REASONS_SQL = _with(
     "SELECT error_message, CAST(count(*) AS BIGINT) AS occurrences FROM term "
@@ -668,6 +681,7 @@ ORACLE_SQL = {
     "issuer_processor_matrix": ISSUER_PROCESSOR_MATRIX_SQL,
     "best_processor_by_issuer": BEST_PROCESSOR_BY_ISSUER_SQL,
     "issuer_cron_hour_cut": ISSUER_CRON_HOUR_CUT_SQL,
+    "cron_gap_by_issuer_processor": CRON_GAP_BY_ISSUER_PROCESSOR_SQL,
     "top_issuers": TOP_ISSUERS_SQL,
     "top_failure_reasons": TOP_FAILURE_REASONS_SQL,
     "number_attempts": NUMBER_ATTEMPTS_SQL,

@@ -234,6 +234,10 @@ def issuer_cron_hour_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.issuer_cron_hour_cut(_data(spark, data_dir).enriched_term)
 
 
+def cron_gap_by_issuer_processor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.cron_gap_by_issuer_processor(_data(spark, data_dir).enriched_term)
+
+
 def top_issuers(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     return A.top_by_rate(A.approval_by(d.enriched_term, ["issuer"]), "issuer", 20)
