@@ -231,11 +231,14 @@ __all__ = [
     "bin_match_rate",
     "card_share",
     "credit_debit_only",
+    "cron_gap_by_issuer_processor",
     "cron_share",
+    "decline_reasons_by_funding",
     "funding_pivot",
     "high_volume_issuer_attempts",
     "installment_approval_rate",
     "installment_outcomes",
+    "issuer_cron_hour_cut",
     "issuer_processor_cells",
     "issuer_processor_matrix",
     "top_by_rate",
@@ -287,3 +290,38 @@ def cron_gap_by_issuer_processor(enriched_term: DataFrame) -> DataFrame:
         "issuer", "psp", "cron_attempts", "cron_approvals", "cron_ar",
         "other_attempts", "other_approvals", "other_ar", "gap_pts",
     ).orderBy("issuer", "psp")
+
+
+def decline_reasons_by_funding(enriched_term: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` most frequent failure messages per processor and funding type.
+
+    Per (processor, funding type) cell, null keys included: each cleaned
+    message's ``occurrences`` among failed attempts, its ``share`` of all
+    the cell's failures (messages or not) and its ``rank`` (most frequent
+    first, ties by message). Shows whether a processor's weakness on one
+    funding type comes from a single decline reason.
+
+    Distinct messages are unbounded (long raw responses are often unique),
+    so the ranking is a row-number filter, which Spark limits per map task
+    before the shuffle: a cell sends at most ``n`` rows per task, however
+    many messages it has. Cell totals are aggregated apart and joined to
+    the kept rows only.
+    """
+    cell = ["payment_processor", "card_funding_type"]
+    failed = enriched_term.where(F.col("payment_status") == "failed")
+    counted = (
+        failed.where(F.col("error_message").isNotNull())
+        .groupBy(*cell, "error_message")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+    )
+    order = Window.partitionBy(*cell).orderBy(F.col("occurrences").desc(), F.col("error_message").asc())
+    top = counted.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n)
+    totals = failed.groupBy(*cell).agg(F.count(F.lit(1)).alias("_failures"))
+    joined = top.join(
+        totals.withColumnsRenamed({"payment_processor": "_p", "card_funding_type": "_f"}),
+        F.col("payment_processor").eqNullSafe(F.col("_p")) & F.col("card_funding_type").eqNullSafe(F.col("_f")),
+        "left",
+    )
+    return joined.select(
+        *cell, "error_message", "occurrences", ratio(F.col("occurrences"), F.col("_failures")).alias("share"), "rank"
+    ).orderBy(F.col("payment_processor").asc_nulls_last(), F.col("card_funding_type").asc_nulls_last(), "rank")

@@ -289,6 +289,18 @@ CRON_GAP_BY_ISSUER_PROCESSOR_SQL = _with(
     f"FROM (SELECT {_clean('issuer')} AS issuer, payment_processor, is_cron_gateway, is_approved FROM eterm) AS rows "
     "WHERE issuer IS NOT NULL AND payment_processor IS NOT NULL GROUP BY issuer, payment_processor)"
 )
+DECLINE_REASONS_BY_FUNDING_SQL = _with(
+    "SELECT m.payment_processor, m.card_funding_type, m.error_message, CAST(m.occurrences AS BIGINT) AS occurrences, "
+    "m.occurrences / CAST(c.failures AS DOUBLE) AS share, CAST(m.rnk AS INT) AS rank FROM ("
+    "SELECT payment_processor, card_funding_type, error_message, count(*) AS occurrences, "
+    "row_number() OVER (PARTITION BY payment_processor, card_funding_type ORDER BY count(*) DESC, error_message ASC) AS rnk "
+    "FROM eterm WHERE payment_status = 'failed' AND error_message IS NOT NULL "
+    "GROUP BY payment_processor, card_funding_type, error_message) AS m "
+    "JOIN (SELECT payment_processor, card_funding_type, count(*) AS failures FROM eterm WHERE payment_status = 'failed' "
+    "GROUP BY payment_processor, card_funding_type) AS c "
+    "ON m.payment_processor IS NOT DISTINCT FROM c.payment_processor "
+    "AND m.card_funding_type IS NOT DISTINCT FROM c.card_funding_type WHERE m.rnk <= 5"
+)
 TOP_ISSUERS_SQL = _cut("eterm", ["issuer"]) + " ORDER BY approval_rate DESC, issuer ASC NULLS LAST LIMIT 20"
 TOP_FAILURE_REASONS_SQL = _with(
     "SELECT error_message, CAST(count(*) AS BIGINT) AS occurrences FROM term "
@@ -682,6 +694,7 @@ ORACLE_SQL = {
     "best_processor_by_issuer": BEST_PROCESSOR_BY_ISSUER_SQL,
     "issuer_cron_hour_cut": ISSUER_CRON_HOUR_CUT_SQL,
     "cron_gap_by_issuer_processor": CRON_GAP_BY_ISSUER_PROCESSOR_SQL,
+    "decline_reasons_by_funding": DECLINE_REASONS_BY_FUNDING_SQL,
     "top_issuers": TOP_ISSUERS_SQL,
     "top_failure_reasons": TOP_FAILURE_REASONS_SQL,
     "number_attempts": NUMBER_ATTEMPTS_SQL,

@@ -238,6 +238,10 @@ def cron_gap_by_issuer_processor(spark: SparkSession, data_dir: str) -> DataFram
     return A.cron_gap_by_issuer_processor(_data(spark, data_dir).enriched_term)
 
 
+def decline_reasons_by_funding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.decline_reasons_by_funding(_data(spark, data_dir).enriched_term, 5)
+
+
 def top_issuers(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     return A.top_by_rate(A.approval_by(d.enriched_term, ["issuer"]), "issuer", 20)
