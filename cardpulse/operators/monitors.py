@@ -316,3 +316,44 @@ def data_quality_profile(raw: DataFrame) -> DataFrame:
     )
     out = stacked.unionByName(spellings).unionByName(missing).unionByName(perfect)
     return out.where(F.col("n") > 0).select("check", "subject", F.col("n").cast("bigint").alias("n")).orderBy("check", "subject")
+
+
+def _distinct_joined(c: Column) -> Column:
+    """Sorted distinct non-null values joined by '|'; null when there are none."""
+    return F.nullif(F.array_join(F.array_sort(F.collect_set(c)), "|"), F.lit(""))
+
+
+def bin_conflicts(bins: DataFrame, card: DataFrame) -> DataFrame:
+    """BINs the BIN table lists more than once, and what that does to the join.
+
+    ``bins`` is the prepared dimension (normalized key). Per repeated BIN:
+    how many listings it has, its distinct trimmed lower-case issuers and
+    funding types, the card attempts carrying it and the extra rows the
+    left join adds for them (attempts times listings minus one). Attempts
+    are counted per BIN with a grouped aggregate, combined map-side, so a BIN
+    holding a large share of the traffic costs no more than any other; the
+    repeated BINs are a subset of the fixed dimension.
+    """
+    repeated = (
+        bins.where(F.col("card_bin").isNotNull())
+        .groupBy("card_bin")
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            _distinct_joined(clean_text("issuer")).alias("issuers"),
+            _distinct_joined(clean_text("card_funding_type")).alias("funding_types"),
+        )
+        .where(F.col("listings") > 1)
+    )
+    attempts = (
+        card.where(F.col("bin").isNotNull())
+        .groupBy(F.col("bin").alias("card_bin"))
+        .agg(F.count(F.lit(1)).alias("card_attempts"))
+    )
+    out = repeated.join(attempts, "card_bin", "left").withColumn(
+        "card_attempts", F.coalesce(F.col("card_attempts"), F.lit(0))
+    )
+    out = out.withColumn("extra_join_rows", F.col("card_attempts") * (F.col("listings") - 1))
+    return out.select(
+        "card_bin", "listings", "issuers", "funding_types", "card_attempts", "extra_join_rows"
+    ).orderBy(F.col("extra_join_rows").desc(), "card_bin")
+

@@ -645,6 +645,16 @@ DATA_QUALITY_PROFILE_SQL = _with(
     ") WHERE n > 0"
 )
 
+BIN_CONFLICTS_SQL = _with(
+    "SELECT r.card_bin, r.listings, r.issuers, r.funding_types, CAST(coalesce(a.n, 0) AS BIGINT) AS card_attempts, "
+    "CAST(coalesce(a.n, 0) * (r.listings - 1) AS BIGINT) AS extra_join_rows FROM ("
+    "SELECT card_bin, CAST(count(*) AS BIGINT) AS listings, "
+    f"string_agg(DISTINCT {_clean('issuer')}, '|' ORDER BY {_clean('issuer')}) AS issuers, "
+    f"string_agg(DISTINCT {_clean('card_funding_type')}, '|' ORDER BY {_clean('card_funding_type')}) AS funding_types "
+    "FROM bins WHERE card_bin IS NOT NULL GROUP BY card_bin HAVING count(*) > 1) AS r "
+    "LEFT JOIN (SELECT bin, count(*) AS n FROM card WHERE bin IS NOT NULL GROUP BY bin) AS a ON a.bin = r.card_bin"
+)
+
 # ---- streams: the batch result cut at the final watermark ------------------------
 
 _CUTOFF = "(SELECT max(event_time) - INTERVAL 2 HOUR FROM clean)"
@@ -732,6 +742,7 @@ ORACLE_SQL = {
     "delta_margin": DELTA_MARGIN_SQL,
     "channel_switch_candidates": CHANNEL_SWITCH_CANDIDATES_SQL,
     "data_quality_profile": DATA_QUALITY_PROFILE_SQL,
+    "bin_conflicts": BIN_CONFLICTS_SQL,
     "route_stream": ROUTE_STREAM_SQL,
     "delta_margin_stream": DELTA_MARGIN_STREAM_SQL,
     "rate_refresh_stream": RATE_REFRESH_STREAM_SQL,

@@ -430,6 +430,11 @@ def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.data_quality_profile(_data(spark, data_dir).raw_events)
 
 
+def bin_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return M.bin_conflicts(d.bins, d.card)
+
+
 # ---- reports -----------------------------------------------------------------
 
 
