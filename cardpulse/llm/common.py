@@ -62,11 +62,11 @@ def bounded_sample(df: DataFrame, stratum: str, limit: int) -> DataFrame:
 
 
 def pieces(text: str, size: int = 1 << 20) -> Iterator[str]:
-    """Cut a text before white space into parts of about ``size`` characters.
+    """Cut a text before ASCII white space into parts of about ``size`` characters.
 
     No word is cut, so work on the parts needs memory for one of them only.
     """
-    start, space = 0, re.compile(r"\s")
+    start, space = 0, re.compile(r"[\x20\x09-\x0D]")
     while start < len(text):
         found = space.search(text, start + size) if start + size < len(text) else None
         end = found.start() if found else len(text)
