@@ -82,17 +82,17 @@ def fit_languages(labelled: DataFrame, max_documents: int = 20_000, words_per_la
     return LanguageModel(languages, log_shares(by_word), grams)
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per document: doc_id, lang_pred and score, from its text alone.
+def language_of(spark: SparkSession, model: LanguageModel):
+    """A column function: text to a struct of lang_pred and score.
 
     ``score`` is the language's posterior share with equal priors. A text that
     is null or has no letter gets ``und`` and 0. A text with letters always gets
     a learned language (without evidence the first one, at an equal share),
     unless the model has learned none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
-    def predicted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def predicted(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
         none = np.zeros(len(model.languages), dtype=np.float32)
 
@@ -103,9 +103,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             return none if found is None else found
 
         memo = Memo(scores)
-        for batch in batches:
+        for column in columns:
             names, shares = [], []
-            for text in batch["text"]:
+            for text in column:
                 total, letters = none.astype(np.float64), False
                 for part in pieces(text or ""):
                     rows = [x for x in map(memo.__getitem__, LETTERS.findall(part.lower())) if x is not None]
@@ -119,10 +119,25 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 else:
                     names.append(UNKNOWN)
                     shares.append(0.0)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": names, "score": shares})
+            yield pd.DataFrame({"lang_pred": names, "score": shares})
+
+    return F.pandas_udf(predicted, "lang_pred string, score double", F.PandasUDFType.SCALAR_ITER)
+
+
+def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per document: doc_id, lang_pred and score, from its text alone."""
+    found = language_of(docs.sparkSession, model)("text").alias("found")
+    return texts(docs).select("doc_id", found).select("doc_id", "found.*")
+
 
-    kind = dict(docs.dtypes)["doc_id"]
-    return texts(docs).mapInPandas(predicted, f"doc_id {kind}, lang_pred string, score double")
+def with_known_language(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+    """The documents whose language is clear, all columns kept.
+
+    Learns from the ``lang`` of the documents themselves. Texts without a letter
+    and texts whose best language has a share under ``min_score`` go.
+    """
+    found = language_of(docs.sparkSession, fit_languages(docs))("text")
+    return docs.where(found["score"] >= min_score)
 
 
 def held_out_fold(folds: int = 4, held: int = 2):
