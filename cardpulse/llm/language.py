@@ -5,8 +5,6 @@ unseen word backs off: its longest character n-grams that the model knows are
 averaged, and shorter ones are tried only when none of the longer is known.
 """
 
-from __future__ import annotations
-
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -121,7 +119,7 @@ def language_of(spark: SparkSession, model: LanguageModel):
                     shares.append(0.0)
             yield pd.DataFrame({"lang_pred": names, "score": shares})
 
-    return F.pandas_udf(predicted, "lang_pred string, score double", F.PandasUDFType.SCALAR_ITER)
+    return F.pandas_udf(predicted, "lang_pred string, score double")
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

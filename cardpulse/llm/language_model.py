@@ -30,7 +30,8 @@ END = b""
 
 def word_name(word: bytes) -> int:
     """A signed 64-bit name of a word."""
-    return int(np.uint64(xxhash.xxh3_64_intdigest(word)).view(np.int64))
+    name = xxhash.xxh3_64_intdigest(word)
+    return name - (1 << 64) if name >> 63 else name
 
 
 def tokens(text: str | None, names: dict) -> np.ndarray:
@@ -238,14 +239,13 @@ class WordModel:
     outside_distinct: int
     network: Network
 
-    def place(self, word: bytes) -> int:
-        """The rank of a common word, -1 for any other."""
-        name = word_name(word)
-        at = int(np.searchsorted(self.names, name))
-        return int(self.ranks[at]) if at < len(self.names) and self.names[at] == name else -1
+    def places(self) -> dict[bytes, int]:
+        """The rank of each common word, -1 for any other."""
+        ranks = dict(zip(self.names.tolist(), self.ranks.tolist()))
+        return Memo(lambda word: ranks.get(word_name(word), -1))
 
 
-def fit_words(training: DataFrame, common_words: int = 500_000, network_words: int = 2_000, network_documents: int = 3_000) -> tuple[WordModel, DataFrame]:
+def fit_words(training: DataFrame, common_words: int = 200_000, network_words: int = 2_000, network_documents: int = 3_000) -> tuple[WordModel, DataFrame]:
     """Count the words of all training documents and train the network.
 
     Returns the model and the table of all counts. The commonest
@@ -269,7 +269,7 @@ def fit_words(training: DataFrame, common_words: int = 500_000, network_words: i
         shared = training.sparkSession.sparkContext.broadcast(model)
 
         def ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            places = Memo(shared.value.place)
+            places = shared.value.places()
             for batch in batches:
                 yield pd.DataFrame({"ids": [network_ids(tokens(t, places), known).astype(np.int32).tobytes() for t in batch["text"]]})
 
@@ -298,7 +298,8 @@ def score_texts(docs: DataFrame, model: WordModel, counts: DataFrame) -> DataFra
     def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = shared.value
         # A rare word keeps its name, any other word is dropped.
-        names = Memo(lambda word: word_name(word) if model.place(word) < 0 else None)
+        common = set(model.names.tolist())
+        names = Memo(lambda word: None if (name := word_name(word)) in common else name)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 ids, found = [], []
@@ -311,7 +312,7 @@ def score_texts(docs: DataFrame, model: WordModel, counts: DataFrame) -> DataFra
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = shared.value
-        places = Memo(model.place)
+        places = model.places()
         by_rank = np.empty(len(model.names) + 1)
         by_rank[model.ranks] = np.log10(model.counts + 1.0)
         by_rank[-1] = 0
