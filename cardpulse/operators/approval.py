@@ -154,16 +154,20 @@ def credit_debit_only(enriched_term: DataFrame) -> DataFrame:
 
 
 def issuer_processor_matrix(
-    high_volume: DataFrame, processors: Sequence[str] = MATRIX_PROCESSORS
+    enriched_term: DataFrame, min_attempts: int = 1000, processors: Sequence[str] = MATRIX_PROCESSORS
 ) -> DataFrame:
-    """One row per high-volume issuer: ``ar`` per processor and total attempts."""
+    """One row per issuer with ``min_attempts``: ``ar`` per processor and total attempts.
+
+    The threshold applies to the totals, so attempts are only aggregated.
+    """
     psp = F.col("payment_processor")
     aggs = [F.count(F.lit(1)).alias("total_attempts")]
     for p in processors:
         name = p.replace("-", "_")
         aggs.append(F.count_if(psp == p).alias(f"_n_{name}"))
         aggs.append(F.sum(F.when(psp == p, F.col("is_approved"))).alias(f"_a_{name}"))
-    per = high_volume.groupBy("issuer").agg(*aggs)
+    per = enriched_term.where(F.col("issuer").isNotNull()).groupBy("issuer").agg(*aggs)
+    per = per.where(F.col("total_attempts") >= min_attempts)
     cols = [F.col("issuer")]
     for p in processors:
         name = p.replace("-", "_")
@@ -172,24 +176,30 @@ def issuer_processor_matrix(
     return per.select(*cols).orderBy(F.col("total_attempts").desc(), F.col("issuer").asc_nulls_last())
 
 
-def issuer_processor_cells(high_volume: DataFrame) -> DataFrame:
-    """Long form of the matrix: unrounded rate per issuer and known processor."""
+def issuer_processor_cells(enriched_term: DataFrame, min_attempts: int = 1000) -> DataFrame:
+    """Long form of the matrix: unrounded rate per issuer and known processor.
+
+    Issuer totals include attempts without a processor; they are summed over
+    the aggregated cells.
+    """
+    cells = enriched_term.where(F.col("issuer").isNotNull()).groupBy("issuer", "payment_processor").agg(*_counts())
+    total = F.sum("attempts").over(Window.partitionBy("issuer"))
     return (
-        high_volume.where(F.col("payment_processor").isNotNull())
-        .groupBy("issuer", "payment_processor")
-        .agg(*_counts())
+        cells.withColumn("_total", total)
+        .where((F.col("_total") >= min_attempts) & F.col("payment_processor").isNotNull())
+        .drop("_total")
         .withColumn("rate", ratio(F.col("approvals"), F.col("attempts")))
     )
 
 
-def best_processor_by_issuer(high_volume: DataFrame, tie_order: DataFrame) -> DataFrame:
+def best_processor_by_issuer(enriched_term: DataFrame, tie_order: DataFrame, min_attempts: int = 1000) -> DataFrame:
     """Best processor per issuer and the best-minus-worst spread in points.
 
     ``tie_order`` maps ``psp`` to its rank on equal rates (lower wins);
     processors missing from it rank last.
     """
     ranks = tie_order.select(F.col("psp").alias("_tie_psp"), "tie_order")
-    cells = lookup_join(issuer_processor_cells(high_volume), ranks, "payment_processor", "_tie_psp").drop("_tie_psp")
+    cells = lookup_join(issuer_processor_cells(enriched_term, min_attempts), ranks, "payment_processor", "_tie_psp").drop("_tie_psp")
     rank = F.struct(
         (-F.col("rate")).alias("r"),
         F.coalesce(F.col("tie_order"), F.lit(2**31 - 1)).alias("t"),

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpulse.functions import ratio, round3
-from cardpulse.operators.prepare import high_volume_issuer_attempts, normalized_issuer
+from cardpulse.operators.approval import issuer_processor_cells
+from cardpulse.operators.prepare import normalized_issuer
 
 
 def processor_priors(term: DataFrame) -> DataFrame:
@@ -39,12 +40,7 @@ def learn_policy(enriched_term: DataFrame, term: DataFrame, min_attempts: int =
     the processor-wide figures.
     """
     named = enriched_term.withColumn("issuer", normalized_issuer("issuer"))
-    qualifying = high_volume_issuer_attempts(named, min_attempts)
-    cells = (
-        qualifying.where(F.col("payment_processor").isNotNull())
-        .groupBy("issuer", F.col("payment_processor").alias("psp"))
-        .agg(ratio(F.sum("is_approved"), F.count(F.lit(1))).alias("rate"))
-    )
+    cells = issuer_processor_cells(named, min_attempts).select("issuer", F.col("payment_processor").alias("psp"), "rate")
     # One row per processor on the right; adaptive execution broadcasts it
     # once its size is known at run time.
     out = cells.join(processor_priors(term), "psp", "left")

@@ -252,7 +252,7 @@ def delta_margin(term: DataFrame, policy: Policy, arm: Column | None = None) ->
 
 
 def channel_switch_candidates(term: DataFrame, failures: int = 2, gateway: str = AGENT_DASHBOARD_GATEWAY) -> DataFrame:
-    return nth_failure(term, gateway, failures).orderBy("installment_id")
+    return nth_failure(term, gateway, failures)
 
 
 def data_quality_profile(raw: DataFrame) -> DataFrame:

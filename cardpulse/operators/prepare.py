@@ -198,14 +198,14 @@ def normalized_issuer(c: Column | str) -> Column:
 def high_volume_issuer_attempts(enriched_term: DataFrame, min_attempts: int = 1000, issuer_col: str = "issuer") -> DataFrame:
     """Enriched terminal rows of issuers with at least ``min_attempts`` rows.
 
-    The per-issuer counts are one row per issuer of the BIN dimension, so the
-    semi join back to the attempts broadcasts a small table.
+    The qualifying issuers are broadcast after a checked row count, so the
+    attempts are not shuffled by issuer.
     """
     counts = (
         enriched_term.where(F.col(issuer_col).isNotNull())
         .groupBy(issuer_col)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= min_attempts)
-        .select(issuer_col)
+        .select(F.col(issuer_col).alias("_issuer"))
     )
-    return enriched_term.join(counts, issuer_col, "left_semi")
+    return lookup_join(enriched_term, counts, issuer_col, "_issuer", how="left_semi")

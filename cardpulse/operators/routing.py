@@ -24,10 +24,6 @@ from cardpulse.functions import HARD_DECLINE_PATTERNS, is_hard_decline, transact
 from cardpulse.functions.text import clean_text
 from cardpulse.operators.prepare import lookup_join
 
-# Largest processor table folded into the plan as a literal.
-MAX_PROCESSORS = 64
-# Largest scenario table expanded by a policy sweep.
-MAX_SCENARIOS = 10_000
 # Largest issuer matrix broadcast to the transactions.
 MATRIX_BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -92,9 +88,8 @@ class Policy:
         hard_decline_patterns: Sequence[str] | None = None,
     ) -> "Policy":
         check_dials(knob, guardrail)
-        rows = processor_policy.limit(MAX_PROCESSORS + 1).collect()
-        if len(rows) > MAX_PROCESSORS:
-            raise ValueError(f"processor policy has more than {MAX_PROCESSORS} rows")
+        # A setting, one row per processor; it does not grow with the traffic.
+        rows = processor_policy.collect()
         procs = tuple(
             ProcessorTerms(
                 psp=r["psp"],
@@ -102,7 +97,7 @@ class Policy:
                 prior_rate=float(r["prior_rate"]),
                 tie_order=int(r["tie_order"]),
                 cron_order=int(r["cron_order"]),
-                traffic_share=float(r["traffic_share"]),
+                traffic_share=float(r["traffic_share"] or 0.0),
             )
             for r in sorted(rows, key=lambda r: (r["tie_order"], r["psp"]))
         )
@@ -478,9 +473,7 @@ def _scenario_terms(r) -> dict:
 
 
 def _scenario_rows(scenarios: DataFrame) -> list:
-    rows = scenarios.limit(MAX_SCENARIOS + 1).collect()
-    if len(rows) > MAX_SCENARIOS:
-        raise ValueError(f"more than {MAX_SCENARIOS} scenarios")
+    rows = scenarios.collect()
     for r in rows:
         check_dials(r["knob"], r["guardrail"])
     return rows
@@ -493,8 +486,8 @@ def policy_sweep(tx: DataFrame, policy: Policy, scenarios: DataFrame) -> DataFra
     the stop gates, none of which a scenario changes. So transactions are
     first aggregated (map-side) to one row per routing key, and only those
     rows -- bounded by the size of the fixed matrix, not by the data -- are
-    expanded over the scenarios and routed. The scenario table is a fixed,
-    size-checked input; it enters the plan as one JSON literal that the
+    expanded over the scenarios and routed. The scenario table lists
+    the cases to compare and does not grow with the traffic; it enters the plan as one JSON literal that the
     optimizer folds into a single constant array.
     """
     rows = _scenario_rows(scenarios)

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions import is_hard_decline, rounded_pct
 from cardpulse.operators.prepare import enrich_with_bins
+from cardpulse.sources.tables import stored_once
 
 # Installments with more terminal attempts than this are split over tasks.
 HOT_INSTALLMENT_ROWS = 5_000_000
@@ -73,9 +74,20 @@ def sequence_window() -> Window:
     return Window.partitionBy(F.col("installment_id")).orderBy(*_order())
 
 
+def _next_failure(place: str, *partition: str) -> Column:
+    """``is_approved`` of the next failed row by ``place``, the number in the sequence.
+
+    Rows are sorted backwards, so it is the last one seen so far: a running
+    value, where "the first of all following rows" would scan the rest of the
+    installment again for each row.
+    """
+    backwards = Window.partitionBy(*partition).orderBy(F.col(place).desc())
+    failed = F.when(_failed(), F.col("is_approved"))
+    return F.last(failed, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def _window_values(rows: DataFrame) -> DataFrame:
     w = sequence_window()
-    after = w.rowsBetween(1, Window.unboundedFollowing)
     return rows.withColumns(
         {
             "attempt_n": F.row_number().over(w).cast("int"),
@@ -83,9 +95,8 @@ def _window_values(rows: DataFrame) -> DataFrame:
             "prev_error": F.lag("error_message").over(w),
             "prev_time": F.lag("event_time").over(w),
             "true_next_status": F.lead("is_approved").over(w),
-            "next_status": F.first(F.when(_failed(), F.col("is_approved")), ignorenulls=True).over(after),
         }
-    )
+    ).withColumn("next_status", _next_failure("attempt_n", "installment_id"))
 
 
 def _no_sequence(rows: DataFrame) -> DataFrame:
@@ -95,12 +106,13 @@ def _no_sequence(rows: DataFrame) -> DataFrame:
 
 
 def _split_values(rows: DataFrame) -> DataFrame:
-    """Sequence values of large installments, computed slice by slice."""
-    spark = rows.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = rows.repartitionByRange(parts, F.col("installment_id"), *_order()).withColumn(
-        "_slice", F.spark_partition_id()
-    )
+    """Sequence values of large installments, computed slice by slice.
+
+    The sliced rows are stored before use: planned twice, the range shuffle
+    would sample its boundaries twice, and offsets would not fit their slices.
+    """
+    ranged = rows.repartitionByRange(F.col("installment_id"), *_order()).withColumn("_slice", F.spark_partition_id())
+    ranged = stored_once(ranged, "installment-slices")
     local = Window.partitionBy("installment_id", "_slice").orderBy(*_order())
     sliced = ranged.withColumns(
         {
@@ -109,11 +121,8 @@ def _split_values(rows: DataFrame) -> DataFrame:
             "_lag_err": F.lag("error_message").over(local),
             "_lag_time": F.lag("event_time").over(local),
             "_lead_ok": F.lead("is_approved").over(local),
-            "_next_failed": F.first(F.when(_failed(), F.col("is_approved")), ignorenulls=True).over(
-                local.rowsBetween(1, Window.unboundedFollowing)
-            ),
         }
-    )
+    ).withColumn("_next_failed", _next_failure("_rn", "installment_id", "_slice"))
     key = _order_key()
     bounds = ranged.groupBy("installment_id", "_slice").agg(
         F.count(F.lit(1)).alias("_cnt"),

@@ -36,6 +36,7 @@ from cardpulse.sources import (
     marker_matches,
     output_path,
     source_row_counts,
+    stored_once,
     write_and_reload,
     write_marker,
     write_table,
@@ -49,14 +50,14 @@ CLEAN_SOURCE_MARKER = "payment_events_clean_source"
 CLEANING_RULES_VERSION = 1
 
 
-def ingest_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_payment_events(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Clean and type the attempt log; write it partitioned by event date.
 
     Rows whose timestamp text is present but unparseable are also written,
     unchanged, to a quarantine table. Both writes replace an earlier run's
     output, so a rerun over the same input gives the same tables.
     """
-    d = PaymentData(spark, data_dir)
+    d = PaymentData(spark, data_dir, fmt)
     marker = output_path(spark, data_dir, CLEAN_SOURCE_MARKER)
     # Taken before the scan: if the log changes during the run, the record
     # describes the older files and the next report cleans again.
@@ -65,9 +66,9 @@ def ingest_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     # The quarantine holds a small fraction of rows, so it is written from
     # its own scan of the log (a filter, no shuffle) rather than by keeping
     # the whole parsed log in executor memory and disk for both writes.
-    bad = unparseable_time_rows(d.unspread_events)
+    bad = unparseable_time_rows(d.raw_events)
     write_table(bad, output_path(spark, data_dir, QUARANTINE_TABLE))
-    timed = parse_event_time(cluster_by_event_date(d.unspread_events))
+    timed = parse_event_time(cluster_by_event_date(d.raw_events))
     clean = clean_strings(timed).withColumn("bin", normalize_bin("bin")).select(*CLEAN_EVENT_COLUMNS, "event_date")
     path = output_path(spark, data_dir, CLEAN_EVENTS_TABLE)
     written = write_and_reload(spark, clean, path, partition_by=["event_date"])
@@ -75,43 +76,40 @@ def ingest_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select(*CLEAN_EVENT_COLUMNS, "event_date")
 
 
-def cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_events(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """The cleaned event table, cleaned again only when the raw log changed.
 
     Compares the raw files with the record the last ingest left; on a match
     the stored table is read, otherwise the ingest job runs first.
     """
-    d = PaymentData(spark, data_dir)
+    d = PaymentData(spark, data_dir, fmt)
     marker = output_path(spark, data_dir, CLEAN_SOURCE_MARKER)
     source = file_fingerprint(spark, d.path("payment_events"))
     if marker_matches(spark, marker, CLEANING_RULES_VERSION, source):
         stored = spark.read.parquet(output_path(spark, data_dir, CLEAN_EVENTS_TABLE))
         return stored.select(*CLEAN_EVENT_COLUMNS, "event_date")
-    return ingest_payment_events(spark, data_dir)
+    return ingest_payment_events(spark, data_dir, fmt)
 
 
 def cluster_by_event_date(raw: DataFrame) -> DataFrame:
     """Range-partition the raw log by event day, then attempt id.
 
-    One shuffle that both spreads the work over at least every core and
-    gives each task a contiguous slice of days, so the date-partitioned
+    One shuffle that gives each task a contiguous slice of days, so the date-partitioned
     write produces a few large files per day instead of one small file per
     task and day. The attempt id splits a busy day over several tasks, so no
     day lands in a single task.
     """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    parts = max(cores, raw.rdd.getNumPartitions())
     day_text = F.substring(F.col("event_timestamp"), 1, 10)
-    return raw.repartitionByRange(parts, day_text, F.col("event_id"))
+    return raw.repartitionByRange(day_text, F.col("event_id"))
 
 
-def ingest_card_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = PaymentData(spark, data_dir)
+def ingest_card_bins(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    d = PaymentData(spark, data_dir, fmt)
     return write_and_reload(spark, d.bins, output_path(spark, data_dir, "card_bins"))
 
 
-def ingest_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = PaymentData(spark, data_dir)
+def ingest_loans(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    d = PaymentData(spark, data_dir, fmt)
     return write_and_reload(spark, d.loans, output_path(spark, data_dir, "loans"))
 
 
@@ -143,11 +141,10 @@ def learned_policy(d: PaymentData, min_attempts: int = 1000, knob: float = R.DEF
     rates are measured. Low-approval flags are kept from the given matrix.
     """
     given = d.policy(knob, guardrail)
-    learned = learn_policy(d.enriched_term, d.term, min_attempts)
-    priors = {
-        r["psp"]: (r["prior_rate"], r["traffic_share"])
-        for r in processor_priors(d.term).limit(R.MAX_PROCESSORS + 1).collect()
-    }
+    # Stored, so that routing reads a small table instead of the history.
+    learned = stored_once(learn_policy(d.enriched_term, d.term, min_attempts), "learned-policy")
+    known = F.col("psp").isin([p.psp for p in given.processors])
+    priors = {r["psp"]: (r["prior_rate"], r["traffic_share"]) for r in processor_priors(d.term).where(known).collect()}
     procs = tuple(
         R.ProcessorTerms(
             p.psp,
@@ -193,10 +190,10 @@ def route_with_learned_policy(spark: SparkSession, data_dir: str, min_attempts:
     return parts[0].unionByName(parts[1]).orderBy("policy", "recommended_psp")
 
 
-def cleaned_card_rows(spark: SparkSession, data_dir: str) -> tuple[PaymentData, DataFrame]:
+def cleaned_card_rows(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> tuple[PaymentData, DataFrame]:
     """Card rows of the cleaned table (built first if missing or stale)."""
-    d = PaymentData(spark, data_dir)
-    clean = cleaned_events(spark, data_dir)
+    d = PaymentData(spark, data_dir, fmt)
+    clean = cleaned_events(spark, data_dir, fmt)
     return d, d.card_from(clean)
 
 
@@ -278,18 +275,17 @@ def _grouping_sets(rows: DataFrame, cuts: list[tuple[str, list[str]]]) -> tuple[
 
 
 def cut_counts_in_one_pass(
-    rows: DataFrame, cuts: list[tuple[str, list[str]]], store_at: str
+    rows: DataFrame, cuts: list[tuple[str, list[str]]]
 ) -> dict[str, DataFrame]:
     """Attempts and approvals of several cuts with one scan and one exchange.
 
     The aggregated counts (one row per group of each cut, a small table) are
-    written to ``store_at`` and every cut reads them back, so a report with
+    stored once and every cut reads them back, so a report with
     several sections over the cuts aggregates the events once. Returns one
     DataFrame of (keys, attempts, approvals) per cut.
     """
     agg, gids = _grouping_sets(rows, cuts)
-    spark = rows.sparkSession
-    stored = write_and_reload(spark, agg, store_at)
+    stored = stored_once(agg, "cut-counts")
     return {
         name: stored.where(F.col("_gid") == gid).select(*keys, "attempts", "approvals")
         for (name, keys), gid in zip(cuts, gids)
@@ -318,21 +314,22 @@ def cuts_in_one_pass(term: DataFrame, cuts: list[tuple[str, list[str]]]) -> Data
     return agg.select(section.alias("section"), group_key.alias("group_key"), F.inline(cells))
 
 
-def baseline_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_analysis_report(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """The baseline analysis as one job, in long form.
 
     Sections: source row counts, card and cron shares, headline attempt and
     installment rates, single-key cuts, approval by attempt number and error
     recovery. Columns: section, group_key, metric, value.
     """
-    d = PaymentData(spark, data_dir)
-    clean = cleaned_events(spark, data_dir)
+    d = PaymentData(spark, data_dir, fmt)
+    clean = cleaned_events(spark, data_dir, fmt)
     card = d.card_from(clean)
     term = terminal_attempts(card)
     enriched = enrich_with_bins(term, d.bins)
     outcomes = A.installment_outcomes(term)
-    # One window pass gives both the attempt numbers and the next outcomes.
-    seq = S.sequenced(term)
+    # Two sections read the sequence, so it is worked out once and stored.
+    sequence = S.sequenced(term).select("payment_status", "is_approved", "error_message", *S.SEQUENCE_COLUMNS)
+    seq = stored_once(sequence, "attempt-sequence")
     parts = [
         melt("source_rows", source_row_counts(d.raw_events, d.loans, d.raw_bins), ["source"], ["n"]),
         melt("card_share", A.card_share(clean), [], ["total_rows", "card_rows", "card_pct"]),
@@ -393,7 +390,9 @@ def matrix_from_cells(cells: DataFrame, min_attempts: int) -> DataFrame:
     return per.where(F.col("total_attempts") >= min_attempts).select(*cols)
 
 
-def deep_dive_analysis_report(spark: SparkSession, data_dir: str, min_attempts: int = 1000) -> DataFrame:
+def deep_dive_analysis_report(
+    spark: SparkSession, data_dir: str, min_attempts: int = 1000, fmt: str = "parquet"
+) -> DataFrame:
     """The deep-dive analysis as one job, in long form.
 
     Sections: BIN match rate, processor-by-funding cut and its wide form,
@@ -403,11 +402,11 @@ def deep_dive_analysis_report(spark: SparkSession, data_dir: str, min_attempts:
     The four cuts of enriched attempts share one scan (grouping sets); the
     credit/debit restriction is a filter on the funding key of the groups.
     """
-    d, card = cleaned_card_rows(spark, data_dir)
+    d, card = cleaned_card_rows(spark, data_dir, fmt)
     term = terminal_attempts(card)
     enriched_card = enrich_with_bins(card, d.bins)
     enriched = terminal_attempts(enriched_card)
-    counts = cut_counts_in_one_pass(enriched, DEEP_DIVE_CUTS, output_path(spark, data_dir, "deep_dive_cut_counts"))
+    counts = cut_counts_in_one_pass(enriched, DEEP_DIVE_CUTS)
     proc_funding = _with_ar(counts["approval_by_processor_funding"])
     pivot = A.funding_pivot(proc_funding)
     credit_debit = F.col("card_funding_type").isin("credit", "debit")

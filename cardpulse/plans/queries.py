@@ -220,13 +220,13 @@ def approval_by_processor_cron_funding(spark: SparkSession, data_dir: str) -> Da
 
 def issuer_processor_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return A.issuer_processor_matrix(high_volume_rows(d.enriched_term, DEFAULT_MIN_ATTEMPTS))
+    return A.issuer_processor_matrix(d.enriched_term, DEFAULT_MIN_ATTEMPTS)
 
 
 def best_processor_by_issuer(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     return A.best_processor_by_issuer(
-        high_volume_rows(d.enriched_term, DEFAULT_MIN_ATTEMPTS), d.processor_policy.select("psp", "tie_order")
+        d.enriched_term, d.processor_policy.select("psp", "tie_order"), DEFAULT_MIN_ATTEMPTS
     )
 
 

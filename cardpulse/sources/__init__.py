@@ -26,6 +26,7 @@ from cardpulse.sources.tables import (
     marker_matches,
     output_path,
     shared_work_dir,
+    stored_once,
     write_and_reload,
     write_marker,
     write_table,
@@ -54,6 +55,7 @@ __all__ = [
     "read_transactions",
     "schema_ddl",
     "shared_work_dir",
+    "stored_once",
     "source_row_counts",
     "write_and_reload",
     "write_marker",

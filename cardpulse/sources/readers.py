@@ -107,21 +107,6 @@ def conform(df: DataFrame, schema: Sequence[tuple[str, str]], lenient: bool = Fa
     return df.select(*cols)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Use every core on an input that arrives in too few partitions.
-
-    A Parquet row group cannot be split, so a small file with one row group
-    scans in one task and every projection after it runs single-threaded.
-    Such an input is spread round-robin over the default parallelism; an
-    input of many files (the normal case on a cluster) is left untouched, so
-    it pays no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(
     spark: SparkSession,
     path: str,

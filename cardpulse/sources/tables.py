@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,18 @@ def output_path(spark: SparkSession, data_dir: str, table: str) -> str:
     return f"{shared_work_dir(spark)}/cardpulse/{dataset_key(data_dir)}/{table}"
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared work folder and read back.
+
+    For rows that a plan uses more than once and that must be the same each
+    time. No later run writes to the folder, so results over it stay readable.
+    """
+    spark = df.sparkSession
+    path = f"{shared_work_dir(spark)}/cardpulse/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet at ``path``, replacing an earlier run's output."""
     writer = df.write.mode("overwrite")

@@ -54,6 +54,6 @@ def test_an_interrupted_ingest_is_not_reused(spark, monkeypatch):
     jobs.write_marker(spark, marker, jobs.CLEANING_RULES_VERSION, None)
     calls = []
     ingest = jobs.ingest_payment_events
-    monkeypatch.setattr(jobs, "ingest_payment_events", lambda s, p: calls.append(p) or ingest(s, p))
+    monkeypatch.setattr(jobs, "ingest_payment_events", lambda s, p, fmt: calls.append(p) or ingest(s, p, fmt))
     jobs.cleaned_events(spark, folder).count()
     assert len(calls) == 1
