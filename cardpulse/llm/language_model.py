@@ -304,8 +304,9 @@ def score_texts(docs: DataFrame, model: WordModel, counts: DataFrame) -> DataFra
             for at in range(0, len(batch), 500):
                 ids, found = [], []
                 for doc_id, text in zip(batch["doc_id"][at : at + 500], batch["text"][at : at + 500]):
-                    for part in pieces(text or ""):
-                        own = [n for n in map(names.__getitem__, part.encode("utf-8", "surrogatepass").lower().split()) if n is not None]
+                    for part in (*pieces(text or ""), None):
+                        words = [END] if part is None else part.encode("utf-8", "surrogatepass").lower().split()
+                        own = [n for n in map(names.__getitem__, words) if n is not None]
                         found += own
                         ids += [doc_id] * len(own)
                 yield pd.DataFrame({"doc_id": ids, "name": found})
