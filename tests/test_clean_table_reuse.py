@@ -24,9 +24,9 @@ def test_reuse_until_the_raw_log_changes(spark, monkeypatch):
     calls = []
     ingest = jobs.ingest_payment_events
 
-    def counting_ingest(session, path):
+    def counting_ingest(session, path, fmt):
         calls.append(path)
-        return ingest(session, path)
+        return ingest(session, path, fmt)
 
     monkeypatch.setattr(jobs, "ingest_payment_events", counting_ingest)
 
