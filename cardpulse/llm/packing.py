@@ -8,6 +8,7 @@ and its rest seeds the next sequence, so sequences are full.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -23,38 +24,42 @@ END = 1
 PIECE_SCHEMA = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-class Encoder:
-    """Token ids of texts as packed bytes.
+# How byte-level tokenizers split a text before merging bytes.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
 
-    The byte-level split never joins a word with the space-separated word
-    before it, so each distinct word is encoded once and remembered. Texts with
-    doubled spaces, where this does not hold, are encoded whole.
+def piece_bytes(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The byte strings of a byte-level vocabulary with their ids.
+
+    The file writes printable Latin-1 characters for their own bytes and the
+    characters from 256 on for the other bytes, in order.
     """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = sorted(set(range(256)) - set(printable))
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(map(byte.__getitem__, piece)): i for piece, i in vocabulary.items() if byte.keys() >= set(piece)}
+
 
-    def __init__(self, path: str, limit: int = 1_000_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+class Encoder:
+    """Token ids of texts as packed bytes, under a byte-level BPE tokenizer file.
+
+    The ids of such a file follow the order of its merges, so they serve as the
+    ranks of an encoder that is several times as fast as the file's own library.
+    Special tokens are ordinary text.
+    """
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known, self.limit = {}, limit
+    def __init__(self, path: str):
+        import tiktoken
 
-    def direct(self, parts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, dtype=self.width).tobytes() for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        special = {x["content"] for x in content["added_tokens"]}
+        ranks = piece_bytes({piece: i for piece, i in content["model"]["vocab"].items() if piece not in special})
+        self.width = np.dtype("<u2" if max(ranks.values()) < 1 << 16 else "<u4")
+        self.encoding = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, found: list[str]) -> Iterator[bytes]:
-        end = np.array([END], dtype=self.width).tobytes()
-        words = []
-        for text in found:
-            first, *rest = text.split(" ") if "  " not in text else [text]
-            words.append([first, *[" " + word for word in rest]])
-        if len(self.known) > self.limit:
-            self.known.clear()
-        new = list({word for own in words for word in own} - self.known.keys())
-        self.known.update(zip(new, self.direct(new)))
-        for own in words:
-            yield b"".join([self.known[word] for word in own]) + end
+    def encode(self, text: str) -> bytes:
+        return np.append(self.encoding.encode_to_numpy(text, disallowed_special=()), END).astype(self.width).tobytes()
 
 
 class Neighbours:
@@ -126,8 +131,8 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, shard_bytes: int =
     alone. One row per piece: doc_id, start (ids of the document before it),
     length, ids_crc32 (of the ids as little-endian 32-bit numbers), doc_tokens
     (all ids of the document), sequence_id, and offset in the sequence. Each id
-    is in one piece. ``tokenizer`` is the path of a tokenizer file on every
-    machine. The number of shards follows the size of the texts, so a shard is
+    is in one piece. ``tokenizer`` is the path of a byte-level BPE tokenizer file
+    on every machine. The number of shards follows the size of the texts, so a shard is
     about ``shard_bytes`` of text, or one longer document.
     """
     rows = texts(docs)
@@ -138,9 +143,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, shard_bytes: int =
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(tokenizer)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at : at + 1000]
-                yield part[["doc_id", "shard"]].assign(ids=list(encoder.encode([x or "" for x in part["text"]])))
+            yield batch[["doc_id", "shard"]].assign(ids=[encoder.encode(x or "") for x in batch["text"]])
 
     def packed(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("doc_id", kind="stable")

@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from cardpulse.llm import (
     decontaminate,
@@ -65,7 +66,7 @@ def test_large_group_of_near_copies(spark):
 
 
 def test_token_counts_match_a_unigram_tokenizer(docs, rows):
-    from tokenizers import Tokenizer, models
+    from tokenizers import models
 
     scores = token_counts.piece_scores(VOCABULARY)
     plain = Tokenizer(models.Unigram([("<unk>", -1000.0), *scores.items()], unk_id=0))
@@ -162,8 +163,6 @@ def test_network_slopes():
 def test_packing_is_a_round_trip(docs, rows):
     path = packing.default_tokenizer()
     pieces = packing.pack(docs, path, window=256, shard_bytes=50_000).collect()
-    from tokenizers import Tokenizer
-
     plain = Tokenizer.from_file(path)
     ids = {i: np.array([*plain.encode(t or "", add_special_tokens=False).ids, 1], dtype="<u4") for i, t in rows}
     place = dict.fromkeys(ids, 0)
@@ -179,6 +178,16 @@ def test_packing_is_a_round_trip(docs, rows):
     assert all(n <= 256 and n & (n - 1) == 0 for n in end.values())
 
 
+def test_encoder_gives_the_ids_of_the_tokenizer_file():
+    path = packing.default_tokenizer()
+    encoder, plain = packing.Encoder(path), Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    spaces = "\u00a0x\u2003y \u2028 z\r\n \t end  "
+    for text in ["", " ", "  two  gaps\n\n", "I'll DON'T 's", "<|endoftext|> a", spaces, "漢字 é́ 😀 ²½ \x00", "a" * 5000, "\n" * 5000 + "b"]:
+        found = np.frombuffer(encoder.encode(text), dtype=encoder.width).tolist()
+        assert found == [*plain.encode(text, add_special_tokens=False).ids, packing.END]
+
+
 def test_benchmark_overlaps_allow_changed_words(spark, docs, rows):
     words = dict(rows)[3].split()
     # Made-up leaks: a passage of text 3 with two words changed, and other words.
