@@ -67,10 +67,10 @@ class Neighbours:
 
     def __init__(self, ids: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
         found = [np.unique(x, return_counts=True) for x in ids]
-        terms = np.concatenate([x[0] for x in found]).astype(np.int64)
+        terms = np.concatenate([x[0] for x in found]).astype(np.int32)
         times = np.concatenate([x[1] for x in found]).astype(np.float32)
         self.ends = np.cumsum([len(x[0]) for x in found])
-        docs = np.repeat(np.arange(len(ids)), [len(x[0]) for x in found])
+        docs = np.repeat(np.arange(len(ids), dtype=np.int32), [len(x[0]) for x in found])
         length = np.array([len(x) for x in ids], dtype=np.float32)
         spread = np.bincount(terms)
         rarity = np.log(1 + (len(ids) - spread + 0.5) / (spread + 0.5)).astype(np.float32)
