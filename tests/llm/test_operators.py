@@ -65,6 +65,13 @@ def test_large_group_of_near_copies(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_a_repeated_row_stays_once(spark, rows):
+    text = dict(rows)[20]
+    twice = spark.createDataFrame([(1, text), (1, text), (2, dict(rows)[3]), (3, None), (3, None)], "doc_id long, text string")
+    found = repeated_passages.without_repeats(near_duplicates.without_near_duplicates(twice)).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == [(1, text), (2, dict(rows)[3]), (3, None)]
+
+
 def test_token_counts_match_a_unigram_tokenizer(docs, rows):
     from tokenizers import models
 
