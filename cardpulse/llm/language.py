@@ -132,9 +132,14 @@ def with_known_language(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The documents whose language is clear, all columns kept.
 
     Learns from the ``lang`` of the documents themselves. Texts without a letter
-    and texts whose best language has a share under ``min_score`` go.
+    and texts whose best language has a share under ``min_score`` go. Where no
+    document names its language, none can be ruled out, and all texts with a
+    letter stay.
     """
-    found = language_of(docs.sparkSession, fit_languages(docs))("text")
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_of(docs.sparkSession, model)("text")
     return docs.where(found["score"] >= min_score)
 
 

@@ -211,6 +211,12 @@ def test_languages(spark):
     assert [r.lang_pred for r in language.predict_languages(tried, model).orderBy("doc_id").collect()] == ["de", "en", "und", "und"]
 
 
+def test_texts_stay_where_no_language_is_named(spark):
+    texts = [(1, "the cat"), (2, "12 ² $"), (3, None), (4, ""), (5, "3 漢"), (6, "1\nº")]
+    found = language.with_known_language(spark.createDataFrame([(*x, None) for x in texts], "doc_id long, text string, lang string"))
+    assert sorted(r.doc_id for r in found.collect()) == [1, 5, 6]
+
+
 def test_quality(spark, docs, rows):
     good = [(1000 + i, t) for i, t in rows if t and len(t.split()) > 40 and i < 30]
     bad = [(2000 + i, " ".join(w.upper() + "!!" for w in t.split())) for i, t in good]
