@@ -65,6 +65,34 @@ def test_large_group_of_near_copies(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def brute_force_groups(texts, size=5):
+    """The smallest id that each text reaches over pairs that share 80 % of their runs of words."""
+    sets = [frozenset(zip(*(t.split()[k:] for k in range(size)))) for t in texts]
+    places = {}
+    runs = np.zeros((len(sets), len(set().union(*sets))), dtype=np.float32)
+    for i, found in enumerate(sets):
+        runs[i, [places.setdefault(x, len(places)) for x in found]] = 1
+    shared, n = runs @ runs.T, runs.sum(axis=1)
+    links = 100 * shared >= 80 * (n[:, None] + n - shared)
+    group = np.arange(len(sets))
+    while (lower := np.where(links, group, len(sets)).min(axis=1)).tolist() != group.tolist():
+        group = lower
+    return group.tolist()
+
+
+def test_changed_texts_join_a_large_group(spark):
+    # Made-up pages: 1,000 that differ in two fields, and 40 whose body is changed as well.
+    body, texts = [f"w{k}" for k in range(300)], []
+    for i in range(1040):
+        words = [f"day{i % 30}", *body, f"id{i}"]
+        if i >= 1000:
+            at = 7 * (i - 1000) % 260
+            words[at + 1 : at + 26 + i % 5] = [f"new{i}x{k}" for k in range(25 + i % 5)]
+        texts.append(" ".join(words))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == brute_force_groups(texts)
+
+
 def test_a_repeated_row_stays_once(spark, rows):
     text = dict(rows)[20]
     twice = spark.createDataFrame([(1, text), (1, text), (2, dict(rows)[3]), (3, None), (3, None)], "doc_id long, text string")
