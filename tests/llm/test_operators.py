@@ -93,6 +93,18 @@ def test_changed_texts_join_a_large_group(spark):
     assert [r.component_id for r in found.orderBy("doc_id").collect()] == brute_force_groups(texts)
 
 
+def test_pairs_among_pages_of_one_template(spark):
+    # Made-up pages: 3,000 with one template, too different to be copies; each has one partner that shares part of its own words.
+    template, texts = [f"w{k}" for k in range(200)], []
+    for i in range(3000):
+        own = [f"own{i}x{k}" for k in range(30)]
+        own[:14] = [f"pair{i // 2}x{k}" for k in range(14)]
+        texts.append(" ".join([*template, *own]))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    groups = [r.component_id for r in found.orderBy("doc_id").collect()]
+    assert groups == brute_force_groups(texts) == [i - i % 2 for i in range(3000)]
+
+
 def test_a_repeated_row_stays_once(spark, rows):
     text = dict(rows)[20]
     twice = spark.createDataFrame([(1, text), (1, text), (2, dict(rows)[3]), (3, None), (3, None)], "doc_id long, text string")
