@@ -1,7 +1,7 @@
 """Packing of documents into training sequences, related texts together.
 
-Documents are spread over shards, each with its own BM25 index over token
-ids. The first document of a sequence is the seed: the unused documents of its
+Documents are dealt over shards by rare tokens that they share, so related ones
+meet; each shard has its own BM25 index over token ids. The first document of a sequence is the seed: the unused documents of its
 shard that BM25 ranks nearest fill the window. One that does not fit is cut,
 and its rest seeds the next sequence, so sequences are full.
 """
@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.llm.common import read_documents, texts
+from cardpulse.llm.common import read_documents, saved, texts
 
 END = 1
 PIECE_SCHEMA = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -75,24 +75,16 @@ class Neighbours:
         spread = np.bincount(terms)
         rarity = np.log(1 + (len(ids) - spread + 0.5) / (spread + 0.5)).astype(np.float32)
         weight = rarity[terms] * times * (k1 + 1) / (times + k1 * (1 - b + b * length[docs] / length.mean()))
-        self.terms, self.weight, self.shared = terms, weight, spread > 1
-        order = np.argsort(terms, kind="stable")
-        self.docs, self.by_term = docs[order], weight[order]
-        self.first = np.concatenate([[0], np.cumsum(spread)])
-
-    def nearest(self, doc: int, used: np.ndarray, query_terms: int = 16) -> np.ndarray:
-        """Unused documents that share the seed's weightiest terms, best first."""
-        own = slice(self.ends[doc - 1] if doc else 0, self.ends[doc])
-        terms, weight = self.terms[own], self.weight[own]
-        keep = self.shared[terms]
-        terms = terms[keep][np.argsort(-weight[keep], kind="stable")[:query_terms]]
-        if not len(terms):
-            return terms
-        parts = [slice(self.first[t], self.first[t + 1]) for t in terms]
-        found, place = np.unique(np.concatenate([self.docs[p] for p in parts]), return_inverse=True)
-        scores = np.bincount(place, np.concatenate([self.by_term[p] for p in parts]))
-        free = ~used[found]
-        return found[free][np.argsort(-scores[free], kind="stable")]
+        self.terms, self.weight = terms, weight
+
+    def nearest(self, doc: int, used: np.ndarray) -> np.ndarray:
+        """Unused documents that share terms with the seed, best first."""
+        starts = np.concatenate([[0], self.ends[:-1]])
+        asked = np.zeros(self.terms.max() + 1, dtype=np.float32)
+        asked[self.terms[starts[doc] : self.ends[doc]]] = 1
+        scores = np.add.reduceat(self.weight * asked[self.terms], starts)
+        found = np.nonzero((scores > 0) & ~used)[0]
+        return found[np.argsort(-scores[found], kind="stable")]
 
 
 def pack_shard(ids: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -124,6 +116,43 @@ def pack_shard(ids: list[np.ndarray], window: int) -> Iterator[tuple[int, int, i
                 near = iter(index.nearest(doc, used) if 0 < len(ids[doc]) - start < size else ())
 
 
+def token_order(tokens: DataFrame, width: np.dtype) -> np.ndarray:
+    """Two random orders of all token ids in which rare ones tend to come first.
+
+    The first token of a document in such an order is the same for two documents
+    with a chance that grows with the rare tokens they share. Tokens of a single
+    document come last.
+    """
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1, dtype=np.int64)
+        for batch in batches:
+            for ids in batch["ids"]:
+                found = np.unique(np.frombuffer(ids, dtype=width))
+                if found[-1] >= len(total):
+                    total = np.pad(total, (0, int(found[-1]) + 1 - len(total)))
+                total[found] += 1
+        yield pd.DataFrame({"token": np.nonzero(total)[0], "n": total[total > 0]})
+
+    spread = tokens.select("ids").mapInPandas(counted, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    n = np.zeros(int(spread["token"].max()) + 1 if len(spread) else 1)
+    n[spread["token"]] = spread["n"]
+    weight = np.where(n > 1, np.log((n.max() + 1) / np.maximum(n, 1)), 1e-9)
+    return np.random.default_rng(5).exponential(size=(2, len(n))) / weight
+
+
+def deal(sizes: pd.DataFrame, shard_bytes: int) -> dict[tuple[int, int], tuple[int, int]]:
+    """The first shard and the number of shards of each key: large keys are split, small ones merged."""
+    shards, shard, filled = {}, 0, 0
+    for key, part, size in sorted(zip(sizes["key"], sizes["part"], sizes["size"])):
+        if filled and filled + size > shard_bytes:
+            shard, filled = shard + 1, 0
+        count = max(1, -(-int(size) // shard_bytes))
+        shards[key, part] = shard, count
+        shard, filled = (shard + count, 0) if count > 1 else (shard, filled + size)
+    return shards
+
+
 def pack(docs: DataFrame, tokenizer: str, window: int = 2048, shard_bytes: int = 8_000_000) -> DataFrame:
     """Cut and pack all documents into sequences of ``window`` token ids.
 
@@ -132,18 +161,43 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, shard_bytes: int =
     length, ids_crc32 (of the ids as little-endian 32-bit numbers), doc_tokens
     (all ids of the document), sequence_id, and offset in the sequence. Each id
     is in one piece. ``tokenizer`` is the path of a byte-level BPE tokenizer file
-    on every machine. The number of shards follows the size of the texts, so a shard is
-    about ``shard_bytes`` of text, or one longer document.
+    on every machine. A shard is at most about ``shard_bytes`` of text, or one longer
+    document, and holds documents whose first token in a random order is the same.
     """
-    rows = texts(docs)
-    total = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    shards = 1 + total // shard_bytes
     kind, width = dict(docs.dtypes)["doc_id"], Encoder(tokenizer).width
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(tokenizer)
         for batch in batches:
-            yield batch[["doc_id", "shard"]].assign(ids=[encoder.encode(x or "") for x in batch["text"]])
+            yield batch[["doc_id", "at", "size"]].assign(ids=[encoder.encode(x or "") for x in batch["text"]])
+
+    size, at = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"), F.xxhash64("doc_id", F.lit(5))
+    rows = texts(docs).select("doc_id", at.alias("at"), size.alias("size"), "text")
+    tokens = saved(rows.mapInPandas(encoded, f"doc_id {kind}, at long, size long, ids binary"), "tokens")
+    order = token_order(tokens, width)
+
+    def keys(batch: pd.DataFrame) -> np.ndarray:
+        found = [np.frombuffer(x, dtype=width) for x in batch["ids"]]
+        return np.array([[x[order[0][x].argmin()], x[order[1][x].argmin()]] for x in found], dtype=np.int64).reshape(-1, 2)
+
+    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = keys(batch)
+            yield pd.DataFrame({"key": found[:, 0], "second": found[:, 1], "size": batch["size"]})
+
+    sizes = saved(tokens.select("size", "ids").mapInPandas(keyed, "key long, second long, size long"), "keys")
+    # A key too large for one shard is told apart by its documents' second tokens.
+    large = sizes.groupBy("key").agg(F.sum("size").alias("size")).where(F.col("size") > shard_bytes)
+    large = saved(large.select("key", F.ceil(F.col("size") * 4 / shard_bytes).alias("parts")), "large-keys")
+    parts = {r.key: r.parts for r in large.collect()}
+    part = F.coalesce(F.col("second") % F.col("parts"), F.lit(0)).alias("part")
+    sizes = sizes.join(F.broadcast(large), "key", "left").groupBy("key", part).agg(F.sum("size").alias("size"))
+    shards = deal(sizes.toPandas(), shard_bytes)
+
+    def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shards[key, second % parts.get(key, 1)] for key, second in keys(batch).tolist()]
+            yield batch[["doc_id", "ids"]].assign(shard=[first + at % count for (first, count), at in zip(found, batch["at"])])
 
     def packed(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("doc_id", kind="stable")
@@ -156,8 +210,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, shard_bytes: int =
         found["sequence_id"] += int(group["shard"].iloc[0]) << 32
         return found
 
-    shard = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(shards)).alias("shard")
-    tokens = rows.select("doc_id", shard, "text").mapInPandas(encoded, f"doc_id {kind}, shard long, ids binary")
+    tokens = tokens.select("doc_id", "at", "ids").mapInPandas(dealt, f"doc_id {kind}, ids binary, shard long")
     return tokens.groupBy("shard").applyInPandas(packed, f"doc_id {kind}, {PIECE_SCHEMA}")
 
 

@@ -225,6 +225,22 @@ def test_packing_is_a_round_trip(docs, rows):
     assert all(n <= 256 and n & (n - 1) == 0 for n in end.values())
 
 
+def test_related_texts_are_packed_together(spark):
+    # Made-up texts on 40 subjects, each with words of its own among common ones.
+    rng = np.random.default_rng(1)
+    common, own = [f"{a}{b}" for a in "bdfgklmn" for b in "aeiou"], "quartz violin harbor pepper zebra glacier tariff helium orchid falcon".split()
+    texts = []
+    for i in range(800):
+        subject = [f"{own[i % 40 % 10]} {own[(i % 40 // 10 + i % 40 + 1) % 10]}", f"{(i % 40) * 7919 + 100003}"]
+        texts.append((i, " ".join(rng.permutation([*rng.choice(common, 60), *subject * 10]))))
+    found = packing.pack(spark.createDataFrame(texts, "doc_id long, text string"), packing.default_tokenizer(), 1024, 20_000).collect()
+    sequences = collections.defaultdict(set)
+    for r in found:
+        sequences[r.sequence_id].add(r.doc_id)
+    pairs = [(a % 40, b % 40) for docs in sequences.values() for a in docs for b in docs if a < b]
+    assert sum(a == b for a, b in pairs) > 0.3 * len(pairs)
+
+
 def test_encoder_gives_the_ids_of_the_tokenizer_file():
     path = packing.default_tokenizer()
     encoder, plain = packing.Encoder(path), Tokenizer.from_file(path)
