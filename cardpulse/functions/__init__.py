@@ -3,6 +3,7 @@
 from cardpulse.functions.declines import (
     HARD_DECLINE_CLASS_OF,
     HARD_DECLINE_PATTERNS,
+    contains_any,
     hard_decline_classes,
     is_hard_decline,
 )
@@ -27,6 +28,7 @@ __all__ = [
     "amount_tier",
     "clean_text",
     "coarse_tier",
+    "contains_any",
     "hard_decline_classes",
     "hour_bucket",
     "is_approved",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardpulse.functions import clean_text, hard_decline_classes, is_hard_decline, ratio
+from cardpulse.functions import clean_text, hard_decline_classes, is_hard_decline, normalize_bin, ratio
 from cardpulse.functions.timeparse import has_fraction, parse_utc_time, time_text
 from cardpulse.operators.prepare import clean_events, is_small, lookup_join, with_cron_flags
 from cardpulse.operators.routing import MATRIX_BROADCAST_ROW_LIMIT, Policy
@@ -255,8 +255,20 @@ def channel_switch_candidates(term: DataFrame, failures: int = 2, gateway: str =
     return nth_failure(term, gateway, failures)
 
 
-def data_quality_profile(raw: DataFrame) -> DataFrame:
-    """Known defects of the raw attempt log as (check, subject, n) rows."""
+def bin_table_defects(raw_bins: DataFrame) -> DataFrame:
+    """BINs whose rows name several issuers, and rows with an uncleaned funding type."""
+    name, funding = clean_text("card_bank_normalized"), F.col("card_funding_type")
+    per_bin = raw_bins.groupBy(normalize_bin("card_bin").alias("card_bin")).agg(F.min(name).alias("_a"), F.max(name).alias("_b"))
+    conflicts = per_bin.where(F.col("card_bin").isNotNull()).agg(F.count_if(F.col("_a") != F.col("_b")).alias("n"))
+    uncleaned = raw_bins.agg(F.count_if(funding != clean_text("card_funding_type")).alias("n"))
+    check = F.lit("card_bins").alias("check")
+    return conflicts.select(check, F.lit("conflicting_issuer").alias("subject"), "n").union(
+        uncleaned.select(check, F.lit("funding_not_normalized").alias("subject"), "n")
+    )
+
+
+def data_quality_profile(raw: DataFrame, raw_bins: DataFrame) -> DataFrame:
+    """Known defects of the raw attempt log and the BIN table as (check, subject, n) rows."""
     clean = clean_events(raw)
     text = time_text(F.col("event_timestamp"))
     parsed = parse_utc_time(F.col("event_timestamp"))
@@ -314,7 +326,7 @@ def data_quality_profile(raw: DataFrame) -> DataFrame:
         ).alias("subject"),
         "n",
     )
-    out = stacked.unionByName(spellings).unionByName(missing).unionByName(perfect)
+    out = stacked.unionByName(spellings).unionByName(missing).unionByName(perfect).unionByName(bin_table_defects(raw_bins))
     return out.where(F.col("n") > 0).select("check", "subject", F.col("n").cast("bigint").alias("n")).orderBy("check", "subject")
 
 

@@ -642,6 +642,10 @@ DATA_QUALITY_PROFILE_SQL = _with(
     " UNION ALL SELECT 'perfect_cell', coalesce(payment_processor, 'null') || '|' || CASE WHEN is_cron_gateway "
     "THEN 'true' ELSE 'false' END, n FROM (SELECT payment_processor, is_cron_gateway, count(*) AS n, sum(is_approved) AS ok "
     "FROM term GROUP BY 1, 2) WHERE ok = n"
+    " UNION ALL SELECT 'card_bins', 'conflicting_issuer', count(*) FROM (SELECT card_bin FROM bins WHERE card_bin IS NOT NULL "
+    f"GROUP BY card_bin HAVING count(DISTINCT {_clean('issuer')}) > 1)"
+    f" UNION ALL SELECT 'card_bins', 'funding_not_normalized', count_if({_clean('card_funding_type')} IS NOT NULL "
+    f"AND card_funding_type <> {_clean('card_funding_type')}) FROM card_bins"
     ") WHERE n > 0"
 )
 
@@ -655,6 +659,101 @@ BIN_CONFLICTS_SQL = _with(
     "LEFT JOIN (SELECT bin, count(*) AS n FROM card WHERE bin IS NOT NULL GROUP BY bin) AS a ON a.bin = r.card_bin"
 )
 
+# ---- installments: every attempt once, whatever the exports repeat -----------------
+
+_ONCE = (
+    BASE_CTES.strip()
+    + """,
+once AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id) AS copy FROM term) WHERE copy = 1),
+placed AS (
+  SELECT *, row_number() OVER w AS place, count(*) OVER (PARTITION BY installment_id) AS attempts
+  FROM once WHERE installment_id IS NOT NULL
+  WINDOW w AS (PARTITION BY installment_id ORDER BY event_time ASC NULLS LAST, event_id ASC)
+)
+"""
+)
+_COLLECTED = "(SELECT installment_id FROM placed WHERE is_approved = 1)"
+MERGE_EVENT_EXPORTS_SQL = _with(
+    "SELECT DISTINCT event_id, installment_id, event_time, hour_utc, payment_status, payment_processor, payment_type, "
+    "payment_method, collection_gateway, error_message, error_code, installment_amount, bin FROM clean"
+)
+RETRY_STATE_STREAM_SQL = (
+    f"WITH {_ONCE} SELECT installment_id, CAST(attempts AS BIGINT) AS attempts, installment_id IN {_COLLECTED} AS collected, "
+    "error_message AS last_error, payment_processor AS last_psp, event_time AS last_event_time FROM placed WHERE place = attempts"
+)
+REPEAT_COLLECTIONS_SQL = (
+    f"WITH {_ONCE} SELECT installment_id, CAST(count(*) AS BIGINT) AS charges, "
+    "list(event_id ORDER BY place) FILTER (WHERE nth > 1) AS refund_events, "
+    "CAST(coalesce(sum(installment_amount) FILTER (WHERE nth > 1), 0) AS DECIMAL(38,2)) AS refund_amount, "
+    "CAST(count(DISTINCT payment_processor) AS BIGINT) AS processors FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY installment_id ORDER BY place) AS nth FROM placed WHERE is_approved = 1) "
+    "GROUP BY installment_id HAVING count(*) > 1"
+)
+DECLINE_PATTERN_AUDIT_SQL = (
+    f"WITH {_ONCE}, failures AS ("
+    "SELECT o.error_message, p.place IS NOT NULL AND p.place < p.attempts AS retried, EXISTS (SELECT 1 FROM placed a "
+    "WHERE a.installment_id = p.installment_id AND a.place > p.place AND a.is_approved = 1) AS recovered "
+    "FROM once o LEFT JOIN placed p ON p.event_id = o.event_id WHERE o.payment_status = 'failed') "
+    + " UNION ALL ".join(
+        f"SELECT {_q(name)} AS pattern, CAST(count(*) AS BIGINT) AS failures, CAST(count_if(retried) AS BIGINT) AS retried, "
+        f"CAST(count_if(recovered) AS BIGINT) AS recovered, {_ratio('count_if(recovered)', 'count_if(retried)')} AS recovery_rate "
+        f"FROM failures WHERE {test}"
+        for name, test in [(p, _contains_any("error_message", [p])) for p in HARD_DECLINE_PATTERNS]
+        + [("none", f"NOT {_hard('error_message')}")]
+    )
+)
+NEXT_ATTEMPT_PLAN_SQL = (
+    f"WITH {_ONCE},\nnamed AS (SELECT card_bin, max({_clean('issuer')}) AS issuer FROM bins GROUP BY card_bin "
+    f"HAVING count(DISTINCT {_clean('issuer')}) = 1),\n"
+    "next_charge AS (SELECT installment_id AS tx_id, installment_amount AS amount, n.issuer, NULL AS funding_type, "
+    "collection_gateway AS gateway, false AS is_cron, error_message, attempts + 1 AS attempt_number "
+    f"FROM placed LEFT JOIN named n ON n.card_bin = bin WHERE place = attempts AND installment_id NOT IN {_COLLECTED}),\n"
+    + _routing_ctes("next_charge", 0.5, 0.10).strip()
+    + "\nSELECT d.tx_id AS installment_id, n.attempt_number, n.issuer, d.recommended_psp, d.fallback_psps, d.max_attempts, "
+    "d.stop_reason, d.expected_ar, CAST(d.amount AS DOUBLE) * d.expected_cost_pct AS fee_if_approved "
+    "FROM decisions d JOIN ntx n ON n.tx_id = d.tx_id"
+)
+ROUTING_BACKTEST_SQL = (
+    "WITH "
+    + BASE_CTES.strip()
+    + ",\ntried AS (SELECT row_number() OVER () AS rk, s.*, b.issuer, b.card_funding_type FROM seq s "
+    "LEFT JOIN bins b ON s.bin = b.card_bin WHERE s.attempt_n IS NOT NULL),\n"
+    + _routing_ctes(
+        "(SELECT rk AS tx_id, installment_amount AS amount, issuer, card_funding_type AS funding_type, collection_gateway AS gateway, "
+        "false AS is_cron, prev_error AS error_message, attempt_n AS attempt_number FROM tried)", 0.5, 0.10
+    ).strip()
+    + ",\nbeside AS (SELECT n.issuer, d.recommended_psp, t.is_approved, t.installment_amount, "
+    "coalesce(t.payment_processor = d.recommended_psp, false) AS f "
+    "FROM decisions d JOIN tried t ON t.rk = d.tx_id JOIN ntx n ON n.tx_id = d.tx_id)\n"
+    "SELECT issuer, recommended_psp, CAST(count(*) AS BIGINT) AS attempts, CAST(count_if(f) AS BIGINT) AS followed, "
+    "avg(is_approved) FILTER (WHERE f) AS followed_rate, avg(is_approved) FILTER (WHERE NOT f) AS other_rate, "
+    "100.0 * (avg(is_approved) FILTER (WHERE f) - avg(is_approved) FILTER (WHERE NOT f)) AS gain_pts, "
+    "CAST(coalesce(sum(installment_amount) FILTER (WHERE NOT f AND is_approved = 1), 0) AS DECIMAL(38,2)) AS other_collected "
+    "FROM beside GROUP BY issuer, recommended_psp"
+)
+
+
+def _alerts_per_day(statement: str, day: str, fired: str) -> str:
+    return f"(SELECT CAST({day} AS DATE) AS day, count(*) AS n FROM ({statement}) WHERE {fired} GROUP BY 1)"
+
+
+DAILY_OPERATOR_DASHBOARD_SQL = _with(
+    "SELECT d.*, CAST(coalesce(w.wasted_retries, 0) AS BIGINT) AS wasted_retries, c.drop_pts AS cron_drop_pts, "
+    "CAST(coalesce(r.n, 0) AS BIGINT) AS rate_alerts, CAST(coalesce(i.n, 0) AS BIGINT) AS issuer_alerts, "
+    "CAST(coalesce(v.n, 0) AS BIGINT) AS concentration_alerts, CAST(coalesce(h.n, 0) AS BIGINT) AS surge_alerts FROM ("
+    "SELECT event_date AS day, CAST(count(*) AS BIGINT) AS attempts, CAST(count(DISTINCT installment_id) AS BIGINT) AS installments, "
+    "CAST(count(DISTINCT installment_id) FILTER (WHERE is_approved = 1) AS BIGINT) AS collected, "
+    f"{_ratio('count(DISTINCT installment_id) FILTER (WHERE is_approved = 1)', 'count(DISTINCT installment_id)')} AS installment_rate, "
+    f"CAST(count_if({_hard('error_message')}) AS BIGINT) AS hard_declines, "
+    f"{_ratio(chr(39).join(['count_if(payment_processor = ', 'psp-c', ')']), 'count(*)')} AS psp_c_share "
+    "FROM term WHERE event_time IS NOT NULL GROUP BY 1) d "
+    f"LEFT JOIN ({RETRY_WASTE_SQL}) w ON w.day = d.day LEFT JOIN ({CRON_COLLECTION_TREND_SQL}) c ON c.day = d.day "
+    f"LEFT JOIN {_alerts_per_day(PROCESSOR_RATE_ALERTS_SQL, 'window_start', 'alert')} r ON r.day = d.day "
+    f"LEFT JOIN {_alerts_per_day(ISSUER_RATE_ANOMALIES_SQL, 'day', 'anomaly')} i ON i.day = d.day "
+    f"LEFT JOIN {_alerts_per_day(VOLUME_SHARE_ALERTS_SQL, 'window_start', 'over_90')} v ON v.day = d.day "
+    f"LEFT JOIN {_alerts_per_day(HARD_DECLINE_SURGE_SQL, 'window_start', 'alert')} h ON h.day = d.day"
+)
+
 # ---- streams: the batch result cut at the final watermark ------------------------
 
 _CUTOFF = "(SELECT max(event_time) - INTERVAL 2 HOUR FROM clean)"
@@ -746,4 +845,11 @@ ORACLE_SQL = {
     "route_stream": ROUTE_STREAM_SQL,
     "delta_margin_stream": DELTA_MARGIN_STREAM_SQL,
     "rate_refresh_stream": RATE_REFRESH_STREAM_SQL,
+    "merge_event_exports": MERGE_EVENT_EXPORTS_SQL,
+    "retry_state_stream": RETRY_STATE_STREAM_SQL,
+    "repeat_collections": REPEAT_COLLECTIONS_SQL,
+    "decline_pattern_audit": DECLINE_PATTERN_AUDIT_SQL,
+    "next_attempt_plan": NEXT_ATTEMPT_PLAN_SQL,
+    "routing_backtest": ROUTING_BACKTEST_SQL,
+    "daily_operator_dashboard": DAILY_OPERATOR_DASHBOARD_SQL,
 }

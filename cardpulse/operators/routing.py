@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.functions import HARD_DECLINE_PATTERNS, is_hard_decline, transaction_is_cron
+from cardpulse.functions import HARD_DECLINE_PATTERNS, is_hard_decline, ratio, transaction_is_cron
 from cardpulse.functions.text import clean_text
 from cardpulse.operators.prepare import lookup_join
 
@@ -150,8 +150,11 @@ def fold_matrix(matrix: DataFrame) -> DataFrame:
     )
 
 
-def normalize_transactions(tx: DataFrame) -> DataFrame:
-    """Trim and lower-case issuer and error, fill defaults, derive cron."""
+def normalize_transactions(tx: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Trim and lower-case issuer and error, fill defaults, derive cron.
+
+    ``keep`` names further columns to carry along unchanged.
+    """
     return tx.select(
         "tx_id",
         "amount",
@@ -161,6 +164,7 @@ def normalize_transactions(tx: DataFrame) -> DataFrame:
         transaction_is_cron(F.col("is_cron"), F.col("gateway")).alias("is_cron"),
         clean_text("error_message").alias("error_message"),
         F.coalesce(F.col("attempt_number"), F.lit(1)).cast("int").alias("attempt_number"),
+        *keep,
     )
 
 
@@ -303,9 +307,9 @@ DECISION_COLUMNS = [
 ]
 
 
-def routed_frame(tx: DataFrame, policy: Policy) -> DataFrame:
+def routed_frame(tx: DataFrame, policy: Policy, keep: Sequence[str] = ()) -> DataFrame:
     """Normalized transactions with every routing step as columns."""
-    norm = attach_issuer_terms(normalize_transactions(tx), policy)
+    norm = attach_issuer_terms(normalize_transactions(tx, keep), policy)
     return route_columns(
         norm, policy.candidates(), F.lit(float(policy.knob)), F.lit(float(policy.guardrail)), policy.hard_decline_patterns
     )
@@ -479,18 +483,14 @@ def _scenario_rows(scenarios: DataFrame) -> list:
     return rows
 
 
-def policy_sweep(tx: DataFrame, policy: Policy, scenarios: DataFrame) -> DataFrame:
-    """Route the whole table under every scenario; totals per chosen processor.
+def routing_groups(tx: DataFrame, policy: Policy) -> DataFrame:
+    """Transactions counted by all that their routing depends on.
 
     A decision depends only on the issuer's matrix entry, the cron flag and
     the stop gates, none of which a scenario changes. So transactions are
-    first aggregated (map-side) to one row per routing key, and only those
-    rows -- bounded by the size of the fixed matrix, not by the data -- are
-    expanded over the scenarios and routed. The scenario table lists
-    the cases to compare and does not grow with the traffic; it enters the plan as one JSON literal that the
-    optimizer folds into a single constant array.
+    aggregated (map-side) to one row per routing key, and only those rows --
+    bounded by the size of the fixed matrix, not by the data -- are routed.
     """
-    rows = _scenario_rows(scenarios)
     norm = normalize_transactions(tx)
     folded = fold_matrix(policy.matrix)
     keyed = lookup_join(norm, folded, "issuer", "issuer_key", row_limit=MATRIX_BROADCAST_ROW_LIMIT)
@@ -503,15 +503,31 @@ def policy_sweep(tx: DataFrame, policy: Policy, scenarios: DataFrame) -> DataFra
         F.sum("amount").alias("amount_sum"),
     )
     groups = lookup_join(groups, folded.withColumnRenamed("issuer_key", "_mk"), "issuer_key", "_mk",
-                         row_limit=MATRIX_BROADCAST_ROW_LIMIT).drop("_mk").withColumn(
-        "_low", F.coalesce(F.col("_low"), F.lit(False))
+                         row_limit=MATRIX_BROADCAST_ROW_LIMIT).drop("_mk")
+    # The stop gates were decided before aggregation and are passed through.
+    return groups.withColumns(
+        {
+            "_low": F.coalesce(F.col("_low"), F.lit(False)),
+            "is_hard_decline": F.col("stop_kind").eqNullSafe(F.lit("hard")),
+            "is_capped": F.col("stop_kind").eqNullSafe(F.lit("cap")),
+            "error_message": F.lit(None).cast("string"),
+            "attempt_number": F.lit(None).cast("int"),
+        }
     )
-    scen = F.from_json(F.lit(json.dumps([_scenario_terms(r) for r in rows])), SCENARIO_TYPE)
-    expanded = groups.select("*", F.inline(scen))
-    base = policy.candidates()
+
+
+def route_scenarios(groups: DataFrame, policy: Policy, scenarios: DataFrame) -> DataFrame:
+    """Routing groups under every scenario: one row per scenario and group.
+
+    The scenario table lists the cases to compare and does not grow with the
+    traffic; it enters the plan as one JSON literal that the optimizer folds
+    into a single constant array.
+    """
+    terms = [_scenario_terms(r) for r in _scenario_rows(scenarios)]
+    expanded = groups.select("*", F.inline(F.from_json(F.lit(json.dumps(terms)), SCENARIO_TYPE)))
     cands = F.filter(
         F.transform(
-            base,
+            policy.candidates(),
             lambda c: c.withField(
                 "fee",
                 c["fee"] + F.when(c["psp"] == F.col("s_fee_psp"), F.col("s_fee_delta")).otherwise(F.lit(0.0)),
@@ -519,19 +535,85 @@ def policy_sweep(tx: DataFrame, policy: Policy, scenarios: DataFrame) -> DataFra
         ),
         lambda c: F.col("s_outage").isNull() | (c["psp"] != F.col("s_outage")),
     )
-    # The stop gates were decided before aggregation and are passed through.
-    staged = expanded.withColumns(
-        {
-            "is_hard_decline": F.col("stop_kind").eqNullSafe(F.lit("hard")),
-            "is_capped": F.col("stop_kind").eqNullSafe(F.lit("cap")),
-            "error_message": F.lit(None).cast("string"),
-            "attempt_number": F.lit(None).cast("int"),
-        }
-    )
-    routed = route_columns(staged, cands, F.col("s_knob"), F.col("s_guardrail"), policy.hard_decline_patterns)
+    return route_columns(expanded, cands, F.col("s_knob"), F.col("s_guardrail"), policy.hard_decline_patterns)
+
+
+def policy_sweep(tx: DataFrame, policy: Policy, scenarios: DataFrame) -> DataFrame:
+    """Route the whole table under every scenario; totals per chosen processor."""
+    routed = route_scenarios(routing_groups(tx, policy), policy, scenarios)
     out = routed.groupBy("scenario_id", "recommended_psp").agg(
         F.sum("transactions").alias("transactions"),
         F.coalesce(F.sum("amount_sum"), F.lit(0)).cast("decimal(38,2)").alias("total_amount"),
         F.sum(F.col("amount_sum").cast("double") * F.col("expected_cost_pct")).alias("fee_if_approved"),
     )
     return out.orderBy("scenario_id", "recommended_psp")
+
+
+def _chosen_rate() -> Column:
+    """The approval rate that scoring used for the recommended processor."""
+    return F.get(F.filter(F.col("_ranked"), lambda r: r["psp"] == F.col("recommended_psp")), 0)["ar_score"]
+
+
+def scenario_impact(tx: DataFrame, policy: Policy, scenarios: DataFrame) -> DataFrame:
+    """What each scenario changes against ``policy`` as it stands.
+
+    Per scenario: transactions that go to another processor, and the change in
+    expected collections and in fees. Stopped transactions are stopped under
+    every scenario and add nothing. Both decisions are taken per routing group,
+    so the transactions are read once however many scenarios there are.
+    """
+    groups = routing_groups(tx, policy)
+    now = route_columns(
+        groups, policy.candidates(), F.lit(float(policy.knob)), F.lit(float(policy.guardrail)), policy.hard_decline_patterns
+    )
+    now = now.select(
+        *groups.columns,
+        F.col("recommended_psp").alias("psp_now"),
+        F.col("expected_cost_pct").alias("cost_now"),
+        _chosen_rate().alias("rate_now"),
+    )
+    routed = route_scenarios(now, policy, scenarios).where(F.col("stop_kind").isNull())
+    amount = F.coalesce(F.col("amount_sum"), F.lit(0)).cast("double")
+    changes = routed.groupBy("scenario_id").agg(
+        F.sum(F.when(F.col("recommended_psp") != F.col("psp_now"), F.col("transactions")).otherwise(0)).alias("rerouted"),
+        F.round(F.sum(amount * (_chosen_rate() - F.col("rate_now"))), 2).alias("collected_change"),
+        F.round(F.sum(amount * (F.col("expected_cost_pct") - F.col("cost_now"))), 2).alias("fee_change"),
+    )
+    out = scenarios.select("scenario_id").join(changes, "scenario_id", "left")
+    return out.fillna(0, ["rerouted", "collected_change", "fee_change"]).orderBy("scenario_id")
+
+
+OUTCOME_COLUMNS = ("payment_processor", "is_approved")
+
+
+def backtest_decisions(attempts: DataFrame, policy: Policy) -> DataFrame:
+    """The decision for each past attempt beside what was done and what came of it.
+
+    ``attempts`` are transactions that carry ``OUTCOME_COLUMNS``. A processor
+    that is not known did not follow the router.
+    """
+    routed = routed_frame(attempts, policy, keep=OUTCOME_COLUMNS)
+    followed = F.coalesce(F.col("payment_processor") == F.col("recommended_psp"), F.lit(False))
+    return routed.select(*DECISION_COLUMNS, "issuer", "amount", *OUTCOME_COLUMNS, followed.alias("followed_router"))
+
+
+def backtest_gain(decisions: DataFrame) -> DataFrame:
+    """Approval of attempts that went where the router would send them, against the others.
+
+    One row per issuer and recommended processor, 'none' for attempts that the
+    router would have stopped: what those collected is in ``other_collected``.
+    """
+    followed, approved = F.col("followed_router"), F.col("is_approved") == 1
+    per = decisions.groupBy("issuer", "recommended_psp").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(followed).alias("followed"),
+        F.count_if(followed & approved).alias("_ok"),
+        F.count_if(~followed & approved).alias("_other_ok"),
+        F.coalesce(F.sum(F.when(~followed & approved, F.col("amount"))), F.lit(0)).cast("decimal(38,2)").alias("other_collected"),
+    )
+    others = F.col("attempts") - F.col("followed")
+    per = per.withColumns({"followed_rate": ratio(F.col("_ok"), F.col("followed")), "other_rate": ratio(F.col("_other_ok"), others)})
+    per = per.withColumn("gain_pts", F.lit(100.0) * (F.col("followed_rate") - F.col("other_rate")))
+    return per.select(
+        "issuer", "recommended_psp", "attempts", "followed", "followed_rate", "other_rate", "gain_pts", "other_collected"
+    ).orderBy(F.col("issuer").asc_nulls_last(), "recommended_psp")

@@ -61,7 +61,7 @@ def _order() -> list[Column]:
     return [F.col("event_time").asc_nulls_last(), F.col("event_id").asc()]
 
 
-def _order_key() -> Column:
+def order_key() -> Column:
     """Sequence order as one comparable value (nulls last, then event id)."""
     return F.struct(F.col("event_time").isNull(), F.col("event_time"), F.col("event_id"))
 
@@ -123,7 +123,7 @@ def _split_values(rows: DataFrame) -> DataFrame:
             "_lead_ok": F.lead("is_approved").over(local),
         }
     ).withColumn("_next_failed", _next_failure("_rn", "installment_id", "_slice"))
-    key = _order_key()
+    key = order_key()
     bounds = ranged.groupBy("installment_id", "_slice").agg(
         F.count(F.lit(1)).alias("_cnt"),
         F.max_by("payment_processor", key).alias("_last_psp"),
@@ -300,7 +300,7 @@ def installment_time_to_collect(term: DataFrame) -> DataFrame:
     One row per gateway and bucket with the installment count and its share
     of the gateway's collected installments.
     """
-    key = _order_key()
+    key = order_key()
     approved = F.col("is_approved") == 1
     per = (
         term.where(_has_installment())
@@ -375,8 +375,13 @@ def with_previous_error(term: DataFrame, hot_rows: int = HOT_INSTALLMENT_ROWS) -
     return sequenced(term, hot_rows).select(*term.columns, "attempt_n", "prev_error")
 
 
-def transactions_from_events(term: DataFrame, bins: DataFrame, hot_rows: int = HOT_INSTALLMENT_ROWS) -> DataFrame:
-    """Each numbered terminal card attempt as a routing transaction."""
+def transactions_from_events(
+    term: DataFrame, bins: DataFrame, hot_rows: int = HOT_INSTALLMENT_ROWS, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Each numbered terminal card attempt as a routing transaction.
+
+    ``keep`` names columns of the attempt that the transaction carries along.
+    """
     numbered = with_previous_error(term.where(_has_installment()), hot_rows)
     enriched = enrich_with_bins(numbered, bins)
     return enriched.select(
@@ -388,6 +393,7 @@ def transactions_from_events(term: DataFrame, bins: DataFrame, hot_rows: int = H
         F.lit(False).alias("is_cron"),
         F.col("prev_error").alias("error_message"),
         F.col("attempt_n").alias("attempt_number"),
+        *keep,
     )
 
 

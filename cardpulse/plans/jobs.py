@@ -13,12 +13,16 @@ a new export, a changed file or a change of rules always triggers a rebuild.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.operators import approval as A
 from cardpulse.operators import routing as R
 from cardpulse.operators import sequences as S
+from cardpulse.operators.installments import next_attempt_plan
 from cardpulse.operators.learning import learn_policy, processor_priors
 from cardpulse.operators.prepare import (
     CLEAN_EVENT_COLUMNS,
@@ -29,6 +33,7 @@ from cardpulse.operators.prepare import (
     terminal_attempts,
     unparseable_time_rows,
 )
+from cardpulse.operators.scoring import DEFAULT_CUTOFF, ProcessorScores, charges, score_quality
 from cardpulse.functions import normalize_bin
 from cardpulse.plans.data import PaymentData
 from cardpulse.sources import (
@@ -190,6 +195,45 @@ def route_with_learned_policy(spark: SparkSession, data_dir: str, min_attempts:
     return parts[0].unionByName(parts[1]).orderBy("policy", "recommended_psp")
 
 
+def learned_processor_scores(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Score all processors for the attempts from ``cutoff`` on by what was learned before it.
+
+    A run has a folder of its own, ``processor_scores-<id>``: ``scores``, the fitted
+    ``model`` for later scoring (``ProcessorScores.load``), and ``quality``, its
+    error beside that of past approval rates.
+    """
+    d = PaymentData(spark, data_dir)
+    rows = stored_once(charges(d.term), "charges")
+    past, later = rows.where(F.col("event_time") < F.lit(cutoff)), rows.where(F.col("event_time") >= F.lit(cutoff))
+    run = output_path(spark, data_dir, f"processor_scores-{uuid.uuid4().hex}")
+    learned = ProcessorScores.learn(past)
+    learned.save(f"{run}/model")
+    scores = write_and_reload(spark, learned.score(later, d.policy()), f"{run}/scores")
+    write_table(score_quality(scores, past, later), f"{run}/quality")
+    return scores
+
+
+def plan_next_attempts(
+    spark: SparkSession, data_dir: str, knob: float = R.DEFAULT_KNOB, guardrail: float = R.DEFAULT_GUARDRAIL
+) -> DataFrame:
+    """Decide the next charge of each unpaid installment and write the plan table."""
+    R.check_dials(knob, guardrail)
+    d = PaymentData(spark, data_dir)
+    plan = next_attempt_plan(d.term, d.bins, d.policy(knob, guardrail))
+    return write_and_reload(spark, plan, output_path(spark, data_dir, "next_attempt_plan"))
+
+
+def routing_backtest(
+    spark: SparkSession, data_dir: str, knob: float = R.DEFAULT_KNOB, guardrail: float = R.DEFAULT_GUARDRAIL
+) -> DataFrame:
+    """Decide every past attempt anew, store each decision beside its outcome, and compare."""
+    R.check_dials(knob, guardrail)
+    d = PaymentData(spark, data_dir)
+    attempts = S.transactions_from_events(d.term, d.bins, keep=R.OUTCOME_COLUMNS)
+    decisions = R.backtest_decisions(attempts, d.policy(knob, guardrail))
+    return R.backtest_gain(write_and_reload(spark, decisions, output_path(spark, data_dir, "backtest_decisions")))
+
+
 def cleaned_card_rows(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> tuple[PaymentData, DataFrame]:
     """Card rows of the cleaned table (built first if missing or stale)."""
     d = PaymentData(spark, data_dir, fmt)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.operators import approval as A
+from cardpulse.operators import installments as I
 from cardpulse.operators import monitors as M
 from cardpulse.operators import routing as R
 from cardpulse.operators import sequences as S
@@ -21,7 +22,7 @@ from cardpulse.operators.prepare import (
     high_volume_issuer_attempts as high_volume_rows,
     parse_event_time as add_event_time,
 )
-from cardpulse.plans import jobs
+from cardpulse.plans import dashboard, event_table, jobs
 from cardpulse.plans.data import PaymentData
 from cardpulse.sources import source_row_counts as count_sources
 
@@ -47,6 +48,10 @@ def ingest_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingest_loans(spark, data_dir)
 
 
+def merge_event_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return event_table.merge_event_exports(spark, data_dir).select(*CLEAN_EVENT_COLUMNS)
+
+
 def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     return count_sources(d.raw_events, d.loans, d.raw_bins)
@@ -378,6 +383,34 @@ def replay_routing_on_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.replay_routing_on_events(spark, data_dir)
 
 
+def scenario_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return R.scenario_impact(d.transactions, d.policy(), d.scenarios)
+
+
+def routing_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.routing_backtest(spark, data_dir)
+
+
+def learned_processor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.learned_processor_scores(spark, data_dir)
+
+
+# ---- installments --------------------------------------------------------------
+
+
+def next_attempt_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.plan_next_attempts(spark, data_dir)
+
+
+def repeat_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.repeat_collections(_data(spark, data_dir).term)
+
+
+def decline_pattern_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.decline_pattern_audit(_data(spark, data_dir).term)
+
+
 # ---- monitors ----------------------------------------------------------------
 
 
@@ -427,7 +460,8 @@ def channel_switch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.data_quality_profile(_data(spark, data_dir).raw_events)
+    d = _data(spark, data_dir)
+    return M.data_quality_profile(d.raw_events, d.raw_bins)
 
 
 def bin_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,6 +469,10 @@ def bin_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.bin_conflicts(d.bins, d.card)
 
 
+def daily_operator_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.daily_operator_dashboard(spark, data_dir)
+
+
 # ---- reports -----------------------------------------------------------------
 
 
@@ -472,3 +510,8 @@ def rate_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return rate_refresh_stream_job(spark, data_dir)
 
+
+def retry_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardpulse.streaming import retry_state_job
+
+    return retry_state_job(spark, data_dir)

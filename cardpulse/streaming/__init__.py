@@ -1,5 +1,6 @@
 """Streaming jobs: routing and hourly monitors over arriving files."""
 
+from cardpulse.streaming.retry_state import read_retry_state, retry_state_job, start_retry_state
 from cardpulse.streaming.streams import (
     delta_margin_stream_job,
     hourly_alerts,
@@ -10,6 +11,7 @@ from cardpulse.streaming.streams import (
     route_stream,
     route_stream_job,
     run_stream,
+    start_stream,
 )
 
 __all__ = [
@@ -18,8 +20,12 @@ __all__ = [
     "hourly_alerts_stream_job",
     "rate_refresh",
     "rate_refresh_stream_job",
+    "read_retry_state",
     "read_stream",
+    "retry_state_job",
     "route_stream",
     "route_stream_job",
     "run_stream",
+    "start_retry_state",
+    "start_stream",
 ]
