@@ -93,6 +93,19 @@ def test_changed_texts_join_a_large_group(spark):
     assert [r.component_id for r in found.orderBy("doc_id").collect()] == brute_force_groups(texts)
 
 
+@pytest.mark.parametrize("pages, short", [(400, 5), (1000, 5), (1500, 900)])
+def test_short_pages_of_a_large_group(spark, pages, short):
+    # Made-up pages of one template, each with words of its own; the short ones come last and lack one of five sections.
+    sections, texts = [[f"s{k}w{j}" for j in range(24)] for k in range(5)], []
+    for i in range(pages + short):
+        own = [f"own{i}x{k}" for k in range(6)]
+        lacking = i % 5 if i >= pages else None
+        texts.append(" ".join([w for k, section in enumerate(sections) if k != lacking for w in section] + own))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    groups = [r.component_id for r in found.orderBy("doc_id").collect()]
+    assert groups == brute_force_groups(texts) and len(set(groups)) == 6
+
+
 def test_pairs_among_pages_of_one_template(spark):
     # Made-up pages: 3,000 with one template, too different to be copies; each has one partner that shares part of its own words.
     template, texts = [f"w{k}" for k in range(200)], []
