@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardpulse.llm.common import Memo, fold, pieces, read_documents, saved, texts
@@ -347,6 +347,9 @@ def score_texts(docs: DataFrame, model: WordModel, counts: DataFrame) -> DataFra
     found = rows.mapInPandas(
         scored, f"doc_id {kind}, n_tokens long, n_common long, logs double, outside_logs double, n_outside long, network double"
     ).join(looked_up, "doc_id", "left")
+    # Rare words were counted over all rows of an id; rows that repeat it have equal texts.
+    repeats = F.count(F.lit(1)).over(Window.partitionBy("doc_id"))
+    found = found.withColumns({"n_rare": (F.col("n_rare") / repeats).cast("long"), "rare_logs": F.col("rare_logs") / repeats})
     rare_logs = F.coalesce("rare_logs", F.lit(0.0))
     per_token = float(np.log10(model.train_tokens + model.distinct + 1))
     per_outside = float(np.log10(model.outside_tokens + model.outside_distinct + 1))

@@ -109,20 +109,24 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
         # A trie is many small objects without cycles; looking for cycles among
         # them would take more time than the counting.
         gc.disable()
-        trie = PrefixTrie(piece_scores(vocabulary))
-        for batch in batches:
-            words, tokens = [], []
-            for text in batch["text"]:
-                n = total = 0
-                for part in pieces(text or ""):
-                    found = [MARK + word for word in part.split()]
-                    n += len(found)
-                    for word in found:
-                        count = trie.counts.get(word)
-                        total += trie.count(word) if count is None else count
-                words.append(n)
-                tokens.append(total)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": words, "n_tokens": tokens})
+        try:
+            trie = PrefixTrie(piece_scores(vocabulary))
+            for batch in batches:
+                words, tokens = [], []
+                for text in batch["text"]:
+                    n = total = 0
+                    for part in pieces(text or ""):
+                        found = [MARK + word for word in part.split()]
+                        n += len(found)
+                        for word in found:
+                            count = trie.counts.get(word)
+                            total += trie.count(word) if count is None else count
+                    words.append(n)
+                    tokens.append(total)
+                yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": words, "n_tokens": tokens})
+        finally:
+            # The worker goes on to other tasks.
+            gc.enable()
 
     kind = dict(docs.dtypes)["doc_id"]
     return texts(docs).mapInPandas(counted, f"doc_id {kind}, n_words long, n_tokens long")

@@ -201,6 +201,9 @@ def test_likelihoods(docs, rows):
         assert (found[i].n_tokens, found[i].n_known) == (len(x), sum(w in known for w in x))
         assert math.isclose(found[i].base_score, sum(math.log10((known[w] + 1) / total) for w in x), rel_tol=1e-9)
         assert found[i].score < 0
+    twice = language_model.score_texts(docs.union(docs.where("doc_id = 20")), model, counts).where("doc_id = 20").collect()
+    assert [(r.n_tokens, r.n_known) for r in twice] == [found[20][1:3]] * 2
+    assert all(math.isclose(r.base_score, found[20].base_score, rel_tol=1e-9) for r in twice)
 
 
 def test_network_slopes():
