@@ -154,6 +154,25 @@ def retry_waste(term: DataFrame) -> DataFrame:
     )
 
 
+def retry_waste_cost(term: DataFrame, policy: Policy) -> DataFrame:
+    """What retries after a hard decline cost in fees, against the money they still collected.
+
+    Per UTC date of the retry and processor, null included in both. Every attempt
+    costs its fee, approved or not; copies of an attempt count once. A negative
+    ``net_saving`` tells that stopping these retries would have lost money.
+    """
+    wasted = after_hard_decline(term.dropDuplicates(["event_id"]))
+    amount = F.coalesce(F.col("installment_amount"), F.lit(0))
+    fee = F.coalesce(F.element_at(_policy_map(policy, "fee"), F.col("payment_processor")), F.lit(0.0))
+    per = wasted.groupBy(F.col("event_date").alias("day"), "payment_processor").agg(
+        F.count(F.lit(1)).alias("wasted_retries"),
+        F.sum(amount.cast("double") * fee).alias("fees_spent"),
+        F.sum(F.when(F.col("is_approved") == 1, amount).otherwise(0)).cast("decimal(38,2)").alias("collected"),
+    )
+    per = per.withColumn("net_saving", F.col("fees_spent") - F.col("collected").cast("double"))
+    return per.orderBy(F.col("day").asc_nulls_last(), F.col("payment_processor").asc_nulls_last())
+
+
 def cron_collection_trend(term: DataFrame) -> DataFrame:
     """Daily installment-level cron collection rate against the prior week."""
     rows = with_cron_flags(term).where(

@@ -702,6 +702,15 @@ DECLINE_PATTERN_AUDIT_SQL = (
         + [("none", f"NOT {_hard('error_message')}")]
     )
 )
+RETRY_WASTE_COST_SQL = (
+    f"WITH {_ONCE}, retries AS (SELECT *, lag(error_message) OVER (PARTITION BY installment_id ORDER BY place) AS before FROM placed) "
+    "SELECT event_date AS day, payment_processor, CAST(count(*) AS BIGINT) AS wasted_retries, "
+    "sum(CAST(coalesce(installment_amount, 0) AS DOUBLE) * coalesce(fee, 0)) AS fees_spent, "
+    "CAST(coalesce(sum(installment_amount) FILTER (WHERE is_approved = 1), 0) AS DECIMAL(38,2)) AS collected, "
+    "sum(CAST(coalesce(installment_amount, 0) AS DOUBLE) * coalesce(fee, 0)) "
+    "- CAST(coalesce(sum(installment_amount) FILTER (WHERE is_approved = 1), 0) AS DOUBLE) AS net_saving "
+    f"FROM retries LEFT JOIN processor_policy ON psp = payment_processor WHERE {_hard('before')} GROUP BY 1, 2"
+)
 NEXT_ATTEMPT_PLAN_SQL = (
     f"WITH {_ONCE},\nnamed AS (SELECT card_bin, max({_clean('issuer')}) AS issuer FROM bins GROUP BY card_bin "
     f"HAVING count(DISTINCT {_clean('issuer')}) = 1),\n"
@@ -852,4 +861,5 @@ ORACLE_SQL = {
     "next_attempt_plan": NEXT_ATTEMPT_PLAN_SQL,
     "routing_backtest": ROUTING_BACKTEST_SQL,
     "daily_operator_dashboard": DAILY_OPERATOR_DASHBOARD_SQL,
+    "retry_waste_cost": RETRY_WASTE_COST_SQL,
 }

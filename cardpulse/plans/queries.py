@@ -437,6 +437,11 @@ def retry_waste(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.retry_waste(_data(spark, data_dir).term)
 
 
+def retry_waste_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return M.retry_waste_cost(d.term, d.policy())
+
+
 def cron_collection_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.cron_collection_trend(_data(spark, data_dir).term)
 

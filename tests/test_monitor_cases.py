@@ -74,6 +74,16 @@ def test_retry_waste(spark):
     assert [tuple(r) for r in M.retry_waste(attempts(spark, rows)).collect()] == [(day(2), 2, 1)]
 
 
+def test_retry_waste_cost(spark):
+    lost = {"error_message": "the card was reported as lost"}
+    # A copy of the declined attempt is no retry, and a copy of the retry no second charge.
+    rows = [(1, 1, "01 08:00", "failed", lost)] * 2 + [(2, 1, "02 08:00", "complete", {"installment_amount": "40"})] * 2
+    rows += [(3, 2, "01 08:00", "failed", lost), (4, 2, None, "failed", {"payment_processor": None}), (5, 3, "01 08:00", "failed", lost)]
+    rows += [(6, 3, "02 08:00", "failed", {"installment_amount": None})]
+    found = [tuple(r) for r in M.retry_waste_cost(attempts(spark, rows), policy(spark, [("psp-a", 0.25, 0, 0)])).collect()]
+    assert found == [(day(2), "psp-a", 2, 10.0, 40, -30.0), (None, None, 1, 0.0, 0, 0.0)]
+
+
 def test_cron_collection_trend(spark):
     cron = {"collection_gateway": "cron"}
     rows = [(1, 1, "01 08:00", "failed", cron), (2, 1, "01 09:00", "complete", cron), (3, 2, "01 08:00", "complete", cron)]
