@@ -61,6 +61,19 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(counted, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
 
 
+def joined(documents: Iterator[np.ndarray], start: int, block: int) -> Iterator[np.ndarray]:
+    """Documents one after the other, each behind ``start``, in blocks of at least ``block`` words and a last one."""
+    parts, size = [], 0
+    for ids in documents:
+        parts += [[start], ids]
+        size += len(ids) + 1
+        if size >= block:
+            yield np.concatenate(parts)
+            parts, size = [], 0
+    if parts:
+        yield np.concatenate(parts)
+
+
 @dataclass
 class Network:
     """Weights for ``size`` words, ordered by count; the next id is any other word."""
@@ -134,24 +147,30 @@ class Network:
                     slopes["words"][k], slopes["word_bias"][k] = slope
         return found, back
 
-    def learn(self, documents: list[np.ndarray], lanes: int = 64, rate: float = 0.01) -> None:
-        """One pass of truncated back-propagation over the documents, with Adam."""
-        stream = np.concatenate([np.append(self.size + 1, ids) for ids in documents]) if documents else np.empty(0, dtype=np.int64)
-        length = (len(stream) - 1) // lanes
-        if length < WINDOW:
-            return
-        read = stream[: lanes * length].reshape(lanes, length).T
-        following = stream[1 : lanes * length + 1].reshape(lanes, length).T
-        w = self.weights
+    def learn(self, documents: Iterator[np.ndarray], lanes: int = 256, rate: float = 0.03, block: int = 1_000_000) -> int:
+        """One pass of truncated back-propagation over all documents, with Adam.
+
+        Documents are read in blocks of about ``block`` words, so memory does not
+        grow with their number. Returns the number of words read.
+        """
+        w, start = self.weights, self.size + 1
         first, second = ({k: np.zeros_like(x) for k, x in w.items()} for _ in range(2))
-        state = np.zeros((lanes, UNITS), dtype=np.float32)
-        for n, at in enumerate(range(0, length - WINDOW + 1, WINDOW), start=1):
-            slopes, kept, _ = self.window_slopes(state, read[at : at + WINDOW], following[at : at + WINDOW])
-            state = kept
-            for k, slope in slopes.items():
-                first[k] += 0.1 * (slope - first[k])
-                second[k] += 0.01 * (slope**2 - second[k])
-                w[k] -= rate * (first[k] / (1 - 0.9**n)) / (np.sqrt(second[k] / (1 - 0.99**n)) + 1e-4)
+        n = words = 0
+        for stream in joined(documents, start, block):
+            words += len(stream)
+            # The start of a document is never a target, so it also fills the last lanes.
+            length = -(-len(stream) // (lanes * WINDOW)) * WINDOW
+            stream = np.append(stream, np.full(lanes * length + 1 - len(stream), start))
+            read, following = stream[:-1].reshape(lanes, length).T, stream[1:].reshape(lanes, length).T
+            state = np.zeros((lanes, UNITS), dtype=np.float32)
+            for at in range(0, length, WINDOW):
+                slopes, state, _ = self.window_slopes(state, read[at : at + WINDOW], following[at : at + WINDOW])
+                n += 1
+                for k, slope in slopes.items():
+                    first[k] += 0.1 * (slope - first[k])
+                    second[k] += 0.01 * (slope**2 - second[k])
+                    w[k] -= rate * (first[k] / (1 - 0.9**n)) / (np.sqrt(second[k] / (1 - 0.99**n)) + 1e-4)
+        return words
 
     def window_slopes(self, state: np.ndarray, read: np.ndarray, following: np.ndarray) -> tuple[dict, np.ndarray, float]:
         """Gradients of the mean loss over one window, the last state, and the loss.
@@ -159,31 +178,34 @@ class Network:
         The start of a document is read with an empty state, and is never a target.
         """
         w, parts = self.weights, []
-        for ids in read:
-            state = np.where((ids == self.size + 1)[:, None], np.float32(0), state)
-            after, *rest = self.step(state, ids)
-            parts.append((state, *rest, after))
-            state = after
+        going = (read != self.size + 1)[:, :, None].astype(state.dtype)
+        for ids, on in zip(read, going):
+            before = state * on
+            state, *rest = self.step(before, ids)
+            parts.append((before, *rest, state))
+        before, keep, reset, new, own, after = map(np.stack, zip(*parts))
         real = following != self.size + 1
-        states = np.concatenate([p[-1][r] for p, r in zip(parts, real)])
         slopes = {k: np.zeros_like(x) for k, x in w.items()}
-        logs, flat = self.log_shares(states, following[real], slopes)
-        count = max(1, len(logs))
-        ends = np.cumsum(real.sum(axis=1))
-        later = np.zeros_like(state)
+        logs, flat = self.log_shares(after[real], following[real], slopes)
+        back = np.zeros_like(after)
+        back[real] = flat
+        # What a slope of the state is multiplied with on its way to each gate.
+        to_new, to_keep, to_reset = (1 - keep) * (1 - new**2), (before - new) * keep * (1 - keep), own * reset * (1 - reset)
+        inner, later = np.empty((*after.shape[:2], 3 * UNITS), dtype=after.dtype), np.zeros_like(state)
         for t in range(len(read) - 1, -1, -1):
-            before, keep, reset, new, own, _ = parts[t]
-            back = later
-            back[real[t]] += flat[ends[t] - real[t].sum() : ends[t]]
-            d_new = back * (1 - keep) * (1 - new**2)
-            d_keep = back * (before - new) * keep * (1 - keep)
-            d_reset = d_new * own * reset * (1 - reset)
-            given = np.concatenate([d_keep, d_reset, d_new], axis=1)
-            inner = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-            np.add.at(slopes["input"], read[t], given)
-            slopes["state"] += before.T @ inner
-            later = back * keep + inner @ w["state"].T
-            later[read[t] == self.size + 1] = 0
+            slope = back[t] + later
+            inner[t, :, :UNITS] = slope * to_keep[t]
+            d_new = slope * to_new[t]
+            inner[t, :, UNITS : 2 * UNITS] = d_new * to_reset[t]
+            inner[t, :, 2 * UNITS :] = d_new * reset[t]
+            back[t] = d_new
+            later = (slope * keep[t] + inner[t] @ w["state"].T) * going[t]
+        slopes["state"] = before.reshape(-1, UNITS).T @ inner.reshape(-1, 3 * UNITS)
+        inner[:, :, 2 * UNITS :] = back
+        order = np.argsort(read, axis=None, kind="stable")
+        ids, first = np.unique(read.ravel()[order], return_index=True)
+        slopes["input"][ids] = np.add.reduceat(inner.reshape(-1, 3 * UNITS)[order], first)
+        count = max(1, len(logs))
         return {k: x / count for k, x in slopes.items()}, state, -float(logs.mean()) if len(logs) else 0.0
 
     def score(self, documents: Iterator[tuple[object, np.ndarray]], lanes: int = 512) -> Iterator[tuple[object, float]]:
@@ -245,13 +267,12 @@ class WordModel:
         return Memo(lambda word: ranks.get(word_name(word), -1))
 
 
-def fit_words(training: DataFrame, common_words: int = 200_000, network_words: int = 2_000, network_documents: int = 3_000) -> tuple[WordModel, DataFrame]:
-    """Count the words of all training documents and train the network.
+def fit_words(training: DataFrame, common_words: int = 200_000, network_words: int = 2_000) -> tuple[WordModel, DataFrame]:
+    """Count the words of all training documents and train the network on all of them.
 
     Returns the model and the table of all counts. The commonest
     ``common_words`` go into the model, which bounds its size. The network
-    knows ``network_words`` of them and is trained on about
-    ``network_documents`` whole texts of under a megabyte.
+    knows ``network_words`` of them.
     """
     counts = saved(word_counts(training), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -262,22 +283,55 @@ def fit_words(training: DataFrame, common_words: int = 200_000, network_words: i
     inside = int(n[:known].sum())
     network = Network.start(n[:known], total[0] - inside)
     model = WordModel(names[order], n[order], order, total[0], total[1], total[0] - inside, total[1] - known, network)
-    size = training.count()
-    if size:
-        steps = 1_000_000
-        sample = training.where(F.pmod(F.xxhash64("doc_id", F.lit(23)), F.lit(steps)) < int(steps * min(1, network_documents / size)) + 1)
-        shared = training.sparkSession.sparkContext.broadcast(model)
-
-        def ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            places = shared.value.places()
-            for batch in batches:
-                yield pd.DataFrame({"ids": [network_ids(tokens(t, places), known).astype(np.int32).tobytes() for t in batch["text"]]})
-
-        rows = sample.where("text is not null and octet_length(text) < 1000000").select("text").mapInPandas(ids, "ids binary").collect()
-        network.learn(sorted((np.frombuffer(r[0], dtype=np.int32).astype(np.int64) for r in rows), key=lambda x: x.tobytes()[:64]))
+    if total[0]:
+        train_network(model, training)
     return model, counts
 
 
+def train_network(model: WordModel, training: DataFrame, rounds: int = 4, learner_words: int = 3_000_000) -> None:
+    """Train copies of the network side by side, and average them after each round.
+
+    Each document is in one round, and each round has twice the documents of the
+    one before, so the copies start the long rounds from a common, trained state.
+    A copy learns from about ``learner_words`` words over all rounds, or from one
+    partition of the input if that has more. Averages are weighted by words.
+    """
+    spark, network = training.sparkSession, model.network
+    learners = -(-model.train_tokens // learner_words)
+    shapes = {k: x.shape for k, x in network.weights.items()}
+    turn = F.pmod(F.xxhash64("doc_id", F.lit(23)), F.lit(2**rounds - 1))
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words, total = 0, 0.0
+        for batch in batches:
+            for n, weights in zip(batch["words"], batch["weights"]):
+                words, total = words + n, total + np.frombuffer(weights)
+        if words:
+            yield pd.DataFrame({"words": [words], "weights": [total.tobytes()]})
+
+    for k in range(rounds):
+        shared = spark.sparkContext.broadcast(model)
+
+        def learned(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+            model = shared.value
+            places, network = model.places(), Network(model.network.size, {k: x.copy() for k, x in model.network.weights.items()})
+            words = network.learn(network_ids(tokens(text, places), network.size) for batch in batches for text in batch["text"])
+            if words:
+                weights = np.concatenate([x.ravel() for x in network.weights.values()]).astype(np.float64) * words
+                yield pd.DataFrame({"words": [words], "weights": [weights.tobytes()]})
+
+        part = training.where((turn >= 2**k - 1) & (turn < 2 ** (k + 1) - 1)).select("text").coalesce(learners)
+        copies = saved(part.mapInPandas(learned, "words long, weights binary"), "network-copies")
+        # Sums of sums: at most 16 copies reach the driver, however many there are.
+        sums = copies.repartition(16).mapInPandas(summed, copies.schema).collect()
+        if sums:
+            mean = sum(np.frombuffer(r.weights) for r in sums) / sum(r.words for r in sums)
+            ends = np.cumsum([int(np.prod(x)) for x in shapes.values()])
+            found = zip(shapes.items(), np.split(mean, ends[:-1]))
+            network.weights = {k: x.reshape(shape).astype(np.float32) for (k, shape), x in found}
+        shared.unpersist()
+
+
 def network_ids(places: np.ndarray, known: int) -> np.ndarray:
     return np.where((places >= 0) & (places < known), places, known)
 

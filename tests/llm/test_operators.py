@@ -206,6 +206,39 @@ def test_likelihoods(docs, rows):
     assert all(math.isclose(r.base_score, found[20].base_score, rel_tol=1e-9) for r in twice)
 
 
+def test_text_scores_equal_a_plain_pass(docs, rows):
+    model, counts = language_model.fit_words(docs.where("doc_id < 30"), common_words=100, network_words=60)
+    found, w = by_id(language_model.score_texts(docs, model, counts)), model.network.weights
+    known = collections.Counter(x for i, t in rows if i < 30 for x in [*lowered(t).encode().split(), b""])
+    ids = {word: i for i, (word, _) in enumerate(sorted(known.items(), key=lambda x: (-x[1], language_model.word_name(x[0])))[:60])}
+    outside = {k: n for k, n in known.items() if k not in ids}
+    shares = lambda logits: logits - np.logaddexp.reduce(logits)
+    for i, text in [x for x in rows if len(x[1] or "") < 2000][:40]:
+        state, last, total = np.zeros((1, language_model.UNITS), dtype=np.float32), 61, 0.0
+        for word in [*lowered(text).encode().split(), b""]:
+            state, k = model.network.step(state, np.array([last]))[0], ids.get(word, 60)
+            group = k // language_model.CLASS_WORDS if k < 60 else len(w["words"])
+            total += shares(state[0] @ w["classes"] + w["class_bias"])[group]
+            if k < 60:
+                total += shares(state[0] @ w["words"][group] + w["word_bias"][group])[k % language_model.CLASS_WORDS]
+            else:
+                total += math.log((outside.get(word, 0) + 1) / (sum(outside.values()) + len(outside) + 1))
+            last = k
+        assert math.isclose(found[i].score, total / math.log(10), rel_tol=1e-4)
+
+
+def test_network_learns_from_all_documents(spark):
+    # Made-up texts in which each word tells the next one; copies of the network share them.
+    circle = "one two three four five six seven eight nine ten".split()
+    texts = [(i, " ".join((circle * 30)[i % 10 : i % 10 + 200])) for i in range(600)]
+    model, _ = language_model.fit_words(spark.createDataFrame(texts, "doc_id long, text string").repartition(4))
+    before = language_model.Network.start(np.sort(model.counts)[::-1], 0)
+    language_model.train_network(model, spark.createDataFrame(texts, "doc_id long, text string").repartition(4), learner_words=40_000)
+    places = model.places()
+    ids = lambda: iter([(0, language_model.tokens(texts[3][1], places))])
+    assert next(model.network.score(ids()))[1] > 0.5 * next(before.score(ids()))[1]
+
+
 def test_network_slopes():
     net = language_model.Network.start(np.array([50] * 60), 20)
     rng = np.random.default_rng(0)
@@ -241,6 +274,24 @@ def test_packing_is_a_round_trip(docs, rows):
     assert all(n <= 256 and n & (n - 1) == 0 for n in end.values())
 
 
+def test_neighbours_are_those_of_plain_bm25():
+    # Made-up ids: some in nearly every document, most in few; one document is an end id alone.
+    rng = np.random.default_rng(3)
+    ids = [np.append((rng.pareto(0.7, rng.integers(1, 90)) * 3).astype("<u2") % 600, 1).astype("<u2") for _ in range(120)] + [np.array([1], dtype="<u2")]
+    index, used = packing.Neighbours(ids), np.arange(121) % 5 == 0
+    spread, mean = collections.Counter(t for x in ids for t in set(x.tolist())), sum(map(len, ids)) / len(ids)
+    assert any(n > 60 for n in spread.values()) and 0 in spread
+    for seed in (0, 7, 120):
+        scores = {}
+        for doc in np.nonzero(~used)[0].tolist():
+            times = collections.Counter(ids[doc].tolist())
+            rarity = {t: math.log(1 + (121 - spread[t] + 0.5) / (spread[t] + 0.5)) for t in set(ids[seed].tolist())}
+            scores[doc] = sum(w * times[t] * 2.2 / (times[t] + 1.2 * (0.25 + 0.75 * len(ids[doc]) / mean)) for t, w in rarity.items())
+        found = index.nearest(seed, used).tolist()
+        assert sorted(found) == sorted(d for d, x in scores.items() if x > 0)
+        assert all(scores[a] >= scores[b] - 1e-4 for a, b in zip(found, found[1:]))
+
+
 def test_related_texts_are_packed_together(spark):
     # Made-up texts on 40 subjects, each with words of its own among common ones.
     rng = np.random.default_rng(1)
