@@ -21,7 +21,8 @@ from cardpulse.llm.common import paired, pieces, read_documents, texts
 WORD = re.compile(r"\w+")
 # Any 12 words in a row with at most two of them changed match one of these.
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 4, 6, 7), (0, 2, 3, 6, 7, 8))
-SPAN = 9
+# In an item of 6 to 11 words with at most a fifth of them changed, three in a row are equal.
+SHORT_MASKS = ((0, 1, 2),)
 
 
 def seeds(ids: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -57,8 +58,11 @@ class Index:
         self.words: dict[str, int] = {}
         self.items = [(key, np.array([self.words.setdefault(w, len(self.words) + 1) for w in WORD.findall(text.lower())])) for key, text in items]
         names, places = [np.empty(0, dtype=np.uint64)], [np.empty((0, 2), dtype=np.int64)]
+        self.masks: set[tuple[int, ...]] = set()
         for number, (_, ids) in enumerate(self.items):
-            for mask in MASKS:
+            masks = () if len(ids) < 6 else SHORT_MASKS if len(ids) < 12 else MASKS
+            self.masks.update(masks)
+            for mask in masks:
                 at, name = seeds(ids, mask)
                 names.append(name)
                 places.append(np.stack([np.full(len(at), number), at], axis=1))
@@ -71,7 +75,7 @@ class Index:
         if not len(self.names):
             return
         tried, best = set(), {}
-        for mask in MASKS:
+        for mask in self.masks:
             at, name = seeds(ids, mask)
             first = np.searchsorted(self.names, name)
             hit = np.nonzero(self.names[np.minimum(first, len(self.names) - 1)] == name)[0]
@@ -85,7 +89,9 @@ class Index:
             key, item = self.items[number]
             low, high = max(0, -shift), min(len(item), len(ids) - shift)
             same = item[low:high] == ids[low + shift : high + shift]
-            start, end = best_overlap(same, min_share)
+            # A short item counts as a whole, also if its first or last word is changed.
+            whole = len(same) == len(item) <= min_words and same.mean() >= min_share
+            start, end = (0, len(item)) if whole else best_overlap(same, min_share)
             if end - start >= min(min_words, len(item)) and end - start > best.get(number, (0, 0, 0))[2]:
                 best[number] = (key, low + shift + start, end - start, int(same[start:end].sum()))
         yield from best.values()

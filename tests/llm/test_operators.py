@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import math
 import os
 import re
@@ -326,6 +327,16 @@ def test_benchmark_overlaps_allow_changed_words(spark, docs, rows):
     assert [(r.doc_id, r.item_id, r.start_word, r.n_words, r.n_equal) for r in found] == [(3, "a", 5, 20, 18)]
 
 
+def test_short_benchmark_items_are_found_with_changed_words():
+    for n in range(6, 12):
+        words = [f"word{i}" for i in range(n)]
+        index = decontaminate.Index([("item", " ".join(words))])
+        for changed in itertools.combinations(range(n), n // 5):
+            text = ["before", *("other" if i in changed else w for i, w in enumerate(words)), "after"]
+            found = list(index.overlaps(np.array([index.words.get(w, 0) for w in text]), 12, 0.8))
+            assert found == [("item", 1, n, n - len(changed))], (n, changed)
+
+
 def test_languages(spark):
     said = {"en": "the cat and the dog were with that man", "de": "der hund und die katze waren nicht mit dem mann"}
     rows = [(k, text, lang) for k in range(6) for lang, text in said.items()] + [(99, None, "en"), (98, "x", None)]
