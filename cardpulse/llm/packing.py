@@ -1,9 +1,10 @@
 """Packing of documents into training sequences, related texts together.
 
 Documents are dealt over shards by rare tokens that they share, so related ones
-meet; each shard has its own BM25 index over token ids. The first document of a sequence is the seed: the unused documents of its
-shard that BM25 ranks nearest fill the window. One that does not fit is cut,
-and its rest seeds the next sequence, so sequences are full.
+meet; each shard has its own BM25 index over token ids. The first document of a
+sequence is the seed: the unused documents of its shard that BM25 ranks nearest
+fill the window. One that does not fit is cut, and its rest seeds the next
+sequence, so sequences are full.
 """
 
 from __future__ import annotations
@@ -63,26 +64,42 @@ class Encoder:
 
 
 class Neighbours:
-    """A BM25 index over the token ids of one shard."""
+    """An inverted BM25 index over the token ids of one shard.
+
+    The entries of a token stand together, so a seed reads those of its own
+    tokens only. A token of many documents has a row with a weight for each
+    document instead, which is faster to add up.
+    """
 
     def __init__(self, ids: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
         found = [np.unique(x, return_counts=True) for x in ids]
-        terms = np.concatenate([x[0] for x in found]).astype(np.int32)
-        times = np.concatenate([x[1] for x in found]).astype(np.float32)
-        self.ends = np.cumsum([len(x[0]) for x in found])
-        docs = np.repeat(np.arange(len(ids), dtype=np.int32), [len(x[0]) for x in found])
+        self.terms = [x[0] for x in found]
+        terms, times = np.concatenate(self.terms), np.concatenate([x[1] for x in found]).astype(np.float32)
+        docs = np.repeat(np.arange(len(ids), dtype=np.int32), list(map(len, self.terms)))
         length = np.array([len(x) for x in ids], dtype=np.float32)
         spread = np.bincount(terms)
         rarity = np.log(1 + (len(ids) - spread + 0.5) / (spread + 0.5)).astype(np.float32)
         weight = rarity[terms] * times * (k1 + 1) / (times + k1 * (1 - b + b * length[docs] / length.mean()))
-        self.terms, self.weight = terms, weight
+        wide = spread > len(ids) / 8
+        self.row = np.where(wide, np.cumsum(wide) - 1, -1)
+        self.rows = np.zeros((int(wide.sum()), len(ids)), dtype=np.float32)
+        inside = wide[terms]
+        self.rows[self.row[terms[inside]], docs[inside]] = weight[inside]
+        terms, docs, weight = terms[~inside], docs[~inside], weight[~inside]
+        order = np.argsort(terms, kind="stable")
+        self.docs, self.weight = docs[order], weight[order]
+        self.bounds = np.concatenate([[0], np.cumsum(np.where(wide, 0, spread))])
 
     def nearest(self, doc: int, used: np.ndarray) -> np.ndarray:
         """Unused documents that share terms with the seed, best first."""
-        starts = np.concatenate([[0], self.ends[:-1]])
-        asked = np.zeros(self.terms.max() + 1, dtype=np.float32)
-        asked[self.terms[starts[doc] : self.ends[doc]]] = 1
-        scores = np.add.reduceat(self.weight * asked[self.terms], starts)
+        terms = self.terms[doc]
+        row = self.row[terms]
+        scores = self.rows[row[row >= 0]].sum(axis=0)
+        terms = terms[row < 0].astype(np.int64)
+        entries = [slice(*x) for x in zip(self.bounds[terms].tolist(), self.bounds[terms + 1].tolist())]
+        if entries:
+            docs, weight = (np.concatenate([x[e] for e in entries]) for x in (self.docs, self.weight))
+            scores = scores + np.bincount(docs, weight, minlength=len(used))
         found = np.nonzero((scores > 0) & ~used)[0]
         return found[np.argsort(-scores[found], kind="stable")]
 
