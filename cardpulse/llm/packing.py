@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,7 +61,9 @@ class Encoder:
         self.encoding = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        return np.append(self.encoding.encode_to_numpy(text, disallowed_special=()), END).astype(self.width).tobytes()
+        ids = self.encoding.encode_ordinary(text)
+        ids.append(END)
+        return array("H" if self.width.itemsize == 2 else "I", ids).tobytes()
 
 
 class Neighbours:
