@@ -231,14 +231,18 @@ def static_control_arm(event_id: Column, holdout_mod: int = 10) -> Column:
     return F.when(F.pmod(event_id, F.lit(holdout_mod)) == 0, F.lit("control")).otherwise(F.lit("routed"))
 
 
-def margin_rows(term: DataFrame, policy: Policy, arm: Column) -> DataFrame:
-    """Timed terminal attempts with their arm and net revenue after fees."""
+def net_revenue(policy: Policy) -> Column:
+    """What an attempt brings after fees: 0 if not approved, or its amount or fee is unknown."""
     fee = F.element_at(_policy_map(policy, "fee"), F.col("payment_processor"))
-    net = F.when(
+    return F.when(
         (F.col("is_approved") == 1) & F.col("installment_amount").isNotNull() & fee.isNotNull(),
         F.col("installment_amount").cast("double") * (F.lit(1.0) - fee),
     ).otherwise(F.lit(0.0))
-    return _timed(term).select("event_time", arm.alias("arm"), net.alias("net"))
+
+
+def margin_rows(term: DataFrame, policy: Policy, arm: Column) -> DataFrame:
+    """Timed terminal attempts with their arm and net revenue after fees."""
+    return _timed(term).select("event_time", arm.alias("arm"), net_revenue(policy).alias("net"))
 
 
 def margin_by_window(rows: DataFrame) -> DataFrame:

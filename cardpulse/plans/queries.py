@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.operators import approval as A
+from cardpulse.operators import comparison as C
 from cardpulse.operators import installments as I
 from cardpulse.operators import monitors as M
 from cardpulse.operators import routing as R
@@ -411,6 +412,16 @@ def decline_pattern_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.decline_pattern_audit(_data(spark, data_dir).term)
 
 
+def mix_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return C.mix_adjusted_rates(d.term, d.policy())
+
+
+def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return C.experiment_readout(d.term, d.policy())
+
+
 # ---- monitors ----------------------------------------------------------------
 
 
