@@ -1,15 +1,12 @@
-"""Groups of near copies, found by a chosen-path join on word shingles.
-
-A document is the set of its word shingles. Several trees split the documents
-independently by minwise tokens, so similar sets tend to take the same path.
-One tree misses some pairs, which is why there are several. A node that is
-small is compared exhaustively. In a large one all documents are compared with
-its smallest set, the centre. If many are not linked to it, a hub among them that
-has most of what they share takes its place, and so on. Documents outside the
-largest group that this gives are compared with it if they are near enough, and with
-each other: all of them if they are few, and if not, those that share shingles which
-only some documents of the node have. All links are confirmed on the full sets, and
-linked documents form components.
+"""Groups of near copies, found by minwise tokens and confirmed on word shingles.
+
+A document is the set of its word shingles. Each of several trees puts it in one
+node, named by a few minwise tokens, so similar sets tend to share a node. Within a
+node all documents are compared on their full sets, and linked ones form components.
+
+A large node is compared in two steps. First it is dealt into parts, each compared
+within itself, which joins most near copies at a cost that grows with their number.
+Then those outside the node's largest component meet all others, part by part.
 """
 
 from __future__ import annotations
@@ -19,19 +16,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.llm.common import Memo, paired, pieces, read_documents, saved, texts
 
-TREES = 12
-TOKENS = 128
-SMALL = 200
-# Minwise tokens of a path that splits a large node further.
-PATH = 8
-# By so many of its rarer shingles a document of a large node is split on.
-MARKS = 32
-RANDOM = np.random.default_rng(3).integers(0, 2**63, (2, TOKENS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Two sets that share 80 % are in no common node once in 1.7 million times.
+TREES = 20
+TOKENS = 3
+# A part of a node has about so many documents at most, and so many shingles.
+PART = 1000
+PART_SHINGLES = 2_000_000
+RANDOM = np.random.default_rng(3).integers(0, 2**63, (2, TREES * TOKENS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingles(text: str | None, words: int, ids: dict[bytes, int]) -> np.ndarray:
@@ -59,16 +55,20 @@ def word_ids() -> dict[bytes, int]:
     return Memo(xxhash.xxh3_64_intdigest)
 
 
-def minwise(names: np.ndarray) -> np.ndarray:
-    """The minwise tokens of a set, 16 bits of each."""
-    lowest = np.full(TOKENS, np.iinfo(np.uint64).max, dtype=np.uint64)
+def tree_nodes(names: np.ndarray) -> np.ndarray:
+    """The node of a set in each tree, named by ``TOKENS`` minwise tokens."""
+    lowest = np.full(TREES * TOKENS, np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(names), 4096):
         np.minimum(lowest, ((names[at : at + 4096] ^ RANDOM[0]) * RANDOM[1]).min(axis=1), out=lowest)
-    return (lowest >> np.uint64(24)).astype(np.uint16)
+    tokens = lowest.reshape(TREES, TOKENS)
+    nodes = np.arange(TREES, dtype=np.uint64)
+    for k in range(TOKENS):
+        nodes = paired(nodes, tokens[:, k])
+    return nodes.view(np.int64)
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: set size, a 128-bit name of the set, and its minwise tokens."""
+    """Per document: set size, a 128-bit name of the set, and its nodes."""
 
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids = word_ids()
@@ -76,181 +76,41 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
             rows = []
             for text in batch["text"]:
                 names = shingles(text, words, ids)
-                rows.append((len(names), xxhash.xxh3_128_digest(names.tobytes()), minwise(names).tobytes()))
-            sizes, keys, tokens = zip(*rows) if rows else ((), (), ())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_key": keys, "tokens": tokens})
+                rows.append((len(names), xxhash.xxh3_128_digest(names.tobytes()), tree_nodes(names)))
+            sizes, keys, nodes = zip(*rows) if rows else ((), (), ())
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_key": keys, "nodes": nodes})
 
     kind = dict(docs.dtypes)["doc_id"]
-    return texts(docs).mapInPandas(sketched, f"doc_id {kind}, n_shingles long, set_key binary, tokens binary")
+    return texts(docs).mapInPandas(sketched, f"doc_id {kind}, n_shingles long, set_key binary, nodes array<long>")
 
 
-def split(nodes: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Compare documents with the centres of their nodes: (doc_id, centre, n_shingles, linked, held, marks).
+def full_sets(docs: DataFrame, words: int) -> DataFrame:
+    kind = dict(docs.dtypes)["doc_id"]
 
-    ``nodes`` has doc_id and centre. ``linked`` says whether the two are similar
-    enough, ``held`` how many shingles the document has of those that most have.
-    ``marks`` are its shingles that neither the centre nor most of the others
-    have: all, or the first ``MARKS`` in an order that is the same for all
-    documents.
-    """
-    kind = dict(nodes.dtypes)["doc_id"]
+    def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids = word_ids()
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "names": [shingles(t, words, ids).view(np.int64) for t in batch["text"]]})
 
-    def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, part in rows.groupby("node", sort=False):
-            names, centre = part["names"].to_list(), part["centre"].iloc[0]
-            middle = names[int((part["doc_id"] == centre).to_numpy().argmax())]
-            found, times = np.unique(np.concatenate(names), return_counts=True)
-            most = found[2 * times > len(names)]
-            common = np.union1d(most, middle)
-            for doc, own in zip(part["doc_id"], names):
-                if doc != centre:
-                    shared = len(np.intersect1d(own, middle, assume_unique=True))
-                    linked = 100 * shared >= percent * (len(own) + len(middle) - shared)
-                    held = len(np.intersect1d(own, most, assume_unique=True))
-                    out.append((doc, centre, len(own), linked, held, np.setdiff1d(own, common, assume_unique=True)[:MARKS]))
-        return pd.DataFrame(out, columns=["doc_id", "centre", "n_shingles", "linked", "held", "marks"])
-
-    # A centre of many documents meets them in parts, so that no task gets them all.
-    parts = F.ceil(F.col("n") * 2 / SMALL)
-    rows = nodes.join(nodes.groupBy("centre").agg(F.count(F.lit(1)).alias("n")), "centre")
-    rows = rows.select("doc_id", "centre", F.xxhash64("centre", F.pmod(F.xxhash64("doc_id"), parts)).alias("node"))
-    rows = rows.select("node", "centre", F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct()
-    schema = f"doc_id {kind}, centre {kind}, n_shingles long, linked boolean, held long, marks array<long>"
-    return node_rows(rows, full).mapInPandas(lambda batches: by_node(batches, compared), schema)
-
-
-def around_hubs(nodes: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Link documents of large nodes to hubs: (doc_id, centre, n_shingles, hub, marks).
-
-    The first hub of a node is its centre. As long as many documents are linked to
-    none, the one of them that has most of what they share becomes the next. A node
-    is done when few are left, or when a hub links under a tenth of them. ``hub`` is
-    null for those.
-    """
-    columns = ["doc_id", "centre", "n_shingles", "hub", "marks"]
-    first = saved(split(nodes, full, percent), "compared")
-    # A centre is linked to itself, and has no shingles that it lacks.
-    centres = first.select(F.col("centre").alias("doc_id"), "centre", F.lit(0).cast("long").alias("n_shingles"), F.col("centre").alias("hub"))
-    done = centres.distinct().withColumn("marks", F.array().cast("array<long>"))
-    done = done.union(first.where("linked").withColumn("hub", F.col("centre")).select(*columns))
-    left, nobody = first.where("not linked").drop("linked"), F.lit(None).cast(dict(first.dtypes)["centre"])
-    while True:
-        widest = F.max_by("doc_id", F.struct("held", -F.col("n_shingles"), "doc_id")).alias("hub")
-        hubs = left.groupBy("centre").agg(F.count(F.lit(1)).alias("n"), widest).where(F.col("n") > SMALL).drop("n")
-        hubs = saved(hubs, "hubs")
-        done = done.union(left.join(hubs, "centre", "left_anti").withColumn("hub", nobody).select(*columns))
-        if hubs.isEmpty():
-            return done
-        asked = saved(left.join(hubs, "centre"), "asked")
-        near = split(asked.select("doc_id", F.col("hub").alias("centre")).distinct(), full, percent)
-        near = near.select("doc_id", F.col("centre").alias("hub"), "linked")
-        # The hub itself is not compared.
-        asked = asked.join(near, ["doc_id", "hub"], "left").withColumn("linked", F.coalesce("linked", F.lit(True)))
-        asked = saved(asked, "asked")
-        done = done.union(asked.where("linked").select(*columns))
-        useful = asked.groupBy("centre").agg((F.count_if("linked") * 10 >= F.count(F.lit(1))).alias("useful"))
-        apart = asked.where("not linked").join(useful, "centre")
-        done = done.union(apart.where("not useful").withColumn("hub", nobody).select(*columns))
-        left = apart.where("useful").drop("linked", "hub", "useful")
-
-
-def near_hubs(outside: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Add ``near`` to rows of (main, doc_id): whether a document may be similar to one linked to ``main``.
-
-    Both the document and the hub are at most ``100 - percent`` from that one, and
-    such distances add up, so a document further than twice that from the hub is
-    similar to none of its group. Minwise tokens are compared, with four standard
-    deviations to spare.
-    """
-    share = max(0.0, 2 * percent / 100 - 1)
-    least = share - 4 * (share * (1 - share) / TOKENS) ** 0.5
+    return docs.mapInPandas(named, f"doc_id {kind}, names array<long>")
 
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            own, hub = (np.frombuffer(b"".join(batch[c]), dtype=np.uint16).reshape(-1, TOKENS) for c in ("tokens", "hub_tokens"))
-            yield batch[["main", "doc_id"]].assign(near=(own == hub).mean(axis=1) >= least)
 
-    hubs = sets.select(F.col("doc_id").alias("main"), F.col("tokens").alias("hub_tokens"))
-    rows = outside.join(sets.select("doc_id", "tokens"), "doc_id").join(hubs, "main")
-    kind = dict(outside.dtypes)["doc_id"]
-    return rows.select("main", "doc_id", "tokens", "hub_tokens").mapInPandas(compared, f"main {kind}, doc_id {kind}, near boolean")
+def n_parts(documents: Column, names: Column) -> Column:
+    """Into how many parts so many documents with so many shingles are dealt."""
+    return F.ceil(F.greatest(documents / PART, names / PART_SHINGLES)).cast("long")
 
 
-def meeting_all(members: DataFrame) -> DataFrame:
-    """Small nodes in which documents of a group meet all those outside it: (node, doc_id).
+def shared_nodes(sets: DataFrame) -> DataFrame:
+    """Nodes of two or more documents: (node, parts, doc_id, n_shingles).
 
-    ``members`` has node, doc_id and linked, which tells who is in the group. The
-    larger side is cut into parts, and the other one joins each of them. A node is
-    left out if both sides have more than ``SMALL`` documents, or if the group is
-    its hub alone, which has met all.
-    """
-    inside = F.count_if("linked")
-    sides = members.groupBy("node").agg(inside.alias("inside"), (F.count(F.lit(1)) - inside).alias("outside"))
-    sides = sides.where((F.col("inside") > 1) & F.least("inside", "outside").between(1, SMALL))
-    parts = F.ceil(F.greatest("inside", "outside") * 2 / SMALL)
-    own = F.array(F.pmod(F.xxhash64("doc_id"), parts))
-    larger = F.col("linked") == (F.col("inside") >= F.col("outside"))
-    part = F.explode(F.when(larger, own).otherwise(F.sequence(F.lit(0).cast("long"), parts - 1)))
-    return members.select("node", "doc_id", "linked").join(sides, "node").withColumn("part", part).select(F.xxhash64("node", "part").alias("node"), "doc_id")
-
-
-def small_nodes(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame | None]:
-    """Split documents until nodes are small: (node, doc_id), and links found on the way: (a, b).
-
-    ``sets`` has doc_id, n_shingles and tokens. Most documents are in a small
-    node after two tokens. In a large node, documents linked to one hub need no
-    comparison with each other. Those outside the largest such group meet it if they
-    are near its hub. They meet each other in one node if they are few, and by their
-    rarer shingles if not: those that share only what most have are linked to a hub.
-    The centres of later nodes come later in the order of sizes and ids, so this ends.
+    ``sets`` has doc_id, n_shingles and nodes. Nodes often hold the same
+    documents; one of them is enough.
     """
-    trees = sets.select("doc_id", "n_shingles", "tokens", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    # Two tokens at once, or texts that only share one passage would all meet.
-    path = [F.substring("tokens", (F.col("tree") * 2 + level) * 2 + 1, F.lit(2)) for level in range(2)]
-    nodes = saved(trees.select("doc_id", "n_shingles", F.xxhash64("tree", *path).alias("node")), "nodes")
-    found, links, full = None, None, None
-    while True:
-        members, centre = F.bit_xor(F.xxhash64("doc_id")), F.min(F.struct("n_shingles", "doc_id"))["doc_id"]
-        sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), members.alias("members"), centre.alias("centre"))
-        # Nodes often hold the same documents; one of them is enough.
-        chosen = sizes.where("n > 1").groupBy("n", "members").agg(F.min(F.struct("node", "centre")).alias("one"))
-        chosen = saved(chosen.select("n", "one.*"), "chosen-nodes")
-        small = nodes.join(chosen.where(F.col("n") <= SMALL).select("node"), "node").select("node", "doc_id")
-        found = small if found is None else found.union(small)
-        large = chosen.where(F.col("n") > SMALL).select("node", "centre")
-        if large.isEmpty():
-            return saved(found, "small-nodes"), links
-        around = saved(nodes.join(large, "node").select("doc_id", "centre").distinct(), "centres")
-        if full is None:
-            some = texts(docs).join(around.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            full = saved(full_sets(some, words), "sets")
-        rows = saved(around_hubs(around, full, percent), "marks")
-        near = rows.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-        links = near if links is None else links.union(near)
-        sizes = rows.groupBy("centre", "hub").agg(F.count(F.lit(1)).alias("n"))
-        largest = F.max_by("hub", F.when(F.col("hub").isNotNull(), F.struct("n", "hub"))).alias("main")
-        own = F.coalesce(F.max(F.when(F.col("hub").isNotNull(), F.col("n"))), F.lit(0))
-        groups = sizes.groupBy("centre").agg(F.sum("n").alias("n"), (F.sum("n") - own).alias("apart"), largest)
-        groups = saved(groups.where("apart > 0"), "groups")
-        rows = rows.join(groups, "centre").withColumn("linked", F.coalesce(F.col("hub") == F.col("main"), F.lit(False)))
-        outside = saved(near_hubs(rows.where("not linked").select("main", "doc_id").distinct(), sets, percent), "outside")
-        members = rows.where("linked").select("main", "doc_id", "linked").union(outside.where("near").select("main", "doc_id", F.lit(False)))
-        # Several nodes often have the same largest group.
-        members = saved(members.groupBy("main", "doc_id").agg(F.max("linked").alias("linked")), "members")
-        found = found.union(meeting_all(members.withColumn("node", F.xxhash64("main"))))
-        # Where both sides are large, longer paths of tokens part them.
-        sides = members.groupBy("main").agg(F.count_if("linked").alias("inside"), F.count_if(~F.col("linked")).alias("outside"))
-        deeper = members.join(sides.where(F.least("inside", "outside") > SMALL), "main").join(sets.select("doc_id", "tokens"), "doc_id")
-        deeper = deeper.withColumn("path", F.explode(F.sequence(F.lit(0), F.lit(TOKENS // PATH - 1))))
-        step = F.substring("tokens", F.col("path") * 2 * PATH + 1, F.lit(2 * PATH))
-        found = found.union(meeting_all(deeper.withColumn("node", F.xxhash64("main", "path", step))))
-        apart = rows.where("not linked")
-        found = found.union(apart.where(F.col("apart") <= SMALL).select(F.xxhash64("centre", F.lit("apart")).alias("node"), "doc_id"))
-        # A document has much the same marks under each of its centres.
-        nodes = apart.where(F.col("apart") > SMALL).groupBy("doc_id", "n_shingles")
-        nodes = nodes.agg(F.array_distinct(F.flatten(F.collect_list("marks"))).alias("marks"))
-        nodes = saved(nodes.select("doc_id", "n_shingles", F.explode("marks").alias("node")), "nodes")
+    nodes = sets.select("doc_id", "n_shingles", F.explode("nodes").alias("node"))
+    n, members = F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members")
+    sizes = nodes.groupBy("node").agg(n, members, F.sum("n_shingles").alias("names")).where("n > 1")
+    chosen = sizes.groupBy("n", "members", "names").agg(F.min("node").alias("node"))
+    return nodes.join(chosen.select("node", n_parts(F.col("n"), F.col("names")).alias("parts")), "node").select("node", "parts", "doc_id", "n_shingles")
 
 
 def by_node(batches: Iterator[pd.DataFrame], work) -> Iterator[pd.DataFrame]:
@@ -267,115 +127,95 @@ def by_node(batches: Iterator[pd.DataFrame], work) -> Iterator[pd.DataFrame]:
         yield work(rest)
 
 
-def alike(rows: pd.DataFrame, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Pairs of rows of one node, but of different components, that share enough minwise tokens.
+def shared_counts(names: list[np.ndarray]) -> np.ndarray:
+    """How many members each two of the sets share.
 
-    Yields places of the one and the other, and the shares. Compares all pairs.
+    What many of the sets have is counted by a matrix product, the rest pair by pair.
     """
-    node, component = rows["node"].to_numpy(), rows["component"].to_numpy()
-    tokens = np.frombuffer(b"".join(rows["tokens"]), dtype=np.uint16).reshape(-1, TOKENS)
-    for shift in range(1, len(rows)):
-        i = np.nonzero(node[:-shift] == node[shift:])[0]
-        if not len(i):
+    n = len(names)
+    owner = np.repeat(np.arange(n), [len(x) for x in names])
+    _, place, times = np.unique(np.concatenate(names), return_inverse=True, return_counts=True)
+    shared = np.zeros((n, n), dtype=np.float64)
+    rare = np.nonzero((times[place] > 1) & (times[place] * 16 <= n))[0]
+    rare = rare[np.argsort(place[rare], kind="stable")]
+    at, who, first = place[rare], owner[rare], np.arange(len(rare))
+    for shift in range(1, len(rare)):
+        first = first[first + shift < len(rare)]
+        first = first[at[first] == at[first + shift]]
+        if not len(first):
             break
-        i = i[component[i] != component[i + shift]]
-        share = (tokens[i] == tokens[i + shift]).mean(axis=1)
-        i, share = i[share >= least], share[share >= least]
-        yield i, i + shift, share
-
-
-def node_rows(nodes: DataFrame, *tables: DataFrame) -> DataFrame:
-    """Documents by node, with the columns of tables by doc_id."""
-    for table in tables:
-        nodes = nodes.join(table, "doc_id")
-    return nodes.repartition("node").sortWithinPartitions("node", "doc_id")
+        np.add.at(shared, (who[first], who[first + shift]), 1.0)
+    shared += shared.T
+    column = np.cumsum((times > 1) & (times * 16 > n)) - 1
+    common = np.nonzero((times[place] > 1) & (times[place] * 16 > n))[0]
+    common = common[np.argsort(place[common], kind="stable")]
+    at, who = column[place[common]], owner[common]
+    for start in range(0, int(at[-1]) + 1 if len(at) else 0, 4096):
+        low, high = np.searchsorted(at, [start, start + 4096])
+        held = np.zeros((n, int(at[high - 1]) - start + 1), dtype=np.float32)
+        held[who[low:high], at[low:high] - start] = 1
+        shared += held @ held.T
+    return shared
+
+
+def linked_groups(names: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first one that it reaches over links."""
+    shared, sizes = shared_counts(names), np.array([len(x) for x in names])
+    np.fill_diagonal(shared, sizes)
+    links = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+    group = np.arange(len(names))
+    while True:
+        lower = np.where(links, group, len(names)).min(axis=1)
+        lower = lower[lower]
+        if (lower == group).all():
+            return group
+        group = lower
 
 
-def likely_pairs(nodes: DataFrame, sets: DataFrame, least: float, likely: float) -> DataFrame:
-    """Two partners of each document over all its small nodes: (a, b), a < b.
+def links_within(nodes: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Components that a link within a node connects: (a, b).
 
-    One is the most similar. The other is the smallest id among those that
-    share ``likely`` of the tokens: in a large group of near copies most choose
-    the same document, which connects the group in few steps.
+    ``nodes`` has node, doc_id and component. Each component is given with one
+    other at most, so the pairs do not outgrow the rows.
     """
-    kind = dict(sets.dtypes)["doc_id"]
-
-    def partners(rows: pd.DataFrame) -> pd.DataFrame:
-        best, partner, low = np.zeros(len(rows)), np.zeros(len(rows), dtype=np.int64), np.arange(len(rows))
-        for i, j, share in alike(rows, least):
-            for one, other in ((i, j), (j, i)):
-                better = share > best[one]
-                best[one[better]], partner[one[better]] = share[better], other[better]
-            # Rows of a node are sorted by id, and each j stands here once.
-            sure = share >= likely
-            low[j[sure]] = np.minimum(low[j[sure]], i[sure])
-        found, doc = np.nonzero(best)[0], rows["doc_id"].to_numpy()
-        return pd.DataFrame({"a": doc[found], "b": doc[partner[found]], "share": best[found], "low": doc[low[found]]})
-
-    rows = node_rows(nodes, sets.select("doc_id", "tokens", F.col("doc_id").alias("component")))
-    found = rows.mapInPandas(lambda batches: by_node(batches, partners), f"a {kind}, b {kind}, share double, low {kind}")
-    found = found.groupBy("a").agg(F.max_by("b", F.struct("share", "b")).alias("b"), F.min("low").alias("low"))
-    found = found.select("a", F.explode(F.array("b", "low")).alias("b")).where("a != b")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def links_between(nodes: DataFrame, sets: DataFrame, groups: DataFrame, full: DataFrame, least: float, percent: int) -> DataFrame:
-    """Components of ``groups`` (doc_id, component) that a link connects: (a, b).
-
-    Only documents with a likely partner in another component get their full
-    sets. Those are compared within the node, so no pairs are passed on but
-    links, and of these no more than connect the node's components.
-    """
-    kind = dict(sets.dtypes)["doc_id"]
-
-    def open_rows(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [np.concatenate([i, j]) for i, j, _ in alike(rows, least)]
-        return rows.iloc[np.unique(np.concatenate(found)) if found else []]
+    kind = dict(nodes.dtypes)["doc_id"]
 
     def linked(rows: pd.DataFrame) -> pd.DataFrame:
-        component, names = rows["component"].to_numpy(), rows["names"].to_list()
-        top = {(n, c): (n, c) for n, c in zip(rows["node"], component)}
-
-        def root(x):
-            while top[x] != x:
-                top[x] = x = top[top[x]]
-            return x
-
-        keys, out = list(zip(rows["node"], component)), []
-        for left, right, _ in alike(rows, least):
-            for i, j in zip(left, right):
-                one, other = root(keys[i]), root(keys[j])
-                if one != other:
-                    shared = len(np.intersect1d(names[i], names[j], assume_unique=True))
-                    if 100 * shared >= percent * (len(names[i]) + len(names[j]) - shared):
-                        top[one] = other
-                        out.append((component[i], component[j]))
-        return pd.DataFrame(out, columns=["a", "b"])
-
-    tokens = sets.select("doc_id", "tokens").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    schema = f"node long, doc_id {kind}, tokens binary, component {kind}"
-    rows = node_rows(nodes, tokens).select("node", "doc_id", "tokens", "component")
-    rows = saved(rows.mapInPandas(lambda batches: by_node(batches, open_rows), schema), "open-nodes")
-    return node_rows(rows, full).mapInPandas(lambda batches: by_node(batches, linked), f"a {kind}, b {kind}")
-
-
-def confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    side = lambda name: full.select(F.col("doc_id").alias(name), F.col("names").alias(f"{name}_names"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    shared = F.size(F.array_intersect("a_names", "b_names")).cast("long")
-    return both.where(100 * shared >= percent * (F.size("a_names") + F.size("b_names") - shared)).select("a", "b")
+        component, names, node = rows["component"].to_numpy(), rows["names"].to_list(), rows["node"].to_numpy()
+        first = np.arange(len(rows))
+        ends = np.append(np.nonzero(node[1:] != node[:-1])[0] + 1, len(rows))
+        for start, end in zip(np.append(0, ends[:-1]), ends):
+            if end - start > 1:
+                first[start:end] = start + linked_groups(names[start:end], percent)
+        found = pd.DataFrame({"a": component, "b": component[first]})
+        return found[found["a"] != found["b"]].drop_duplicates()
 
+    rows = nodes.join(full, "doc_id").repartition("node").sortWithinPartitions("node", "doc_id")
+    return rows.select("node", "component", "names").mapInPandas(lambda batches: by_node(batches, linked), f"a {kind}, b {kind}")
 
-def full_sets(docs: DataFrame, words: int) -> DataFrame:
-    kind = dict(docs.dtypes)["doc_id"]
 
-    def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = word_ids()
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "names": [shingles(t, words, ids).view(np.int64) for t in batch["text"]]})
+def meeting_all(nodes: DataFrame) -> DataFrame:
+    """Smaller nodes in which documents outside a node's largest component meet all others.
 
-    return docs.mapInPandas(named, f"doc_id {kind}, names array<long>")
+    ``nodes`` has node, doc_id, n_shingles and component, and so has the result.
+    Nodes with the same largest component are taken as one. Two parts at a time
+    form a node, unless both are of the largest component.
+    """
+    sizes = nodes.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = F.min_by("component", F.struct(-F.col("n"), "component")).alias("main")
+    mains = sizes.groupBy("node").agg(main, F.count(F.lit(1)).alias("components")).where("components > 1")
+    rows = nodes.join(mains, "node").select("main", "doc_id", "n_shingles", "component").distinct()
+    rows = saved(rows.withColumn("inside", F.col("component") == F.col("main")), "apart")
+    count = lambda side: n_parts(F.count_if(side), F.coalesce(F.sum(F.when(side, F.col("n_shingles"))), F.lit(0)))
+    rows = rows.join(rows.groupBy("main").agg(count(~F.col("inside")).alias("outer"), count(F.col("inside")).alias("inner")), "main")
+    dealt = F.xxhash64("doc_id", "main")
+    part = F.when(F.col("inside"), F.col("outer") + F.pmod(dealt, "inner")).otherwise(F.pmod(dealt, "outer"))
+    others = F.sequence(F.lit(0).cast("long"), F.when(F.col("inside"), F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1)
+    rows = rows.withColumn("part", part).withColumn("other", F.explode(others))
+    # A part meets itself along with any other.
+    rows = rows.where((F.col("part") != F.col("other")) | (F.col("outer") + F.col("inner") == 1))
+    node = F.xxhash64("main", F.least("part", "other"), F.greatest("part", "other"))
+    return rows.select(node.alias("node"), "doc_id", "n_shingles", "component")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -413,25 +253,22 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     same = found.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
     members = found.join(same, "set_key", "left").withColumn("first", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id")))
     members = saved(members.drop("set_key"), "members")
-    sets = members.where("n_shingles > 0 and first = doc_id").select("doc_id", "n_shingles", "tokens").dropDuplicates(["doc_id"])
-    nodes, links = small_nodes(docs, sets, words, percent)
-    sets = sets.drop("n_shingles")
-    # Four standard deviations below the threshold, for 128 tokens.
-    share = percent / 100
-    least = share - 4 * (share * (1 - share) / TOKENS) ** 0.5
-    first = saved(likely_pairs(nodes, sets, least, share), "pairs")
-    involved = first.select(F.col("a").alias("doc_id")).union(first.select("b")).distinct()
+    sets = members.where("n_shingles > 0 and first = doc_id").select("doc_id", "n_shingles", "nodes").dropDuplicates(["doc_id"])
+    nodes = saved(shared_nodes(sets), "nodes")
     # Merged at every size: the ids grow with the documents.
-    full = texts(docs).join(involved.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    full = texts(docs).join(nodes.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     full = saved(full_sets(full, words), "sets")
-    sure = confirmed(first, full, percent)
-    groups = components(sure if links is None else sure.union(links))
-    # Most near copies are connected by now; what is left are links across groups.
-    merged = components(links_between(nodes, sets, groups, full, least, percent))
-    merged = merged.select(F.col("doc_id").alias("group"), F.col("component").alias("merged"))
+    part = F.xxhash64("node", F.pmod(F.xxhash64("doc_id", "node"), "parts"))
+    groups = components(links_within(nodes.select(part.alias("node"), "doc_id", F.col("doc_id").alias("component")), full, percent))
     found = members.select("doc_id", "n_shingles", "first").join(groups.withColumnRenamed("doc_id", "first"), "first", "left")
-    found = found.withColumn("group", F.coalesce("component", "first")).join(merged, "group", "left")
-    found = found.select("doc_id", "n_shingles", F.coalesce("merged", "group").alias("component_id"))
+    found = found.withColumn("group", F.coalesce("component", "first"))
+    large = nodes.where("parts > 1")
+    if not large.isEmpty():
+        large = large.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        merged = components(links_within(meeting_all(saved(large, "large-nodes")), full, percent))
+        merged = merged.select(F.col("doc_id").alias("group"), F.col("component").alias("merged"))
+        found = found.join(merged, "group", "left").withColumn("group", F.coalesce("merged", "group"))
+    found = found.select("doc_id", "n_shingles", F.col("group").alias("component_id"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 

@@ -119,6 +119,16 @@ def test_pairs_among_pages_of_one_template(spark):
     assert groups == brute_force_groups(texts) == [i - i % 2 for i in range(3000)]
 
 
+def test_long_pages_that_share_little_beside_their_template(spark):
+    # Made-up pages: 500 with one template, too different to be copies; each has one partner that shares 18 of its 260 own words.
+    template, texts = [f"w{k}" for k in range(2000)], []
+    for i in range(500):
+        own = [f"pair{i // 2}x{k}" for k in range(18)] + [f"own{i}x{k}" for k in range(242)]
+        texts.append(" ".join([*template, *own]))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == [i - i % 2 for i in range(500)]
+
+
 def test_a_repeated_row_stays_once(spark, rows):
     text = dict(rows)[20]
     twice = spark.createDataFrame([(1, text), (1, text), (2, dict(rows)[3]), (3, None), (3, None)], "doc_id long, text string")
