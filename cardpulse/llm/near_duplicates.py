@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.llm.common import Memo, paired, pieces, read_documents, saved, texts
+from cardpulse.llm.common import paired, pieces, read_documents, saved, texts
 
 # Two sets that share 80 % are in no common node once in 1.7 million times.
 TREES = 20
@@ -30,14 +30,14 @@ PART_SHINGLES = 2_000_000
 RANDOM = np.random.default_rng(3).integers(0, 2**63, (2, TREES * TOKENS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingles(text: str | None, words: int, ids: dict[bytes, int]) -> np.ndarray:
+def shingles(text: str | None, words: int) -> np.ndarray:
     """Sorted 64-bit names of a text's distinct runs of ``words`` words.
 
     A shorter text is one run. Only A-Z are lower-cased, and only ASCII white
     space separates words.
     """
     parts = [
-        np.fromiter(map(ids.__getitem__, part.encode("utf-8", "surrogatepass").lower().split()), dtype=np.uint64)
+        np.fromiter(map(xxhash.xxh3_64_intdigest, part.encode("utf-8", "surrogatepass").lower().split()), dtype=np.uint64)
         for part in pieces(text or "")
     ]
     found = np.concatenate(parts) if parts else np.empty(0, dtype=np.uint64)
@@ -51,10 +51,6 @@ def shingles(text: str | None, words: int, ids: dict[bytes, int]) -> np.ndarray:
     return np.unique(names)
 
 
-def word_ids() -> dict[bytes, int]:
-    return Memo(xxhash.xxh3_64_intdigest)
-
-
 def tree_nodes(names: np.ndarray) -> np.ndarray:
     """The node of a set in each tree, named by ``TOKENS`` minwise tokens."""
     lowest = np.full(TREES * TOKENS, np.iinfo(np.uint64).max, dtype=np.uint64)
@@ -71,11 +67,10 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     """Per document: set size, a 128-bit name of the set, and its nodes."""
 
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = word_ids()
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                names = shingles(text, words, ids)
+                names = shingles(text, words)
                 rows.append((len(names), xxhash.xxh3_128_digest(names.tobytes()), tree_nodes(names)))
             sizes, keys, nodes = zip(*rows) if rows else ((), (), ())
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_key": keys, "nodes": nodes})
@@ -88,9 +83,8 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
 
     def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = word_ids()
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "names": [shingles(t, words, ids).view(np.int64) for t in batch["text"]]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "names": [shingles(t, words).view(np.int64) for t in batch["text"]]})
 
     return docs.mapInPandas(named, f"doc_id {kind}, names array<long>")
 
