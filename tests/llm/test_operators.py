@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cardpulse.llm import (
     decontaminate,
     language,
@@ -119,16 +120,34 @@ def test_pairs_among_pages_of_one_template(spark):
     assert groups == brute_force_groups(texts) == [i - i % 2 for i in range(3000)]
 
 
-def test_long_pages_that_share_little_beside_their_template(spark):
+@pytest.fixture(scope="module")
+def long_pages(spark):
     # Made-up pages: 500 with one template, too different to be copies; each has one partner that shares 18 of its 260 own words.
     template, texts = [f"w{k}" for k in range(2000)], []
     for i in range(500):
         own = [f"pair{i // 2}x{k}" for k in range(18)] + [f"own{i}x{k}" for k in range(242)]
         texts.append(" ".join([*template, *own]))
-    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+
+def test_long_pages_that_share_little_beside_their_template(long_pages):
+    found = near_duplicates.near_duplicate_groups(long_pages)
     assert [r.component_id for r in found.orderBy("doc_id").collect()] == [i - i % 2 for i in range(500)]
 
 
+def test_the_pipeline_keeps_one_page_of_each_pair(spark, long_pages):
+    kept = corpus_pipeline.near_duplicates(spark, long_pages, "").select("doc_id").orderBy("doc_id").collect()
+    assert [r.doc_id for r in kept] == list(range(0, 500, 2))
+
+
+def test_a_large_group_that_no_single_part_connects(spark, monkeypatch):
+    # Made-up texts: a chain in which each resembles only the next few, so that parts of a node find some of the links only.
+    monkeypatch.setattr(near_duplicates, "PART", 20)
+    texts = [" ".join(f"w{k}" for k in range(2 * i, 2 * i + 100)) for i in range(150)] + [" ".join(f"v{k}" for k in range(40))]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == brute_force_groups(texts) == [0] * 150 + [150]
+
+
 def test_a_repeated_row_stays_once(spark, rows):
     text = dict(rows)[20]
     twice = spark.createDataFrame([(1, text), (1, text), (2, dict(rows)[3]), (3, None), (3, None)], "doc_id long, text string")
