@@ -22,31 +22,41 @@ LONGEST = 5
 UNKNOWN = "und"
 
 
+@dataclass
+class Shares:
+    """Log frequency per language of many keys, as rows of one table: far smaller than an array for each."""
+
+    rows: dict[str, int]
+    table: np.ndarray
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: Shares
+    grams: Shares
 
     def word_scores(self, word: str) -> np.ndarray | None:
         """Log frequency per language; None where the model has no evidence."""
-        known = self.words.get(word)
+        known = self.words.rows.get(word)
         if known is not None:
-            return known
-        marked = f"<{word}>"
+            return self.words.table[known]
+        marked, rows = f"<{word}>", self.grams.rows
         for size in range(LONGEST, 0, -1):
-            found = [self.grams[g] for i in range(len(marked) - size + 1) if (g := marked[i : i + size]) in self.grams]
+            found = [rows[g] for i in range(len(marked) - size + 1) if (g := marked[i : i + size]) in rows]
             if found:
-                return np.mean(found, axis=0)
+                return self.grams.table[found].mean(axis=0)
         return None
 
 
-def log_shares(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Smoothed log frequency per language of each key."""
-    if not counts:
-        return {}
-    table = np.array(list(counts.values()), dtype=np.float64) + 0.5
-    return dict(zip(counts, np.log(table / table.sum(axis=0)).astype(np.float32)))
+def log_shares(*kinds: dict[str, np.ndarray]) -> Shares:
+    """Smoothed log frequency per language of each key, among the keys of its kind."""
+    keys, tables = [], []
+    for counts in filter(None, kinds):
+        table = np.array(list(counts.values()), dtype=np.float64) + 0.5
+        keys += counts
+        tables.append(np.log(table / table.sum(axis=0)).astype(np.float32))
+    return Shares({key: i for i, key in enumerate(keys)}, np.concatenate(tables) if tables else np.empty((0, 0), dtype=np.float32))
 
 
 def fit_languages(labelled: DataFrame, max_documents: int = 20_000, words_per_language: int = 50_000) -> LanguageModel:
@@ -74,9 +84,7 @@ def fit_languages(labelled: DataFrame, max_documents: int = 20_000, words_per_la
             for k in range(len(marked) - size + 1):
                 by_gram.setdefault(marked[k : k + size], np.zeros(len(languages)))[i] += n
     common = {g: c for g, c in by_gram.items() if c.sum() > 4}
-    grams = {}
-    for size in range(1, LONGEST + 1):
-        grams |= log_shares({g: c for g, c in common.items() if len(g) == size})
+    grams = log_shares(*[{g: c for g, c in common.items() if len(g) == size} for size in range(1, LONGEST + 1)])
     return LanguageModel(languages, log_shares(by_word), grams)
 
 
@@ -100,7 +108,8 @@ def language_of(spark: SparkSession, model: LanguageModel):
             found = model.word_scores(word)
             return none if found is None else found
 
-        memo = Memo(scores)
+        # Each score is an array, and every task has a memo of its own.
+        memo = Memo(scores, limit=100_000)
         for column in columns:
             names, shares = [], []
             for text in column:

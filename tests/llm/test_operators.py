@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import math
 import os
+import pickle
 import re
 import zlib
 
@@ -148,6 +149,11 @@ def test_a_large_group_that_no_single_part_connects(spark, monkeypatch):
     assert [r.component_id for r in found.orderBy("doc_id").collect()] == brute_force_groups(texts) == [0] * 150 + [150]
 
 
+def test_language_scores_take_little_memory():
+    counts = {f"word{i}": np.array([i, 1.0, 2.0]) for i in range(10_000)}
+    assert len(pickle.dumps(language.log_shares(counts))) < 40 * len(counts)
+
+
 def test_a_repeated_row_stays_once(spark, rows):
     text = dict(rows)[20]
     twice = spark.createDataFrame([(1, text), (1, text), (2, dict(rows)[3]), (3, None), (3, None)], "doc_id long, text string")
