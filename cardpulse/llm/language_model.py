@@ -9,8 +9,7 @@ each carries its state along, so a document is scored as one sequence.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,44 +18,90 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardpulse.llm.common import Memo, fold, pieces, read_documents, saved, texts
+from cardpulse.llm.common import fold, paired, pieces, read_documents, saved, texts
 
 UNITS = 16
 CLASS_WORDS = 45
 WINDOW = 32
-# No word is empty, so the empty string stands for the end of a document.
-END = b""
+# This byte is in no UTF-8 text, so as a word it stands for the end of a document.
+END = b"\xff"
+SPACES = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+
+
+def word_names(data: bytes) -> np.ndarray:
+    """Signed 64-bit names of the words in UTF-8 text, in order.
+
+    Only A-Z are lower-cased, and only ASCII white space separates words. They
+    are read eight bytes at a time, all words at once.
+    """
+    data = data.lower() + b" " * 8
+    inside = np.frombuffer(b"\0" + data.translate(SPACES), dtype=np.int8)
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(len(data) - 7, dtype="<u8", buffer=data, strides=(1,))
+    names = paired(lengths.astype(np.uint64), eights[starts] & FIRST_BYTES[np.minimum(lengths, 8)])
+    for at in range(8, 64, 8):
+        more = np.flatnonzero(lengths > at)
+        names[more] = paired(names[more], eights[starts[more] + at] & FIRST_BYTES[np.minimum(lengths[more] - at, 8)])
+    for i in np.flatnonzero(lengths > 64).tolist():
+        names[i] = xxhash.xxh3_64_intdigest(data[starts[i] : starts[i] + lengths[i]])
+    return names.view(np.int64)
 
 
 def word_name(word: bytes) -> int:
-    """A signed 64-bit name of a word."""
-    name = xxhash.xxh3_64_intdigest(word)
-    return name - (1 << 64) if name >> 63 else name
+    """The name of one word; the empty one is the end of a document."""
+    return int(word_names(word or END)[0])
+
+
+def word_blocks(texts: Iterable[str | None], size: int = 1 << 17) -> Iterator[np.ndarray]:
+    """Names of the words of all texts, an end after each text, in blocks of about ``size`` characters."""
+    parts, held = [], 0
+    for text in texts:
+        for part in pieces(text or "", size):
+            parts.append(part.encode("utf-8", "surrogatepass"))
+            held += len(part)
+            if held >= size:
+                yield word_names(b" ".join(parts))
+                parts, held = [], 0
+        parts.append(END)
+        held += 1
+    yield word_names(b" ".join(parts))
+
 
+def tokens_by_text(texts: Iterable[str | None], values: Callable[[np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
+    """For each text, the values that ``values`` gives to the names of its words and of its end."""
+    end, open_text = word_name(b""), []
+    for names in word_blocks(texts):
+        found, start = values(names), 0
+        for stop in (np.flatnonzero(names == end) + 1).tolist():
+            yield np.concatenate([*open_text, found[start:stop]])
+            start, open_text = stop, []
+        open_text.append(found[start:])
 
-def tokens(text: str | None, names: dict) -> np.ndarray:
-    """Values of a text's words and of its end. A-Z are lower-cased, ASCII white space separates."""
-    found = [
-        np.array([names[w] for w in part.encode("utf-8", "surrogatepass").lower().split()], dtype=np.int64) for part in pieces(text or "")
-    ]
-    return np.concatenate([*found, [names[END]]])
+
+def tokens(text: str | None, values: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Values of one text's words and of its end."""
+    return next(tokens_by_text([text], values))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """How often each word occurs: (name, n), summed within tasks first."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: Counter = Counter()
-        rows = lambda: pd.DataFrame({"name": map(word_name, total.keys()), "n": total.values()})
-        for batch in batches:
-            for text in batch["text"]:
-                for part in pieces(text or ""):
-                    total.update(part.encode("utf-8", "surrogatepass").lower().split())
-                total[END] += 1
-                if len(total) > 500_000:
-                    yield rows()
-                    total.clear()
-        yield rows()
+        def rows() -> pd.DataFrame:
+            names, n = np.unique(np.concatenate(held), return_counts=True)
+            return pd.DataFrame({"name": names, "n": n})
+
+        held, size = [], 0
+        for names in word_blocks(text for batch in batches for text in batch["text"]):
+            held.append(names)
+            size += len(names)
+            if size > 4_000_000:
+                yield rows()
+                held, size = [], 0
+        if held:
+            yield rows()
 
     return docs.select("text").mapInPandas(counted, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
 
@@ -107,44 +152,77 @@ class Network:
         )
 
     def step(self, state: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state after reading one word in each lane, and its parts."""
-        given, own = self.weights["input"][ids], state @ self.weights["state"]
-        gates = 1 / (1 + np.exp(-(given[:, : 2 * UNITS] + own[:, : 2 * UNITS])))
-        keep, reset = gates[:, :UNITS], gates[:, UNITS:]
-        new = np.tanh(given[:, 2 * UNITS :] + reset * own[:, 2 * UNITS :])
-        return new + keep * (state - new), keep, reset, new, own[:, 2 * UNITS :]
+        """The next state after reading one word in each lane, and its parts.
+
+        Arrays are stored unit by unit, as all lanes of a unit are computed at once.
+        """
+        given = np.ascontiguousarray(self.weights["input"].take(ids, axis=0).T)
+        own = self.weights["state"].T @ state.T
+        # The logistic function, written with tanh.
+        gates = given[: 2 * UNITS] + own[: 2 * UNITS]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        keep, reset, own = gates[:UNITS], gates[UNITS:], own[2 * UNITS :]
+        new = reset * own
+        new += given[2 * UNITS :]
+        np.tanh(new, out=new)
+        after = state.T - new
+        after *= keep
+        after += new
+        return after.T, keep.T, reset.T, new.T, own.T
 
     def log_shares(self, states: np.ndarray, targets: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Natural log probability of each target; with ``slopes``, adds gradients of the loss."""
+        """Natural log probability of each target; with ``slopes``, adds gradients of the loss.
+
+        Where the target is the start of a document, both are 0.
+        """
         w = self.weights
-        classes = np.where(targets < self.size, targets // CLASS_WORDS, len(w["words"]))
-        back = None if slopes is None else np.zeros_like(states)
-
-        def softmax(rows, matrix, bias, right):
-            logits = states[rows] @ matrix + bias
-            logits -= logits.max(axis=1, keepdims=True)
-            shares = np.exp(logits)
-            total = shares.sum(axis=1, keepdims=True)
-            out = logits[np.arange(len(right)), right] - np.log(total[:, 0])
-            if slopes is None:
-                return out, None
-            shares /= total
-            shares[np.arange(len(right)), right] -= 1
-            back[rows] += shares @ matrix.T
-            return out, (states[rows].T @ shares, shares.sum(axis=0))
-
-        found, slope = softmax(slice(None), w["classes"], w["class_bias"], classes)
-        if slopes is not None:
-            slopes["classes"], slopes["class_bias"] = slope
+        n_classes = len(w["words"])
+        classes = np.where(targets < self.size, targets // CLASS_WORDS, n_classes + (targets > self.size))
+        classes = classes.astype(np.min_scalar_type(n_classes + 1))
         order = np.argsort(classes, kind="stable")
-        first = np.searchsorted(classes[order], np.arange(len(w["words"]) + 1))
-        for k in range(len(w["words"])):
-            rows = order[first[k] : first[k + 1]]
-            if len(rows):
-                more, slope = softmax(rows, w["words"][k], w["word_bias"][k], targets[rows] % CLASS_WORDS)
-                found[rows] += more
-                if slopes is not None:
-                    slopes["words"][k], slopes["word_bias"][k] = slope
+        ends = np.searchsorted(classes[order], np.arange(n_classes + 1, dtype=classes.dtype), side="right").tolist()
+        # Words by class, then any other word; starts of documents are left out.
+        spans = [(k, slice(a, b)) for k, (a, b) in enumerate(zip([0, *ends], ends[:-1])) if a < b]
+        order, inside = order[: ends[-1]], ([0] + ends)[-2]
+        # The last column of the states is 1 and meets the bias.
+        given = np.ones((len(order), UNITS + 1), dtype=states.dtype)
+        given[:, :UNITS] = states.take(order, axis=0)
+
+        def softmax(logits, right, matrix, bias):
+            """Log shares of the right columns; ``logits`` become their slopes."""
+            # States are within -1 and 1, so small weights cannot overflow.
+            if np.abs(matrix).sum(axis=-2).max(initial=0) + np.abs(bias[bias > -1e8]).max(initial=0) > 80:
+                logits -= logits.max(axis=1, keepdims=True)
+            cells = np.arange(len(right)), right
+            out = logits[cells]
+            np.exp(logits, out=logits)
+            total = logits @ np.ones(logits.shape[1], dtype=logits.dtype)
+            if slopes is not None:
+                logits /= total[:, None]
+                logits[cells] -= 1
+            return out - np.log(total)
+
+        by_class = given @ np.vstack([w["classes"], w["class_bias"]])
+        logs = softmax(by_class, classes[order], w["classes"], w["class_bias"])
+        by_word, of_word = np.empty((inside, CLASS_WORDS), dtype=by_class.dtype), np.concatenate([w["words"], w["word_bias"][:, None]], axis=1)
+        for k, rows in spans:
+            np.matmul(given[rows], of_word[k], out=by_word[rows])
+        logs[:inside] += softmax(by_word, targets[order[:inside]] % CLASS_WORDS, w["words"], w["word_bias"])
+        found = np.zeros(len(targets), dtype=logs.dtype)
+        found[order] = logs
+        if slopes is None:
+            return found, None
+        slope, flat = given.T @ by_class, by_class @ w["classes"].T
+        slopes["classes"], slopes["class_bias"] = slope[:UNITS], slope[UNITS]
+        for k, rows in spans:
+            slope = given[rows].T @ by_word[rows]
+            slopes["words"][k], slopes["word_bias"][k] = slope[:UNITS], slope[UNITS]
+            flat[rows] += by_word[rows] @ w["words"][k].T
+        back = np.zeros_like(states)
+        back[order] = flat
         return found, back
 
     def learn(self, documents: Iterator[np.ndarray], lanes: int = 256, rate: float = 0.03, block: int = 1_000_000) -> int:
@@ -177,36 +255,34 @@ class Network:
 
         The start of a document is read with an empty state, and is never a target.
         """
-        w, parts = self.weights, []
-        going = (read != self.size + 1)[:, :, None].astype(state.dtype)
-        for ids, on in zip(read, going):
-            before = state * on
-            state, *rest = self.step(before, ids)
-            parts.append((before, *rest, state))
-        before, keep, reset, new, own, after = map(np.stack, zip(*parts))
-        real = following != self.size + 1
+        w, start, parts = self.weights, self.size + 1, []
+        length, lanes = read.shape
+        going = (read != start).astype(state.dtype)
+        after = np.empty((length, lanes, UNITS), dtype=state.dtype)
+        for t in range(length):
+            before = (state.T * going[t]).T
+            state, *rest = self.step(before, read[t])
+            parts.append([x.T for x in (before, *rest)])
+            after[t] = state
         slopes = {k: np.zeros_like(x) for k, x in w.items()}
-        logs, flat = self.log_shares(after[real], following[real], slopes)
-        back = np.zeros_like(after)
-        back[real] = flat
-        # What a slope of the state is multiplied with on its way to each gate.
-        to_new, to_keep, to_reset = (1 - keep) * (1 - new**2), (before - new) * keep * (1 - keep), own * reset * (1 - reset)
-        inner, later = np.empty((*after.shape[:2], 3 * UNITS), dtype=after.dtype), np.zeros_like(state)
-        for t in range(len(read) - 1, -1, -1):
-            slope = back[t] + later
-            inner[t, :, :UNITS] = slope * to_keep[t]
-            d_new = slope * to_new[t]
-            inner[t, :, UNITS : 2 * UNITS] = d_new * to_reset[t]
-            inner[t, :, 2 * UNITS :] = d_new * reset[t]
-            back[t] = d_new
-            later = (slope * keep[t] + inner[t] @ w["state"].T) * going[t]
-        slopes["state"] = before.reshape(-1, UNITS).T @ inner.reshape(-1, 3 * UNITS)
-        inner[:, :, 2 * UNITS :] = back
-        order = np.argsort(read, axis=None, kind="stable")
+        logs, back = self.log_shares(after.reshape(-1, UNITS), following.ravel(), slopes)
+        back = back.reshape(after.shape)
+        inner, later = np.empty((3 * UNITS, length, lanes), dtype=after.dtype), 0
+        for t in range(length - 1, -1, -1):
+            before, keep, reset, new, own = parts[t]
+            slope = back[t].T + later
+            d_new = slope * (1 - keep) * (1 - new * new)
+            own_slope = np.concatenate([slope * (before - new) * keep * (1 - keep), d_new * own * reset * (1 - reset), d_new * reset])
+            later = (slope * keep + w["state"] @ own_slope) * going[t]
+            slopes["state"] += before @ own_slope.T
+            inner[: 2 * UNITS, t], inner[2 * UNITS :, t] = own_slope[: 2 * UNITS], d_new
+        order = np.argsort(read.ravel().astype(np.min_scalar_type(start)), kind="stable")
         ids, first = np.unique(read.ravel()[order], return_index=True)
-        slopes["input"][ids] = np.add.reduceat(inner.reshape(-1, 3 * UNITS)[order], first)
-        count = max(1, len(logs))
-        return {k: x / count for k, x in slopes.items()}, state, -float(logs.mean()) if len(logs) else 0.0
+        slopes["input"][ids] = np.add.reduceat(inner.reshape(3 * UNITS, -1).take(order, axis=1, mode="clip"), first, axis=1).T
+        count = max(1, np.count_nonzero(following != start))
+        for slope in slopes.values():
+            slope /= count
+        return slopes, state, -float(logs.sum()) / count
 
     def score(self, documents: Iterator[tuple[object, np.ndarray]], lanes: int = 512) -> Iterator[tuple[object, float]]:
         """Natural log probability of each whole document: (key, value).
@@ -234,9 +310,8 @@ class Network:
             states = np.empty((WINDOW, len(active), UNITS), dtype=np.float32)
             for t in range(WINDOW):
                 state = states[t] = self.step(state, read[:, t])[0]
-            real = targets.T != start
-            logs, _ = self.log_shares(states[real], targets.T[real])
-            sums = np.bincount(np.nonzero(real)[1], logs, minlength=len(active))
+            logs, _ = self.log_shares(states.reshape(-1, UNITS), targets.T.ravel())
+            sums = logs.reshape(WINDOW, -1).sum(axis=0, dtype=float)
             going = []
             for i, lane in enumerate(active):
                 lane[2] += WINDOW
@@ -261,10 +336,9 @@ class WordModel:
     outside_distinct: int
     network: Network
 
-    def places(self) -> dict[bytes, int]:
-        """The rank of each common word, -1 for any other."""
-        ranks = dict(zip(self.names.tolist(), self.ranks.tolist()))
-        return Memo(lambda word: ranks.get(word_name(word), -1))
+    def places(self) -> Callable[[np.ndarray], np.ndarray]:
+        """Gives the rank of each common word by its name, -1 for any other."""
+        return pd.Index(self.names[np.argsort(self.ranks)]).get_indexer
 
 
 def fit_words(training: DataFrame, common_words: int = 200_000, network_words: int = 2_000) -> tuple[WordModel, DataFrame]:
@@ -315,7 +389,7 @@ def train_network(model: WordModel, training: DataFrame, rounds: int = 4, learne
         def learned(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             model = shared.value
             places, network = model.places(), Network(model.network.size, {k: x.copy() for k, x in model.network.weights.items()})
-            words = network.learn(network_ids(tokens(text, places), network.size) for batch in batches for text in batch["text"])
+            words = network.learn(network_ids(x, network.size) for x in tokens_by_text((text for batch in batches for text in batch["text"]), places))
             if words:
                 weights = np.concatenate([x.ravel() for x in network.weights.values()]).astype(np.float64) * words
                 yield pd.DataFrame({"words": [words], "weights": [weights.tobytes()]})
@@ -346,24 +420,19 @@ def score_texts(docs: DataFrame, model: WordModel, counts: DataFrame) -> DataFra
     their counts in ``counts`` by a join. Rows that repeat a doc_id need equal
     texts.
     """
-    kind = dict(docs.dtypes)["doc_id"]
+    kind, end = dict(docs.dtypes)["doc_id"], word_name(b"")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = shared.value
-        # A rare word keeps its name, any other word is dropped.
-        common = set(model.names.tolist())
-        names = Memo(lambda word: None if (name := word_name(word)) in common else name)
+        places = shared.value.places()
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                ids, found = [], []
-                for doc_id, text in zip(batch["doc_id"][at : at + 500], batch["text"][at : at + 500]):
-                    for part in (*pieces(text or ""), None):
-                        words = [END] if part is None else part.encode("utf-8", "surrogatepass").lower().split()
-                        own = [n for n in map(names.__getitem__, words) if n is not None]
-                        found += own
-                        ids += [doc_id] * len(own)
-                yield pd.DataFrame({"doc_id": ids, "name": found})
+            texts, ids, at = batch["text"], batch["doc_id"].to_numpy(), 0
+            for names in word_blocks(texts):
+                ends = names == end
+                owner = at + np.cumsum(ends) - ends
+                at += int(ends.sum())
+                rare = places(names) < 0
+                yield pd.DataFrame({"doc_id": ids[owner[rare]], "name": names[rare]})
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = shared.value
@@ -376,11 +445,11 @@ def score_texts(docs: DataFrame, model: WordModel, counts: DataFrame) -> DataFra
         def documents() -> Iterator[tuple]:
             for batch in batches:
                 # Long texts first, so that few lanes are left at the end.
-                for i in np.argsort(-batch["text"].str.len().fillna(0).to_numpy(), kind="stable"):
-                    found = tokens(batch["text"].iloc[i], places)
+                batch = batch.iloc[np.argsort(-batch["text"].str.len().fillna(0).to_numpy(), kind="stable")]
+                for doc_id, found in zip(batch["doc_id"], tokens_by_text(batch["text"], places)):
                     ids = network_ids(found, known)
                     logs = by_rank[found]
-                    key = (batch["doc_id"].iloc[i], len(found), int((found >= 0).sum()), logs.sum(), logs[ids == known].sum(), int((ids == known).sum()))
+                    key = (doc_id, len(found), int((found >= 0).sum()), logs.sum(), logs[ids == known].sum(), int((ids == known).sum()))
                     yield key, ids.astype(np.int32)
 
         rows = []

@@ -9,6 +9,7 @@ import math
 import os
 import pickle
 import re
+import time
 import zlib
 
 import numpy as np
@@ -242,6 +243,29 @@ def test_likelihoods(docs, rows):
     assert all(math.isclose(r.base_score, found[20].base_score, rel_tol=1e-9) for r in twice)
 
 
+def test_word_names_tell_words_apart(rows):
+    # Made-up words of all lengths beside the odd rows; the last text is longer than a block.
+    texts = [t for _, t in rows] + [" ".join("x" * n + c for n in range(150) for c in "aB\0"), "\t one\x0bTWO\x85three\u3000 " * 9000]
+    names, words = list(language_model.tokens_by_text(texts, lambda x: x)), [[*lowered(t).encode().split(), b""] for t in texts]
+    assert [len(x) for x in names] == [len(x) for x in words]
+    pairs = {(int(n), w) for x, y in zip(names, words) for n, w in zip(x, y)}
+    assert len(pairs) == len({n for n, _ in pairs}) == len({w for _, w in pairs})
+    assert all(language_model.word_name(w) == n for n, w in pairs)
+
+
+def test_ranks_of_new_words_take_little_time(spark):
+    model, _ = language_model.fit_words(spark.createDataFrame([(1, "one two")], "doc_id long, text string"))
+    texts, places = [" ".join(f"word{i}x{k}" for k in range(300_000)) for i in range(5)], model.places()
+
+    def seconds(work):
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    split = min(seconds(lambda: set(text.encode().lower().split())) for text in texts)
+    assert min(seconds(lambda: language_model.tokens(text, places)) for text in texts) < 2 * split
+
+
 def test_text_scores_equal_a_plain_pass(docs, rows):
     model, counts = language_model.fit_words(docs.where("doc_id < 30"), common_words=100, network_words=60)
     found, w = by_id(language_model.score_texts(docs, model, counts)), model.network.weights
