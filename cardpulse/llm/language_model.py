@@ -25,7 +25,7 @@ CLASS_WORDS = 45
 WINDOW = 32
 # This byte is in no UTF-8 text, so as a word it stands for the end of a document.
 END = b"\xff"
-SPACES = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
+IN_WORDS = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
 
@@ -36,7 +36,7 @@ def word_names(data: bytes) -> np.ndarray:
     are read eight bytes at a time, all words at once.
     """
     data = data.lower() + b" " * 8
-    inside = np.frombuffer(b"\0" + data.translate(SPACES), dtype=np.int8)
+    inside = np.frombuffer(b"\0" + data.translate(IN_WORDS), dtype=np.int8)
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     eights = np.ndarray(len(data) - 7, dtype="<u8", buffer=data, strides=(1,))
