@@ -23,6 +23,12 @@ ALERT_COUNTS = {
     "hard_decline_surge": "surge_alerts",
 }
 
+# What the figures and monitors read of an attempt.
+ATTEMPT_COLUMNS = [
+    "event_id", "installment_id", "event_time", "event_date", "hour_utc", "payment_status", "payment_processor",
+    "collection_gateway", "error_message", "bin", "is_approved",
+]
+
 
 def fired_alerts(term: DataFrame, enriched_term: DataFrame, matrix: DataFrame, policy: Policy) -> DataFrame:
     """Every alert of the four monitors: day, window_start, kind, subject, value.
@@ -91,10 +97,10 @@ def daily_operator_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the alert table and the dashboard table; return the dashboard.
 
     All monitors read one stored table of terminal attempts, so the log is
-    cleaned once at most.
+    cleaned once at most. It has only the columns that they need.
     """
     d, card = cleaned_card_rows(spark, data_dir)
-    term = stored_once(terminal_attempts(card), "terminal-attempts")
+    term = stored_once(terminal_attempts(card).select(*ATTEMPT_COLUMNS), "terminal-attempts")
     found = fired_alerts(term, enrich_with_bins(term, d.bins), d.issuer_matrix, d.policy())
     alerts = write_and_reload(spark, found, output_path(spark, data_dir, "operator_alerts"))
     table = write_and_reload(spark, dashboard(term, alerts), output_path(spark, data_dir, "operator_dashboard"))

@@ -9,6 +9,7 @@ import pytest
 
 from cardpulse.operators import monitors as M
 from cardpulse.operators.approval import installment_outcomes
+from cardpulse.operators.sequences import after_hard_decline
 from cardpulse.plans.dashboard import dashboard, fired_alerts
 from cardpulse.sources import CARD_BINS_SCHEMA, schema_ddl
 from tests.attempts import attempts, bins, policy, raw_events
@@ -48,6 +49,19 @@ def test_issuer_rate_anomalies(spark):
     assert found == {day(1): (2, 0.5, True), day(2): (2, 0.0, False)}
 
 
+def test_retries_after_hard_declines(spark):
+    hard = {"error_message": " Expired card "}
+    rows = [(1, 10, "01 08:00", "failed", hard), (2, 10, "02 08:00", "failed", {"error_message": "timeout"})]
+    rows += [(3, 10, None, "complete"), (4, 11, "01 08:00", "failed"), (5, 11, "02 08:00", "failed", hard)]
+    rows += [(6, None, "01 08:00", "failed", hard), (7, None, "02 08:00", "failed", hard), (8, 12, None, "failed", hard), (8, 12, None, "failed", hard)]
+    found = after_hard_decline(attempts(spark, rows))
+    assert sorted((r.event_id, r.error_message) for r in found.collect()) == [(2, "timeout"), (8, "expired card")]
+    # Errors are judged before the rows are shuffled, so messages need not be.
+    plan = found.select("event_date")._jdf.queryExecution().optimizedPlan().toString()
+    after, before = plan.split("Window [", 1)
+    assert "expired card" in before and "expired card" not in after
+
+
 def test_volume_share_alerts(spark):
     rows = many(9, "01 08:00", "failed", start=1, payment_processor="a") + many(1, "01 08:30", "complete", start=20, payment_processor="b")
     rows += many(10, "01 09:00", "failed", start=30, payment_processor="a") + many(5, "01 09:00", "failed", start=50, payment_processor="x")
