merge_event_exports: shuffle an export twice instead of three times

Symptom: A merge shuffled every attempt of the export once to drop copies, again to look for it in the table, and a third time to lay it out by date.
Evidence: Over 2.74 million attempts (0.047 GB) a first merge wrote 647 MB of shuffle, 200 MB of it to compare the export with a table that was still empty, and took 75 CPU seconds.
Fix: Copies are dropped and known attempts left out in one step that shares a shuffle, and an empty table is not searched. Later merges read the dates of the export in a pass of their own.
Effect: at 1 GB of input CPU 920 -> 1018 s, shuffle 6.78 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.63 GB, longest task 36 -> 42 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 4969 -> 4818 s, shuffle 41.32 -> 27.47 GB, spill 9.96 -> 9.96 GB, read 12.61 -> 16.17 GB, longest task 62 -> 80 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1110 -> 865 s, shuffle 6.83 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.64 GB, longest task 48 -> 36 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -70,11 +70,14 @@ def merge_export(spark: SparkSession, table: str, export: str, fmt: str = "parqu
     Of two merges that run at once one fails, and can be run again.
     """
     last, versions = current_versions(spark, table)
-    attempts = clean_events(read_payment_events(spark, export, fmt)).dropDuplicates(["event_id"])
-    attempts = stored_once(attempts, "export")
-    dates = {r["event_date"] for r in attempts.select("event_date").distinct().collect()}
-    before = _read_dates(spark, table, {date: version for date, version in versions.items() if date in dates})
-    added = attempts.join(before.select("event_id"), "event_id", "left_anti")
+    attempts = clean_events(read_payment_events(spark, export, fmt))
+    added = attempts.dropDuplicates(["event_id"])
+    if versions:
+        dates = {r["event_date"] for r in attempts.select("event_date").distinct().collect()}
+        before = _read_dates(spark, table, {date: version for date, version in versions.items() if date in dates})
+        # Both steps need the rows of an id together, so they share a shuffle.
+        added = added.join(before.select("event_id"), "event_id", "left_anti")
+    added = stored_once(added, "added-attempts")
     changed = {r["event_date"] for r in added.select("event_date").distinct().collect()}
     if changed:
         kept = _read_dates(spark, table, {date: version for date, version in versions.items() if date in changed})

@@ -68,6 +68,15 @@ def test_only_touched_dates_are_rewritten(spark, exports):
     assert [str(date) for date in now if now[date] != before[date]] == ["2026-03-01"]
 
 
+def test_only_new_attempts_are_laid_out(spark, exports, monkeypatch):
+    stored = []
+    keep = event_table.stored_once
+    monkeypatch.setattr(event_table, "stored_once", lambda df, name: stored.append(keep(df, name)) or stored[-1])
+    for k in (0, 1, 1):
+        event_table.merge_export(spark, f"{shared_work_dir(spark)}/new-only", f"{exports}/{k}")
+    assert [sorted(r.event_id for r in df.collect()) for df in stored] == [[1, 2], [3, 4, 5], []]
+
+
 def test_failed_merge_leaves_the_table_readable(spark, exports, whole, monkeypatch):
     table = f"{shared_work_dir(spark)}/failing"
     old = content(event_table.merge_export(spark, table, f"{exports}/0"))
